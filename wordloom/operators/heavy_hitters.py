@@ -1,0 +1,65 @@
+"""Frequent items with bounded memory (Misra-Gries summaries).
+
+Each task folds its partition into a summary of at most ``capacity`` counters:
+counts are added batch by batch, and whenever more than ``capacity`` items
+are tracked, every counter is lowered by the (capacity+1)-th largest count and
+the non-positive ones are dropped. A summary never overestimates, and it
+underestimates an item by at most n_p / (capacity + 1) for a partition of n_p
+items. Summaries are mergeable: adding them item-wise (one keyed aggregation
+over at most ``capacity`` rows per task) keeps the error below
+N / (capacity + 1) for the whole input (Agarwal et al., *Mergeable
+Summaries*, PODS 2012).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, count long, seen long"
+
+
+def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    lowered = counts - cut
+    return lowered[lowered > 0]
+
+
+def _summarize(capacity: int, col: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            items = batch[col].dropna()
+            seen += len(items)
+            if items.empty:
+                continue
+            summary = summary.add(items.value_counts(), fill_value=0).astype("int64")
+            summary = _reduce(summary, capacity)
+        out = pd.DataFrame({"item": summary.index.astype(str), "count": summary.values.astype("int64")})
+        out["seen"] = 0
+        # the partition size travels on one extra row with a null item
+        total = pd.DataFrame({"item": [None], "count": [0], "seen": [seen]})
+        yield pd.concat([out, total], ignore_index=True)
+    return run
+
+
+def misra_gries(df: DataFrame, col: str, capacity: int = 4000) -> DataFrame:
+    """``(item, count, error_bound)``: merged Misra-Gries summary of ``col``.
+
+    ``count`` never exceeds the true count and falls short by at most
+    ``error_bound`` = N / (capacity + 1), N being the number of non-null items.
+    """
+    partial = df.select(col).mapInPandas(_summarize(capacity, col), SUMMARY_SCHEMA)
+    merged = partial.groupBy("item").agg(F.sum("count").alias("count"),
+                                         F.sum("seen").alias("seen"))
+    total = merged.where(F.col("item").isNull()).select(
+        F.lit(0).alias("__k"), F.col("seen").alias("__n"))
+    items = merged.where(F.col("item").isNotNull()).select(F.lit(0).alias("__k"), "item", "count")
+    return items.join(F.broadcast(total), "__k").select(
+        "item", "count", (F.col("__n") / F.lit(capacity + 1)).alias("error_bound"))
