@@ -13,9 +13,11 @@ Summaries*, PODS 2012).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,8 @@ def misra_gries(df: DataFrame, col: str, capacity: int = 4000) -> DataFrame:
     ``count`` never exceeds the true count and falls short by at most
     ``error_bound`` = N / (capacity + 1), N being the number of non-null items.
     """
+    # ship this module's code with the task, so executors need no install
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     partial = df.select(col).mapInPandas(_summarize(capacity, col), SUMMARY_SCHEMA)
     merged = partial.groupBy("item").agg(F.sum("count").alias("count"),
                                          F.sum("seen").alias("seen"))

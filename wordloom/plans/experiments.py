@@ -126,43 +126,56 @@ def format_report(summary: DataFrame) -> DataFrame:
     return heads.unionByName(rows).orderBy("suite", "__o", "name").select("suite", "line")
 
 
-def engine_and_hosts(name: F.Column) -> tuple[F.Column, F.Column]:
-    """Engine and cluster size from experiment names like ``wc.spark.top010``."""
-    engine = F.regexp_extract(name, "^[^.]+\\.([a-z]+)\\.", 1)
-    hosts = F.regexp_extract(name, "top([0-9]+)", 1)
-    return engine, F.when(hosts != "", hosts.cast("int"))
-
-
-def scaling_regression(exp: DataFrame, runs: DataFrame,
-                       predict_hosts: tuple[int, ...] = (5, 10, 20, 40, 80, 160, 320)) -> DataFrame:
-    """Fit ``ln(time) = a + b * ln(hosts)`` per engine over successful runs of
-    scale-out experiments, and predict the runtime of every engine at every
-    host count in ``predict_hosts`` (measured or not).
-
-    Output: engine, hosts, measured (a run exists at that size), runs used,
-    slope b (the scaling exponent; -1 is perfect scale-out), intercept a,
-    r2, and predicted_ms.
+def scale_family(name: F.Column) -> tuple[F.Column, F.Column]:
+    """Split an experiment name into a family and a numeric scale.
+
+    The scale is the cluster size of ``top<N>`` names (``wc.spark.top010``)
+    or the dictionary size of ``d<N>`` names (``gen.zipf.d1000``); the family
+    is the name without the scale and without a trailing repetition tag
+    (``.r1``), e.g. ``wc.spark`` or ``gen.zipf``.
+    """
+    base = F.regexp_replace(name, "\\.r[0-9]+$", "")
+    scale = F.regexp_extract(base, "(?:top|\\.d)([0-9]+)$", 1)
+    family = F.regexp_replace(base, "\\.(?:top|d)[0-9]+$", "")
+    return family, F.when(scale != "", scale.cast("long"))
+
+
+def scaling_regression(exp: DataFrame, runs: DataFrame, extrapolate: float = 10.0) -> DataFrame:
+    """Fit ``ln(time) = a + b * ln(scale)`` per experiment family over
+    successful runs, and predict runtimes at every measured scale and at
+    scales ``extrapolate`` times beyond the measured range on both sides.
+
+    Families are experiments that differ only in their scale parameter
+    (cluster size or dictionary size, see :func:`scale_family`); the slope b
+    is the scaling exponent (1 = linear growth, -1 = perfect scale-out).
+    Output: family, scale, measured, runs, slope, intercept, r2,
+    mean_ms (measured mean, null when unmeasured) and predicted_ms.
     """
     j = join_runs(exp, runs)
-    engine, hosts = engine_and_hosts(F.col("name"))
-    pts = j.select(engine.alias("engine"), hosts.alias("hosts"), "time", "exit_code").where(
-        F.col("hosts").isNotNull() & (F.col("hosts") > 0) & (F.col("engine") != "")
+    family, scale = scale_family(F.col("name"))
+    pts = j.select(family.alias("family"), scale.alias("scale"), "time", "exit_code").where(
+        F.col("scale").isNotNull() & (F.col("scale") > 0)
         & F.col("time").isNotNull() & (F.col("time") > 0)
         & (F.coalesce(F.col("exit_code"), F.lit(0)) == 0))
-    lx = F.log(F.col("hosts").cast("double"))
+    lx = F.log(F.col("scale").cast("double"))
     ly = F.log(F.col("time").cast("double"))
-    fit = pts.groupBy("engine").agg(
+    fit = pts.groupBy("family").agg(
         F.count(F.lit(1)).alias("runs"),
         F.regr_slope(ly, lx).alias("slope"),
         F.regr_intercept(ly, lx).alias("intercept"),
         F.regr_r2(ly, lx).alias("r2"),
-        F.collect_set("hosts").alias("__seen"),
+        F.min("scale").alias("__lo"), F.max("scale").alias("__hi"),
     ).where(F.col("slope").isNotNull())
-    grid = fit.select("*", F.explode(F.array(*[F.lit(h) for h in predict_hosts])).alias("hosts"))
-    return grid.select(
-        "engine", "hosts", F.array_contains("__seen", F.col("hosts")).alias("measured"),
-        "runs", "slope", "intercept", "r2",
-        F.exp(F.col("intercept") + F.col("slope") * F.log(F.col("hosts").cast("double")))
+    measured = pts.groupBy("family", "scale").agg(F.avg("time").alias("mean_ms"))
+    beyond = fit.select("family", F.explode(F.array(
+        (F.col("__lo") / F.lit(extrapolate)).cast("long"),
+        (F.col("__hi") * F.lit(extrapolate)).cast("long"))).alias("scale")).where("scale > 0")
+    grid = measured.select("family", "scale").unionByName(beyond).distinct()
+    out = grid.join(fit, "family").join(measured, ["family", "scale"], "left")
+    return out.select(
+        "family", "scale", F.col("mean_ms").isNotNull().alias("measured"), "runs", "slope",
+        "intercept", "r2", "mean_ms",
+        F.exp(F.col("intercept") + F.col("slope") * F.log(F.col("scale").cast("double")))
         .alias("predicted_ms"),
     )
 
