@@ -36,7 +36,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
@@ -46,11 +46,30 @@ def _norm(v):
     return v
 
 
+def _sort_key(r):
+    def k(x):
+        if isinstance(x, float):
+            x = float(f"{x:.6g}")
+        return (x is None, str(type(x)), x if x is not None else 0)
+    return tuple(k(x) for x in r)
+
+
 def normalize(rows) -> list[tuple]:
-    """Rows as sortable tuples with floats rounded and instants as epoch micros."""
-    out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
-                                           for x in r))
+    """Rows as sortable tuples with instants as epoch micros."""
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_bag(a: list[tuple], b: list[tuple]) -> bool:
+    """Equal bags of normalized rows, floats compared with a tight tolerance."""
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def spark_rows(df) -> list[tuple]:

@@ -160,9 +160,12 @@ def pmf_table(spark: SparkSession, spec: Spec) -> DataFrame:
     else:
         base = _binomial_pmf(spark, k - 1, float(spec.param))
         wid = F.greatest(F.col("v") - 1, F.lit(0))
-    return (base.select(wid.cast("int").alias("word_id"), "p")
-            .groupBy("word_id").agg(F.sum("p").alias("p"))
-            .select(F.lit(spec.spec_id).alias("spec_id"), "word_id", "p"))
+    probs = (base.select(wid.cast("int").alias("word_id"), "p")
+             .groupBy("word_id").agg(F.sum("p").alias("p")))
+    ids = spark.range(0, k).select(F.col("id").cast("int").alias("word_id"))
+    return ids.join(probs, "word_id", "left").select(
+        F.lit(spec.spec_id).alias("spec_id"), "word_id",
+        F.coalesce(F.col("p"), F.lit(0.0)).alias("p"))
 
 
 def _binomial_pmf(spark: SparkSession, n: int, p: float) -> DataFrame:
