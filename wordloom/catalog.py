@@ -26,11 +26,11 @@ from wordloom.plans import wordcount as wc
 from wordloom.operators.ranking import rows_at_max
 from wordloom.session import work_dir
 from wordloom.sources.sinks import write_lines
-from wordloom.sources.tables import read_table
+from wordloom.sources.tables import read_balanced
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+    return read_balanced(spark, root, name)
 
 
 def _prose(spark, root):

@@ -79,12 +79,17 @@ def explode_tokens(df: DataFrame, line_col: str, keep: list[str] | tuple = (),
     (empty tokens included in the numbering).
     """
     toks = with_tokens(df.select(*keep, line_col), line_col, "__toks", lower_case)
+    # The outer form plus a null filter keeps the optimizer from inferring a
+    # non-empty-array filter below the generator, which would inline (and so
+    # repeat) the regex split several times per line.
     if with_position:
-        out = toks.select(*keep, F.posexplode("__toks").alias("__pos0", token_col))
+        out = toks.select(*keep, F.posexplode_outer("__toks").alias("__pos0", token_col))
+        out = out.where(F.col(token_col).isNotNull())
         out = out.withColumn("pos", (F.col("__pos0") + 1).cast("int")).drop("__pos0")
         out = out.select(*keep, "pos", token_col)
     else:
-        out = toks.select(*keep, F.explode("__toks").alias(token_col))
+        out = toks.select(*keep, F.explode_outer("__toks").alias(token_col))
+        out = out.where(F.col(token_col).isNotNull())
     if not keep_empty:
         out = out.where(F.col(token_col) != F.lit(""))
     return out

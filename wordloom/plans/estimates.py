@@ -36,7 +36,9 @@ def approx_top_words(lines: DataFrame, n: int = 20, line_col: str = "line",
     ``max_rows`` of them, largest first.
     """
     w = tokens(lines, line_col, keep_empty=False)
-    summary = misra_gries(w, "word", capacity)
+    # the merged summary is small (at most capacity rows per task) and is
+    # read twice below, so it is materialized once
+    summary = misra_gries(w, "word", capacity).checkpoint(eager=True)
     nth = (summary.select("count").orderBy(F.desc("count")).limit(n)
            .agg(F.min("count").alias("__nth")))
     near = summary.join(F.broadcast(nth), F.col("count") >= F.col("__nth") - F.col("error_bound"))
