@@ -458,3 +458,9 @@ def approx_cpu_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def cpu_state_clustering(spark: SparkSession, root: str) -> DataFrame:
     return load_states.cluster_load_states(_t(spark, root, "experiment_event"))
+
+
+def run_load_state_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each host's samples per k-means load state, per run."""
+    return load_states.load_state_share(
+        load_states.cluster_load_states(_t(spark, root, "experiment_event")))

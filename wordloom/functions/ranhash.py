@@ -43,59 +43,67 @@ def _limbs(value: int) -> tuple[int, int, int]:
     return v & _M22, (v >> 22) & _M22, (v >> 44) & _M20
 
 
-def _mul_add_steps(df: DataFrame, x: str, mul: int, add: int, p: str) -> DataFrame:
-    """Replace column ``x`` by ``(x * mul + add) mod 2^64``."""
+def _mul_add_steps(df: DataFrame, xs: list[str], mul: int, add: int) -> DataFrame:
+    """Replace each column of ``xs`` by ``(x * mul + add) mod 2^64``."""
     m0, m1, m2 = _limbs(mul)
     a0, a1, a2 = _limbs(add)
     c = F.col
+    df = df.withColumns({f"{x}_{i}": e for x in xs for i, e in enumerate((
+        c(x).bitwiseAND(F.lit(_M22)),
+        F.shiftright(c(x), 22).bitwiseAND(F.lit(_M22)),
+        F.shiftrightunsigned(c(x), 44).bitwiseAND(F.lit(_M20)),
+    ))})
+    df = df.withColumns({f"{x}_s0": c(f"{x}_0") * m0 + F.lit(a0) for x in xs})
     df = df.withColumns({
-        f"{p}x0": c(x).bitwiseAND(F.lit(_M22)),
-        f"{p}x1": F.shiftright(c(x), 22).bitwiseAND(F.lit(_M22)),
-        f"{p}x2": F.shiftrightunsigned(c(x), 44).bitwiseAND(F.lit(_M20)),
-    })
-    df = df.withColumn(f"{p}s0", c(f"{p}x0") * m0 + F.lit(a0))
-    df = df.withColumn(
-        f"{p}s1",
-        c(f"{p}x0") * m1 + c(f"{p}x1") * m0 + F.lit(a1) + F.shiftright(c(f"{p}s0"), 22),
-    )
-    df = df.withColumn(
-        f"{p}s2",
-        c(f"{p}x0") * m2 + c(f"{p}x1") * m1 + c(f"{p}x2") * m0 + F.lit(a2)
-        + F.shiftright(c(f"{p}s1"), 22),
-    )
-    df = df.withColumn(
-        x,
-        c(f"{p}s0").bitwiseAND(F.lit(_M22))
-        .bitwiseOR(F.shiftleft(c(f"{p}s1").bitwiseAND(F.lit(_M22)), 22))
-        .bitwiseOR(F.shiftleft(c(f"{p}s2").bitwiseAND(F.lit(_M20)), 44)),
-    )
-    return df.drop(f"{p}x0", f"{p}x1", f"{p}x2", f"{p}s0", f"{p}s1", f"{p}s2")
-
-
-def _xor_shift(df: DataFrame, x: str, left: bool, bits: int) -> DataFrame:
-    shifted = F.shiftleft(F.col(x), bits) if left else F.shiftright(F.col(x), bits)
-    return df.withColumn(x, F.col(x).bitwiseXOR(shifted))
+        f"{x}_s1": c(f"{x}_0") * m1 + c(f"{x}_1") * m0 + F.lit(a1) + F.shiftright(c(f"{x}_s0"), 22)
+        for x in xs})
+    df = df.withColumns({
+        f"{x}_s2": c(f"{x}_0") * m2 + c(f"{x}_1") * m1 + c(f"{x}_2") * m0 + F.lit(a2)
+        + F.shiftright(c(f"{x}_s1"), 22)
+        for x in xs})
+    df = df.withColumns({
+        x: c(f"{x}_s0").bitwiseAND(F.lit(_M22))
+        .bitwiseOR(F.shiftleft(c(f"{x}_s1").bitwiseAND(F.lit(_M22)), 22))
+        .bitwiseOR(F.shiftleft(c(f"{x}_s2").bitwiseAND(F.lit(_M20)), 44))
+        for x in xs})
+    return df.drop(*[f"{x}_{t}" for x in xs for t in ("0", "1", "2", "s0", "s1", "s2")])
+
+
+def _xor_shift(df: DataFrame, xs: list[str], left: bool, bits: int) -> DataFrame:
+    def step(x: str) -> Column:
+        shifted = F.shiftleft(F.col(x), bits) if left else F.shiftright(F.col(x), bits)
+        return F.col(x).bitwiseXOR(shifted)
+    return df.withColumns({x: step(x) for x in xs})
+
+
+def with_uniforms(df: DataFrame, positions: dict[str, Column], offset: int = 0) -> DataFrame:
+    """Add one column per entry of ``positions``: ``out`` = U(position + offset),
+    a double in [0, 1). All draws advance through the same projections."""
+    outs = list(positions)
+    xs = [f"__{o}_x" for o in outs]
+    df = df.withColumns({x: positions[o].cast("long") for x, o in zip(xs, outs)})
+    df = _mul_add_steps(df, xs, 1, offset)
+    df = _mul_add_steps(df, xs, MUL_1, ADD_1)
+    df = _xor_shift(df, xs, False, 21)
+    df = _xor_shift(df, xs, True, 37)
+    df = _xor_shift(df, xs, False, 4)
+    df = _mul_add_steps(df, xs, MUL_2, 0)
+    df = _xor_shift(df, xs, True, 20)
+    df = _xor_shift(df, xs, False, 41)
+    df = _xor_shift(df, xs, True, 5)
+    df = df.withColumns({
+        x: F.col(x).cast("double") * F.lit(TWO_POW_MINUS_64) + F.lit(0.5) for x in xs})
+    cols = [c for c in df.columns if c not in xs]
+    packed = F.struct(*[F.col(x).alias(o) for x, o in zip(xs, outs)])
+    barrier = df.select(*cols, F.explode(F.array(packed)).alias("__draws"))
+    return barrier.select(*cols, *[F.col(f"__draws.{o}").alias(o) for o in outs])
 
 
 def with_uniform(df: DataFrame, position: Column | str, out: str = "u",
                  offset: int = 0) -> DataFrame:
     """Add column ``out`` = U(position + offset), a double in [0, 1)."""
-    x = f"__{out}_x"
     pos = F.col(position) if isinstance(position, str) else position
-    df = df.withColumn(x, pos.cast("long"))
-    df = _mul_add_steps(df, x, 1, offset, f"__{out}_a")
-    df = _mul_add_steps(df, x, MUL_1, ADD_1, f"__{out}_b")
-    df = _xor_shift(df, x, False, 21)
-    df = _xor_shift(df, x, True, 37)
-    df = _xor_shift(df, x, False, 4)
-    df = _mul_add_steps(df, x, MUL_2, 0, f"__{out}_c")
-    df = _xor_shift(df, x, True, 20)
-    df = _xor_shift(df, x, False, 41)
-    df = _xor_shift(df, x, True, 5)
-    df = df.withColumn(
-        x, F.col(x).cast("double") * F.lit(TWO_POW_MINUS_64) + F.lit(0.5))
-    cols = [c for c in df.columns if c != x]
-    return df.select(*cols, F.explode(F.array(F.col(x))).alias(out))
+    return with_uniforms(df, {out: pos}, offset)
 
 
 def uniform_reference(n: int) -> float:

@@ -127,6 +127,8 @@ def dictionary(spark: SparkSession, size: int, seed: int = DEFAULT_SEED) -> Data
         F.when(F.col("j") == 0, F.floor(F.col("u") * 13) + 2).alias("len"),
         F.when(F.col("j") > 0, F.expr("chr(97 + CAST(floor(u * 26) AS INT))")).alias("ch"),
     )
+    # The 15 draws of a word are consecutive rows of one task; a keyed
+    # aggregation gathers them (at most 15 small values per word).
     words = parts.groupBy("word_id").agg(
         F.max("len").cast("int").alias("len"),
         F.array_sort(F.collect_list(F.when(F.col("j") > 0, F.struct("j", "ch")))).alias("letters"),
@@ -219,29 +221,49 @@ def interval_buckets(spark: SparkSession, spec: Spec) -> DataFrame:
                      "lo", "hi", "word_id")
 
 
-def sample_ids(spark: SparkSession, spec: Spec, seed: int = DEFAULT_SEED,
-               buckets: DataFrame | None = None) -> DataFrame:
+def sample_ids(spark: SparkSession, spec: Spec, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(spec_id, position, word_id)`` for positions 1..N of one spec."""
-    draws = uniform_draws(spark, spec.n, seed, spec.tasks).withColumn(
-        "spec_id", F.lit(spec.spec_id))
-    if spec.kind == "uniform":
-        wid = F.greatest(F.ceil(F.col("u") * spec.k) - 1, F.lit(0)).cast("int")
-        return draws.select("spec_id", "position", wid.alias("word_id"))
-    b = _bucket_count(spec.k)
-    table = buckets if buckets is not None else interval_buckets(spark, spec)
-    if spec.k + b <= BROADCAST_ROWS_LIMIT:
-        table = F.broadcast(table)
-    keyed = draws.withColumn("bucket", F.floor(F.col("u") * b).cast("int"))
-    joined = keyed.join(table, ["spec_id", "bucket"]).where(
-        (F.col("lo") < F.col("u")) & (F.col("u") <= F.col("hi")))
-    return joined.select("spec_id", "position", "word_id")
+    return sample_ids_many(spark, [spec], seed)
+
+
+def sample_ids_many(spark: SparkSession, specs_l: list[Spec],
+                    seed: int = DEFAULT_SEED) -> DataFrame:
+    """``(spec_id, position, word_id)`` for every position of every spec.
+
+    All specs share one plan: their position ranges are unioned (each range
+    keeps its own partition count) and the draw is computed once over the
+    union. Uniform specs map draws arithmetically; the others meet the
+    broadcast interval buckets of their spec.
+    """
+    if not specs_l:
+        return spark.createDataFrame([], "spec_id long, position long, word_id int")
+    ranges = [positions(spark, s.n, s.tasks).select(
+        F.lit(s.spec_id).alias("spec_id"), "position",
+        F.lit(s.k).alias("__k"), F.lit(s.kind == "uniform").alias("__uniform"),
+        F.lit(_bucket_count(s.k)).alias("__b")) for s in specs_l]
+    draws = with_uniform(_union(spark, ranges, ""), "position", "u", offset=seed)
+    out = []
+    if any(s.kind == "uniform" for s in specs_l):
+        wid = F.greatest(F.ceil(F.col("u") * F.col("__k")) - 1, F.lit(0)).cast("int")
+        out.append(draws.where(F.col("__uniform"))
+                   .select("spec_id", "position", wid.alias("word_id")))
+    others = [s for s in specs_l if s.kind != "uniform"]
+    if others:
+        table = _union(spark, [interval_buckets(spark, s) for s in others], "")
+        if sum(s.k + _bucket_count(s.k) for s in others) <= BROADCAST_ROWS_LIMIT:
+            table = F.broadcast(table)
+        keyed = draws.where(~F.col("__uniform")).withColumn(
+            "bucket", F.floor(F.col("u") * F.col("__b")).cast("int"))
+        joined = keyed.join(table, ["spec_id", "bucket"]).where(
+            (F.col("lo") < F.col("u")) & (F.col("u") <= F.col("hi")))
+        out.append(joined.select("spec_id", "position", "word_id"))
+    return _union(spark, out, "")
 
 
 def sample_ids_for(spark: SparkSession, specs: DataFrame, kind: str,
                    seed: int = DEFAULT_SEED) -> DataFrame:
     """Sampled ids of every valid spec of one kind, as one table."""
-    frames = [sample_ids(spark, s, seed) for s in spec_list(specs, (kind,))]
-    return _union(spark, frames, "spec_id long, position long, word_id int")
+    return sample_ids_many(spark, spec_list(specs, (kind,)), seed)
 
 
 def _union(spark: SparkSession, frames: list[DataFrame], empty_schema: str) -> DataFrame:
@@ -277,26 +299,26 @@ def generate_words(spark: SparkSession, specs: DataFrame, seed: int = DEFAULT_SE
     if not specs_l:
         return spark.createDataFrame([], "spec_id long, id long, word string")
     kmax = max(s.k for s in specs_l)
-    d = dictionary(spark, kmax, seed)
-    return _union(spark, [generate_words_for(spark, s, seed, d) for s in specs_l],
-                  "spec_id long, id long, word string")
+    ids = sample_ids_many(spark, specs_l, seed).withColumnRenamed("position", "id")
+    return lookup_words(ids, dictionary(spark, kmax, seed), kmax).select("spec_id", "id", "word")
 
 
 def distribution_check(spark: SparkSession, specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(spec_id, word_id, observed, expected)`` for every valid spec and
     word_id in 0..k-1: generated counts against N times the sampler's
     probability."""
-    frames = []
-    for s in spec_list(specs):
-        observed = sample_ids(spark, s, seed).groupBy("spec_id", "word_id").agg(
-            F.count(F.lit(1)).alias("observed"))
-        expected = pmf_table(spark, s).select(
-            "spec_id", "word_id", (F.col("p") * F.lit(float(s.n))).alias("expected"))
-        frames.append(expected.join(observed, ["spec_id", "word_id"], "left").select(
-            "spec_id", "word_id",
-            F.coalesce(F.col("observed"), F.lit(0)).cast("long").alias("observed"),
-            "expected"))
-    return _union(spark, frames, "spec_id long, word_id int, observed long, expected double")
+    specs_l = spec_list(specs)
+    if not specs_l:
+        return spark.createDataFrame([], "spec_id long, word_id int, observed long, expected double")
+    observed = sample_ids_many(spark, specs_l, seed).groupBy("spec_id", "word_id").agg(
+        F.count(F.lit(1)).alias("observed"))
+    expected = _union(spark, [pmf_table(spark, s).select(
+        "spec_id", "word_id", (F.col("p") * F.lit(float(s.n))).alias("expected"))
+        for s in specs_l], "")
+    return expected.join(observed, ["spec_id", "word_id"], "left").select(
+        "spec_id", "word_id",
+        F.coalesce(F.col("observed"), F.lit(0)).cast("long").alias("observed"),
+        "expected")
 
 
 def resolve_output(root: str, output_path: str) -> str:
@@ -317,12 +339,10 @@ def word_generator_job(spark: SparkSession, specs: DataFrame, output_root: str,
     if not specs_l:
         return spark.createDataFrame([], "spec_id long, id long, word string"), rejected
     d = dictionary(spark, max(s.k for s in specs_l), seed)
-    frames = []
     for s in specs_l:
         words = generate_words_for(spark, s, seed, d)
         words.select("word").write.mode("overwrite").text(resolve_output(output_root, s.output_path))
-        frames.append(words)
-    return _union(spark, frames, "spec_id long, id long, word string"), rejected
+    return generate_words(spark, specs, seed), rejected
 
 
 def scaleout_generate_and_count(spark: SparkSession, specs: DataFrame, output_root: str,
@@ -333,7 +353,7 @@ def scaleout_generate_and_count(spark: SparkSession, specs: DataFrame, output_ro
     Returns ``(spec_id, word, count)`` as counted from the written corpora.
     """
     from wordloom.plans.wordcount import word_count
-    from wordloom.sources.sinks import csv_pair_line, write_lines
+    from wordloom.sources.sinks import csv_pair_line, read_csv_pairs, write_lines
 
     specs_l = spec_list(specs, ("uniform",))
     if not specs_l:
@@ -347,5 +367,6 @@ def scaleout_generate_and_count(spark: SparkSession, specs: DataFrame, output_ro
         counts = word_count(corpus, keep_empty=False)
         counts_path = corpus_path.rstrip("/") + "-counts"
         write_lines(counts, csv_pair_line("word", "count"), counts_path)
-        frames.append(counts.select(F.lit(s.spec_id).alias("spec_id"), "word", "count"))
+        frames.append(read_csv_pairs(spark, counts_path).select(
+            F.lit(s.spec_id).alias("spec_id"), "word", "count"))
     return _union(spark, frames, "spec_id long, word string, count long")
