@@ -210,7 +210,9 @@ def read_cpu_minute_windows(spark: SparkSession, sink_dir: str, source_dir: str,
     watermark = checkpoint_watermark(spark, checkpoint_dir)
     if watermark is not None:
         wm = F.timestamp_millis(F.lit(watermark))
-        usr = usr.where(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") > wm)
+        # the first filter is a superset that reaches the Parquet scan
+        usr = usr.where(F.col("v_timestamp") >= wm - F.expr("INTERVAL 1 MINUTE")).where(
+            F.col("window_start") + F.expr("INTERVAL 1 MINUTE") > wm)
     open_w = usr.groupBy("host", "window_start").agg(
         F.count(F.lit(1)).alias("samples"), F.avg("v_double").alias("usr_avg"))
     return done.unionByName(open_w)
