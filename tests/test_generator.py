@@ -102,3 +102,26 @@ def test_distribution_check_sums(spark):
     assert sum(r.observed for r in rows) == 1000
     assert abs(sum(r.expected for r in rows) - 1000) < 1e-6
     assert [r.expected for r in rows if r.word_id == 19] == [0.0]
+
+
+def test_dictionary_matches_integer_arithmetic(spark):
+    seed = gen.DEFAULT_SEED
+    want = []
+    for w in range(40):
+        n = 2 + int(13 * uniform_reference(seed + 27 * w))
+        want.append("".join(chr(97 + int(26 * uniform_reference(seed + 27 * w + j)))
+                            for j in range(1, n + 1)))
+    got = [r.word for r in gen.dictionary(spark, 40).orderBy("word_id").collect()]
+    assert got == want
+
+
+def test_binomial_ids_match_exact_cdf(spark):
+    from math import comb
+    k, p = 40, 0.3
+    n = k - 1
+    probs = [comb(n, v) * p ** v * (1 - p) ** (n - v) for v in range(n + 1)]
+    spec = gen.Spec(1, 2, 3000, k, "binomial", p)
+    got = {r.position: r.word_id for r in gen.sample_ids(spark, spec).collect()}
+    for pos in range(1, 3001):
+        u = uniform_reference(gen.DEFAULT_SEED + pos)
+        assert got[pos] == max(_inverse_cdf(u, probs) - 1, 0)

@@ -22,14 +22,16 @@ def _empty_string_array() -> Column:
     return F.array().cast("array<string>")
 
 
-def raw_split(line: Column, lower_case: bool = True) -> Column:
-    """Split a line at every run of non-word characters, keeping every piece.
+def raw_split(line: Column, lower_case: bool = True, pattern: str = NON_WORD_RUN) -> Column:
+    """Split a line at every match of ``pattern`` (by default a run of
+    non-word characters; ``[^0-9]+`` or ``\\s+`` give other tokenizers),
+    keeping every piece.
 
-    This is the first half of :func:`word_tokens`; the second half drops the
+    This is the first half of :func:`with_tokens`; the second half drops the
     trailing empty piece the way ``java.lang.String.split`` does.
     """
     text = F.lower(line) if lower_case else line
-    return F.split(text, NON_WORD_RUN, -1)
+    return F.split(text, pattern, -1)
 
 
 def trim_split(pieces: Column) -> Column:
@@ -50,7 +52,7 @@ def trim_split(pieces: Column) -> Column:
 
 
 def with_tokens(df: DataFrame, line_col: str, out_col: str = "tokens",
-                lower_case: bool = True) -> DataFrame:
+                lower_case: bool = True, pattern: str = NON_WORD_RUN) -> DataFrame:
     """Add an array column of the line's word tokens.
 
     Tokens follow ``line.toLowerCase.split("\\\\W+")`` on the JVM: lower-case
@@ -63,7 +65,7 @@ def with_tokens(df: DataFrame, line_col: str, out_col: str = "tokens",
     """
     tmp = f"__{out_col}_pieces"
     return (
-        df.withColumn(tmp, raw_split(F.col(line_col), lower_case))
+        df.withColumn(tmp, raw_split(F.col(line_col), lower_case, pattern))
         .withColumn(out_col, trim_split(F.col(tmp)))
         .drop(tmp)
     )
@@ -71,14 +73,15 @@ def with_tokens(df: DataFrame, line_col: str, out_col: str = "tokens",
 
 def explode_tokens(df: DataFrame, line_col: str, keep: list[str] | tuple = (),
                    token_col: str = "word", lower_case: bool = True,
-                   with_position: bool = False, keep_empty: bool = True) -> DataFrame:
+                   with_position: bool = False, keep_empty: bool = True,
+                   pattern: str = NON_WORD_RUN) -> DataFrame:
     """One row per token occurrence of ``line_col``.
 
     ``keep`` lists input columns carried along. With ``with_position`` a
     1-based ``pos`` column gives the token's index among the line's tokens
     (empty tokens included in the numbering).
     """
-    toks = with_tokens(df.select(*keep, line_col), line_col, "__toks", lower_case)
+    toks = with_tokens(df.select(*keep, line_col), line_col, "__toks", lower_case, pattern)
     # The outer form plus a null filter keeps the optimizer from inferring a
     # non-empty-array filter below the generator, which would inline (and so
     # repeat) the regex split several times per line.

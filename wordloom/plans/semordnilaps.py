@@ -92,10 +92,11 @@ def count_semordnilaps_per_group(lines: DataFrame, group_col: str,
         group_col, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
 
 
-def semordnilap_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def semordnilap_pairs(lines: DataFrame, line_col: str = "line", numeric: bool = False) -> DataFrame:
     """``(token, partner, pair_count)``: each qualifying token with its reversal
-    and the number of occurrence pairs a join on reversal would produce."""
-    cls = _classify(reversal_class_counts(odd_tokens_of(lines, line_col)))
+    and the number of occurrence pairs a join on reversal would produce.
+    With ``numeric`` tokens are compared by value (leading zeros dropped)."""
+    cls = _classify(reversal_class_counts(odd_tokens_of(lines, line_col, numeric)))
     cls = cls.where(F.col("members") > 0)
     lo = F.col("class_key")
     hi = F.reverse(F.col("class_key"))
@@ -112,9 +113,9 @@ def semordnilap_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "r.token", "r.partner", F.col("r.pair_count").cast("long").alias("pair_count"))
 
 
-def semordnilaps(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def semordnilaps(lines: DataFrame, line_col: str = "line", numeric: bool = False) -> DataFrame:
     """``(token, reversed)`` for every qualifying token; closed under reversal."""
-    pairs = semordnilap_pairs(lines, line_col)
+    pairs = semordnilap_pairs(lines, line_col, numeric)
     return pairs.select("token", F.col("partner").alias("reversed"))
 
 
