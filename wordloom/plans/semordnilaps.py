@@ -45,6 +45,17 @@ def odd_tokens_of(lines: DataFrame, line_col: str = "line", numeric: bool = Fals
     return toks.where(last_digit_odd(F.col("token")))
 
 
+def semordnilap_candidates(lines: DataFrame, line_col: str, numeric: bool = False,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Odd tokens that can have an odd reversal: the first digit is odd too.
+
+    A token with an even first digit has an even reversal, so neither it nor
+    its class can ever count; dropping it before the shuffle removes about
+    half of the odd tokens.
+    """
+    return odd_tokens_of(lines, line_col, numeric, keep).where(both_ends_odd(F.col("token")))
+
+
 def reversal_class_counts(odd: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
     """Per reversal class (and optional group): occurrences of the smaller
     member (``occ_lo``) and of the larger member (``occ_hi``)."""
@@ -67,7 +78,7 @@ def _classify(counts: DataFrame) -> DataFrame:
 def reversal_classes(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``(class_key, is_self, members, occurrences)`` for every class holding a
     token whose reversal is also present."""
-    cls = _classify(reversal_class_counts(odd_tokens_of(lines, line_col)))
+    cls = _classify(reversal_class_counts(semordnilap_candidates(lines, line_col)))
     return cls.where(F.col("members") > 0).select(
         "class_key", "is_self", "members",
         (F.col("occ_lo") + F.col("occ_hi")).alias("occurrences"),
@@ -76,7 +87,7 @@ def reversal_classes(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def count_semordnilaps(lines: DataFrame, line_col: str = "line", numeric: bool = False) -> DataFrame:
     """One row ``n``: distinct odd tokens whose reversal is an odd token too."""
-    cls = _classify(reversal_class_counts(odd_tokens_of(lines, line_col, numeric)))
+    cls = _classify(reversal_class_counts(semordnilap_candidates(lines, line_col, numeric)))
     return cls.agg(F.coalesce(F.sum("members"), F.lit(0)).cast("long").alias("n"))
 
 
@@ -84,7 +95,7 @@ def count_semordnilaps_per_group(lines: DataFrame, group_col: str,
                                  line_col: str = "line") -> DataFrame:
     """``(group, n)``: the count computed within each group (e.g. file); every
     group with at least one row appears, possibly with 0."""
-    cls = _classify(reversal_class_counts(odd_tokens_of(lines, line_col, keep=(group_col,)),
+    cls = _classify(reversal_class_counts(semordnilap_candidates(lines, line_col, keep=(group_col,)),
                                           group=(group_col,)))
     per = cls.groupBy(group_col).agg(F.sum("members").alias("n"))
     groups = lines.select(group_col).distinct()
@@ -96,7 +107,7 @@ def semordnilap_pairs(lines: DataFrame, line_col: str = "line", numeric: bool =
     """``(token, partner, pair_count)``: each qualifying token with its reversal
     and the number of occurrence pairs a join on reversal would produce.
     With ``numeric`` tokens are compared by value (leading zeros dropped)."""
-    cls = _classify(reversal_class_counts(odd_tokens_of(lines, line_col, numeric)))
+    cls = _classify(reversal_class_counts(semordnilap_candidates(lines, line_col, numeric)))
     cls = cls.where(F.col("members") > 0)
     lo = F.col("class_key")
     hi = F.reverse(F.col("class_key"))
@@ -128,7 +139,7 @@ def tokens_with_reversal(lines: DataFrame, id_col: str = "line_id",
     skew splitting for hot tokens.
     """
     occ = digit_tokens(lines, line_col, keep=(id_col,), with_position=True)
-    occ = occ.where(last_digit_odd(F.col("token")))
+    occ = occ.where(both_ends_odd(F.col("token")))
     good = semordnilaps(lines, line_col).select("token")
     return occ.join(good, "token", "left_semi").select(id_col, "pos", "token")
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordloom.operators.ranking import rows_at_max
 from wordloom.plans.monitoring import CPU_USR, EVENT_COLUMNS, EVENT_KEY
 from wordloom.plans.palindromes import palindromes
-from wordloom.plans.semordnilaps import odd_tokens_of, reversal_class_counts
+from wordloom.plans.semordnilaps import reversal_class_counts, semordnilap_candidates
 from wordloom.plans.wordcount import word_count
 from wordloom.sources.tables import SCHEMAS
 
@@ -114,7 +114,7 @@ def run_semordnilap_count(spark: SparkSession, source_dir: str, checkpoint_dir:
     larger member have been seen; each batch stores the classes it changed
     with their current number of counted members."""
     lines = stream_source(spark, source_dir, SCHEMAS["number_lines"], max_files)
-    seen = reversal_class_counts(odd_tokens_of(lines))
+    seen = reversal_class_counts(semordnilap_candidates(lines, "line"))
     is_self = F.col("class_key") == F.reverse(F.col("class_key"))
     members = (F.when(is_self, F.lit(1))
                .when((F.col("occ_lo") > 0) & (F.col("occ_hi") > 0), F.lit(2))
