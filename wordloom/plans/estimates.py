@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wordloom.operators.heavy_hitters import misra_gries
 from wordloom.plans.semordnilaps import odd_tokens_of
 from wordloom.plans.wordcount import tokens, word_count
+from wordloom.session import materialize
 
 
 def approx_distinct_words(lines: DataFrame, line_col: str = "line", rsd: float = 0.01) -> DataFrame:
@@ -38,7 +39,7 @@ def approx_top_words(lines: DataFrame, n: int = 20, line_col: str = "line",
     w = tokens(lines, line_col, keep_empty=False)
     # the merged summary is small (at most capacity rows per task) and is
     # read twice below, so it is materialized once
-    summary = misra_gries(w, "word", capacity).checkpoint(eager=True)
+    summary = materialize(misra_gries(w, "word", capacity))
     nth = (summary.select("count").orderBy(F.desc("count")).limit(n)
            .agg(F.min("count").alias("__nth")))
     near = summary.join(F.broadcast(nth), F.col("count") >= F.col("__nth") - F.col("error_bound"))
@@ -78,7 +79,7 @@ def zipf_exponent_fit(spark: SparkSession, lines: DataFrame, line_col: str = "li
     per_count = counts.groupBy("count").agg(F.count(F.lit(1)).alias("m"))
     w = Window.orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = per_count.select("count", "m", F.coalesce(F.sum("m").over(w), F.lit(0)).alias("r"))
-    blocks = blocks.checkpoint(eager=True)
+    blocks = materialize(blocks)
     # Words of equal count hold a contiguous block of ranks (r, r + m] whatever
     # their order, so ranks only need the count-of-counts table, which has at
     # most sqrt(2N) rows.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.ranking import rows_at_max, sorted_distinct_list
 from wordloom.sources.sinks import write_sorted_per_key
+from wordloom.session import materialize
 
 CPU_USR = "dstat_total_cpu_usage:usr"
 CPU_SYS = "dstat_total_cpu_usage:sys"
@@ -209,7 +210,7 @@ def quarantine_job(runs: DataFrame, events: DataFrame, clean_path: str,
     their status, to the quarantine table. Returns the classified rows read
     back from both tables."""
     classified = classify_events(runs, events)
-    staged = classified.checkpoint(eager=True)
+    staged = materialize(classified)
     staged.where(F.col("status") == "ok").select(*EVENT_COLUMNS).write.mode("overwrite").parquet(clean_path)
     staged.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine_path)
     spark = events.sparkSession

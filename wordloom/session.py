@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's outputs below the checkpoint folder."""
     return f"{checkpoint_root(spark)}/wordloom-out/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and cut its lineage, so a plan
+    that reads it several times computes it once and a lost executor does
+    not recompute it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
