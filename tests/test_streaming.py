@@ -70,3 +70,33 @@ def test_event_ingest_dedups_across_restart(spark, tmp_path):
     jobs.run_event_ingest(spark, src, ck, sink)
     assert jobs.read_event_table(spark, sink).count() == 4
     assert os.path.isdir(os.path.join(sink, "_spark_metadata"))
+
+
+def test_semordnilap_count_survives_restart(spark, tmp_path):
+    texts = ["13 7", "55 90", "31", "135 0135", "9", "531 1357", "7531"]
+    lines = lines_df(spark, texts)
+    src, ck, sink = (str(tmp_path / d) for d in ("src", "ck", "sink"))
+    _stage(lines.where("line_id <= 3"), src, 3)
+    jobs.run_semordnilap_count(spark, src, ck, sink)
+    early = jobs.read_semordnilap_count(spark, sink).collect()[0].n
+    _stage(lines.where("line_id > 3"), src, 2)
+    jobs.run_semordnilap_count(spark, src, ck, sink)
+    final = jobs.read_semordnilap_count(spark, sink).collect()[0].n
+    assert early <= final == sem.count_semordnilaps(lines).collect()[0].n
+
+
+def test_cpu_windows_final_and_open(spark, tmp_path):
+    import datetime as dt
+    t = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+    usr = "dstat_total_cpu_usage:usr"
+    rows = [(1, usr, "h", t + dt.timedelta(minutes=m, seconds=s), float(m))
+            for m in range(0, 600, 7) for s in (0, 30)]
+    ev = spark.createDataFrame(rows, "experiment_run_id long, name string, host string, "
+                                     "v_timestamp timestamp, v_double double")
+    src, ck, sink = (str(tmp_path / d) for d in ("src", "ck", "sink"))
+    for lo in range(0, 600, 200):
+        ev.where(F.col("v_double").between(lo, lo + 199)).coalesce(1).write.mode("append").parquet(src)
+    jobs.run_cpu_minute_windows(spark, src, ck, sink, lateness="1 hour")
+    got = jobs.read_cpu_minute_windows(spark, sink, src, ck)
+    assert got.count() == len(range(0, 600, 7))
+    assert {r.samples for r in got.collect()} == {2}
