@@ -1,4 +1,4 @@
-"""Every catalog query that has reference SQL returns the same bag of rows as
+"""Every catalog query that has expected-result SQL returns the same bag of rows as
 DuckDB running that SQL over the same tables."""
 
 import os
@@ -7,14 +7,14 @@ import pytest
 from compare import duck_rows, normalize, same_bag, spark_rows
 
 from wordloom import catalog
-from wordloom.plans.sql import load_reference_sql
+from wordloom.plans.sql import load_expected_sql
 
-SQL = {k: v for k, v in load_reference_sql().items() if hasattr(catalog, k)}
+SQL = {k: v for k, v in load_expected_sql().items() if hasattr(catalog, k)}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_expected_sql(spark, data_dir, name, scale):
     root = os.path.join(data_dir, scale)
     if not os.path.isdir(root):
         root = os.path.join(os.path.dirname(data_dir.rstrip("/")), scale)

@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from wordloom.functions.ranhash import uniform_reference
+from wordloom.functions.ranhash import uniform_exact
 from wordloom.plans import generator as gen
 
 
@@ -14,7 +14,7 @@ def _specs(spark, rows):
 
 def test_draws_match_integer_arithmetic(spark):
     rows = gen.uniform_draws(spark, 3000, tasks=3).collect()
-    assert all(r.u == uniform_reference(gen.DEFAULT_SEED + r.position) for r in rows)
+    assert all(r.u == uniform_exact(gen.DEFAULT_SEED + r.position) for r in rows)
     assert all(0.0 <= r.u < 1.0 for r in rows)
 
 
@@ -108,8 +108,8 @@ def test_dictionary_matches_integer_arithmetic(spark):
     seed = gen.DEFAULT_SEED
     want = []
     for w in range(40):
-        n = 2 + int(13 * uniform_reference(seed + 27 * w))
-        want.append("".join(chr(97 + int(26 * uniform_reference(seed + 27 * w + j)))
+        n = 2 + int(13 * uniform_exact(seed + 27 * w))
+        want.append("".join(chr(97 + int(26 * uniform_exact(seed + 27 * w + j)))
                             for j in range(1, n + 1)))
     got = [r.word for r in gen.dictionary(spark, 40).orderBy("word_id").collect()]
     assert got == want
@@ -123,5 +123,5 @@ def test_binomial_ids_match_exact_cdf(spark):
     spec = gen.Spec(1, 2, 3000, k, "binomial", p)
     got = {r.position: r.word_id for r in gen.sample_ids(spark, spec).collect()}
     for pos in range(1, 3001):
-        u = uniform_reference(gen.DEFAULT_SEED + pos)
+        u = uniform_exact(gen.DEFAULT_SEED + pos)
         assert got[pos] == max(_inverse_cdf(u, probs) - 1, 0)

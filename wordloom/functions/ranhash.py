@@ -106,7 +106,7 @@ def with_uniform(df: DataFrame, position: Column | str, out: str = "u",
     return with_uniforms(df, {out: pos}, offset)
 
 
-def uniform_reference(n: int) -> float:
+def uniform_exact(n: int) -> float:
     """The same draw computed with Python integers, for checks on the driver."""
     mask = (1 << 64) - 1
 

@@ -1,4 +1,4 @@
--- align_metrics: reference statement in the DuckDB dialect; the input tables are views named after them.
+-- align_metrics: what the query returns, in the DuckDB dialect; the input tables are views named after them.
 WITH d AS (SELECT r.id AS run_id, e.suite, e.name, r.run FROM experiment e JOIN experiment_run r ON e.id = r.experiment_id),
 ev AS (SELECT experiment_run_id AS run_id, name, host, v_timestamp, coalesce(v_double, 0.0) AS v
        FROM experiment_event WHERE name IN ('dstat_memory_usage:used', 'dstat_memory_usage:free') AND experiment_run_id IN (SELECT run_id FROM d)),

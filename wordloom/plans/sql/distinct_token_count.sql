@@ -1,4 +1,4 @@
--- distinct_token_count: reference statement in the DuckDB dialect; the input tables are views named after them.
+-- distinct_token_count: what the query returns, in the DuckDB dialect; the input tables are views named after them.
 WITH pieces AS (
   SELECT regexp_split_to_array(lower(line), '[^A-Za-z0-9_]+') AS p
   FROM prose_lines WHERE line IS NOT NULL),

@@ -1,4 +1,4 @@
--- event_quality_quarantine: reference statement in the DuckDB dialect; the input tables are views named after them.
+-- event_quality_quarantine: what the query returns, in the DuckDB dialect; the input tables are views named after them.
 WITH n AS (
   SELECT *, row_number() OVER (PARTITION BY experiment_run_id, name, host, v_timestamp, v_double) AS k
   FROM experiment_event)

@@ -1,4 +1,4 @@
--- runtime_stats_report: reference statement in the DuckDB dialect; the input tables are views named after them.
+-- runtime_stats_report: what the query returns, in the DuckDB dialect; the input tables are views named after them.
 SELECT e.name, e.suite,
        round(avg(r.time)::DECIMAL(30, 4) / 1000, 2)::DECIMAL(18, 2) AS avg_s,
        median(r.time / 1000.0::DOUBLE) AS median_s, max(r.time / 1000.0::DOUBLE) AS max_s,
