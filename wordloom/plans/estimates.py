@@ -65,7 +65,7 @@ def sampled_word_count(lines: DataFrame, fraction: float = 0.1, seed: int = 42,
 
 
 def zipf_exponent_fit(spark: SparkSession, lines: DataFrame, line_col: str = "line",
-                      s_max: float = 20.0, passes: int = 7, points: int = 16) -> DataFrame:
+                      s_max: float = 20.0, passes: int = 4, points: int = 32) -> DataFrame:
     """One row ``(s, words, tokens)``: the Zipf exponent maximizing the
     likelihood of the observed word frequencies, with ranks by count.
 
@@ -96,12 +96,13 @@ def zipf_exponent_fit(spark: SparkSession, lines: DataFrame, line_col: str = "li
     lo, hi = 0.0, s_max
     for _ in range(passes):
         grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
-        aggs = []
-        for i, s in enumerate(grid):
-            term = F.pow(F.col("rank").cast("double"), F.lit(-s))
-            aggs.append(F.sum(term).alias(f"h{i}"))
-            aggs.append(F.sum(term * F.log(F.col("rank").cast("double"))).alias(f"g{i}"))
-        row = ranks.agg(*aggs).collect()[0]
+        # one row per (rank, grid point); a keyed sum per grid point
+        r = F.col("rank").cast("double")
+        per = ranks.select(r.alias("r"), F.explode(F.array(*[F.lit(x) for x in grid])).alias("s"))
+        term = F.pow(F.col("r"), -F.col("s"))
+        sums = {row["s"]: row for row in per.groupBy("s").agg(
+            F.sum(term).alias("h"), F.sum(term * F.log(F.col("r"))).alias("g")).collect()}
+        row = {f"{k}{i}": sums[x][k] for i, x in enumerate(grid) for k in ("h", "g")}
         deriv = [-a_sum + n_tok * row[f"g{i}"] / row[f"h{i}"] for i in range(points)]
         # d/ds of -s*A - N ln H = -A + N * (sum r^-s ln r) / H, decreasing in s
         j = next((i for i in range(points) if deriv[i] <= 0), None)
