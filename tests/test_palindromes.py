@@ -73,3 +73,14 @@ def test_scores_and_features(spark):
     feats = sorted(tuple(r) for r in pal.line_features(lines).collect())
     assert feats[0] == (1, "aba", 3, True) and feats[2] == (3, "", 0, True)
     assert feats[3] == (4, None, None, None)
+
+
+def test_code_points_tabs_and_case(spark):
+    # made-up lines: a combining accent in the middle, tabs, mixed case
+    lines = lines_df(spark, ["ab́ba", "\t \t", "Abba", "ab\tba", None])
+    plain = _ids(pal.palindromes(lines, keep=("line_id", "line")))
+    assert plain == [(1, 5), (2, 2), (4, 5)]
+    ws = _ids(pal.palindromes(lines, ignore="whitespace", keep=("line_id", "line")))
+    assert ws == [(1, 5), (2, 0), (4, 4)]
+    folded = _ids(pal.palindromes(lines, fold_case=True, keep=("line_id", "line")))
+    assert folded == [(1, 5), (2, 2), (3, 4), (4, 5)]

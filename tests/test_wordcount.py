@@ -44,3 +44,11 @@ def test_word_count_job_round_trip(spark, tmp_path):
     assert got == {"a": 1, "b": 2, "": 1}
     text = sorted(r.value for r in spark.read.text(out).collect())
     assert text == [",1", "a,1", "b,2"]
+
+
+def test_odd_lines(spark):
+    # made-up lines: CR endings, tabs, Cyrillic, a decomposed accent and the
+    # Kelvin sign, which lower-cases to an ASCII k
+    lines = lines_df(spark, ["Foo\r", "\t\tbar\tbaz ", "привет мир", "café x", "K9", "   "])
+    got = {r.word: r["count"] for r in wc.word_count(lines).collect()}
+    assert got == {"foo": 1, "": 1, "bar": 1, "baz": 1, "cafe": 1, "x": 1, "k9": 1}
