@@ -16,8 +16,6 @@ SQL = {k: v for k, v in load_expected_sql().items() if hasattr(catalog, k)}
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_expected_sql(spark, data_dir, name, scale):
     root = os.path.join(data_dir, scale)
-    if not os.path.isdir(root):
-        root = os.path.join(os.path.dirname(data_dir.rstrip("/")), scale)
     if not os.path.isdir(root):
         pytest.skip(f"no {scale} tables")
     df = getattr(catalog, name)(spark, root)
