@@ -16,7 +16,7 @@ QUERIES = [
     "generate_words", "generated_distribution_check", "runtime_report", "runtime_stats_report",
     "slowest_runs", "run_dedup_latest", "join_runs_events", "metric_bounds", "cpu_profile_export",
     "network_profile_export", "profile_extents", "run_resource_summary", "host_cpu_stragglers",
-    "event_dedup", "cpu_minute_rollup", "approx_cpu_quantiles",
+    "event_dedup", "cpu_minute_rollup", "approx_cpu_quantiles", "approx_top_words",
 ]
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordloom.operators.heavy_hitters import misra_gries
 from wordloom.plans.semordnilaps import odd_tokens_of
 from wordloom.plans.wordcount import tokens, word_count
 from wordloom.session import materialize
@@ -28,23 +27,26 @@ def approx_distinct_odd_tokens(lines: DataFrame, line_col: str = "line", rsd: fl
 
 
 def approx_top_words(lines: DataFrame, n: int = 20, line_col: str = "line",
-                     capacity: int = 4000, max_rows: int = 40) -> DataFrame:
-    """``(word, count_estimate)``: the frequent non-empty words from a merged
-    Misra-Gries summary with ``capacity`` counters per task.
-
-    Estimates are at most N / (capacity + 1) below the true count. Every word
-    within one error bound of the n-th largest estimate is returned, at most
-    ``max_rows`` of them, largest first.
+                     tracked: int = 10000, max_rows: int = 40) -> DataFrame:
+    """``(word, count_estimate)``: frequent non-empty words from a mergeable
+    frequent-items sketch (``approx_top_k``) tracking ``tracked`` items per
+    partial aggregate, so memory stays bounded however many words there are.
+
+    The sketch's estimates are within 3.5 / tracked of the token count N of
+    the true counts. Every word whose estimate is within 0.001 * N of the
+    n-th largest estimate is returned, at most ``max_rows`` of them.
     """
     w = tokens(lines, line_col, keep_empty=False)
-    # the merged summary is small (at most capacity rows per task) and is
-    # read twice below, so it is materialized once
-    summary = materialize(misra_gries(w, "word", capacity))
-    nth = (summary.select("count").orderBy(F.desc("count")).limit(n)
-           .agg(F.min("count").alias("__nth")))
-    near = summary.join(F.broadcast(nth), F.col("count") >= F.col("__nth") - F.col("error_bound"))
-    return (near.orderBy(F.desc("count"), F.asc("item")).limit(max_rows)
-            .select(F.col("item").alias("word"), F.col("count").cast("long").alias("count_estimate")))
+    sk = w.agg(F.expr(f"approx_top_k(word, {max_rows}, {tracked})").alias("__top"),
+               F.count(F.lit(1)).alias("__n"))
+    # largest estimate first; the n-th one sets the cut, all in the one row
+    ranked = F.sort_array(F.transform("__top", lambda t: F.struct(
+        t["count"].alias("c"), t["item"].alias("w"))), asc=False)
+    cut = F.when(F.size(ranked) > 0,
+                 F.element_at(ranked, F.least(F.size(ranked), F.lit(n)))["c"])
+    kept = F.filter(ranked, lambda t: t["c"] >= cut - F.lit(0.001) * F.col("__n"))
+    return sk.select(F.explode(kept).alias("__t")).select(
+        F.col("__t.w").alias("word"), F.col("__t.c").cast("long").alias("count_estimate"))
 
 
 def keep_fraction(key: F.Column, fraction: float, seed: int) -> F.Column:
