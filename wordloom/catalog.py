@@ -64,51 +64,63 @@ def word_count_text_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_count_no_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Word frequencies with empty tokens dropped."""
     return wc.word_count(_prose(spark, root), keep_empty=False)
 
 
 def word_count_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Word frequencies within each source file."""
     return wc.word_count_per_group(_prose(spark, root), "path")
 
 
 def top_words(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most frequent words with their rank; ties at the cut kept."""
     return wc.top_words(_prose(spark, root), 20)
 
 
 def word_totals(spark: SparkSession, root: str) -> DataFrame:
+    """One row: tokens, distinct words, smallest and largest count."""
     return wc.word_totals(_prose(spark, root))
 
 
 def frequent_tokens(spark: SparkSession, root: str, min_count: int = 100) -> DataFrame:
+    """Words seen at least ``min_count`` times."""
     return wc.frequent_words(_prose(spark, root), min_count)
 
 
 def distinct_token_count(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct non-empty words."""
     return wc.distinct_word_count(_prose(spark, root))
 
 
 def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every token occurrence with its line id and 1-based position."""
     return wc.tokenize_lines(_prose(spark, root))
 
 
 def shared_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Words that occur in both the prose and the sentence corpus."""
     return wc.shared_vocabulary(_prose(spark, root), _sentences(spark, root))
 
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct words."""
     return est.approx_distinct_words(_prose(spark, root))
 
 
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent words from a bounded-memory frequent-items sketch."""
     return est.approx_top_words(_prose(spark, root), 20)
 
 
 def sampled_word_count(spark: SparkSession, root: str, fraction: float = 0.1,
                        seed: int = 42) -> DataFrame:
+    """Word counts scaled up from a seeded Bernoulli sample of lines."""
     return est.sampled_word_count(_prose(spark, root), fraction, seed)
 
 
 def zipf_exponent_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Maximum-likelihood Zipf exponent of the word frequencies."""
     return est.zipf_exponent_fit(spark, _prose(spark, root))
 
 
@@ -137,63 +149,78 @@ def longest_palindrome_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def palindromic_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every sentence line that is a palindrome once spaces are removed."""
     return pal.palindromes(_sentences(spark, root), keep=("line_id", "line"))
 
 
 def longest_palindromes_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Longest palindromes measured by the whole line, spaces included."""
     return _longest(spark, root, measure="raw")
 
 
 def longest_palindromes_folded(spark: SparkSession, root: str) -> DataFrame:
+    """Longest palindromes when case is ignored."""
     return _longest(spark, root, fold_case=True)
 
 
 def longest_palindromes_alnum(spark: SparkSession, root: str) -> DataFrame:
+    """Longest palindromes over lower-cased ASCII letters and digits only."""
     return _longest(spark, root, ignore="non_alnum", fold_case=True)
 
 
 def longest_palindromes_whitespace(spark: SparkSession, root: str) -> DataFrame:
+    """Longest palindromes when every whitespace character is ignored."""
     return _longest(spark, root, ignore="whitespace")
 
 
 def longest_palindromes_edge_punct(spark: SparkSession, root: str) -> DataFrame:
+    """Longest palindromes ignoring case, spaces and punctuation at both ends."""
     return _longest(spark, root, ignore="edge_punct", fold_case=True)
 
 
 def longest_palindromes_no_space(spark: SparkSession, root: str) -> DataFrame:
+    """Longest palindromes by alphanumeric key, measured without spaces."""
     return pal.longest_no_space(_sentences(spark, root))
 
 
 def longest_palindromes_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Longest palindromes, each distinct line text once."""
     return pal.longest_palindromes(_sentences(spark, root), distinct=True)
 
 
 def longest_palindrome_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Each file's longest palindromic lines, ties kept."""
     return pal.longest_per_group(_sentences(spark, root), "path").select(
         "path", "line_id", "line", "length")
 
 
 def longest_palindrome_list(spark: SparkSession, root: str) -> DataFrame:
+    """The greatest length with all tied lines as one sorted list."""
     return pal.longest_palindrome_list(_sentences(spark, root))
 
 
 def longest_line_arg_max(spark: SparkSession, root: str) -> DataFrame:
+    """One longest palindromic line, ties broken by the smallest id."""
     return pal.longest_arg_max(_sentences(spark, root))
 
 
 def palindrome_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per line: the key length if a palindrome, else 0."""
     return pal.palindrome_scores(_sentences(spark, root))
 
 
 def line_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per line: space-free key, its length and the palindrome flag."""
     return pal.line_features(_sentences(spark, root))
 
 
 def palindrome_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Number of palindromic lines of each length."""
     return pal.length_histogram(_sentences(spark, root))
 
 
 def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sentence lines with their number of occurrences."""
     return pal.distinct_lines(_sentences(spark, root))
 
 
@@ -225,42 +252,52 @@ def odd_semordnilap_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def odd_semordnilaps(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct odd tokens whose reversal is also an odd token."""
     return sem.semordnilaps(_numbers(spark, root))
 
 
 def odd_semordnilaps_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """The semordnilap count with tokens compared by numeric value."""
     return sem.count_semordnilaps(_numbers(spark, root), numeric=True)
 
 
 def reversal_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Token/reversal classes with their member and occurrence counts."""
     return sem.reversal_classes(_numbers(spark, root))
 
 
 def reversal_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Qualifying tokens with the occurrence pairs a join on reversal yields."""
     return sem.semordnilap_pairs(_numbers(spark, root))
 
 
 def tokens_with_reversal(spark: SparkSession, root: str) -> DataFrame:
+    """Every occurrence of a qualifying odd token."""
     return sem.tokens_with_reversal(_numbers(spark, root))
 
 
 def token_reversals(spark: SparkSession, root: str) -> DataFrame:
+    """Each digit token occurrence and its reversal, as two rows."""
     return sem.token_reversals(_numbers(spark, root))
 
 
 def odd_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct digit tokens with odd first and last digits, with counts."""
     return sem.odd_ended_tokens(_numbers(spark, root))
 
 
 def numeric_reversals(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct digit token as a number and its numeric reversal."""
     return sem.numeric_reversals(_numbers(spark, root))
 
 
 def semordnilap_count_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """The semordnilap count computed within each file."""
     return sem.count_semordnilaps_per_group(_numbers(spark, root), "path")
 
 
 def approx_distinct_odd_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct odd tokens."""
     return est.approx_distinct_odd_tokens(_numbers(spark, root))
 
 
@@ -289,18 +326,22 @@ def random_dictionary(spark: SparkSession, root: str, seed: int = gen.DEFAULT_SE
 
 
 def sample_uniform_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Dictionary indexes drawn for every position of every valid Uniform spec."""
     return gen.sample_ids_for(spark, _specs(spark, root), "uniform")
 
 
 def sample_binomial_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Dictionary indexes drawn for every position of every valid Binomial spec."""
     return gen.sample_ids_for(spark, _specs(spark, root), "binomial")
 
 
 def sample_zipf_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Dictionary indexes drawn for every position of every valid Zipf spec."""
     return gen.sample_ids_for(spark, _specs(spark, root), "zipf")
 
 
 def generate_words(spark: SparkSession, root: str) -> DataFrame:
+    """The generated word corpus of every valid spec."""
     return gen.generate_words(spark, _specs(spark, root))
 
 
@@ -314,11 +355,13 @@ def word_generator_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scaleout_generate_and_count(spark: SparkSession, root: str) -> DataFrame:
+    """Generate each Uniform spec's corpus, write it, then count its words."""
     return gen.scaleout_generate_and_count(spark, _specs(spark, root),
                                            work_dir(spark, "scaleout"))
 
 
 def generated_distribution_check(spark: SparkSession, root: str) -> DataFrame:
+    """Observed index counts against the counts each sampler predicts."""
     return gen.distribution_check(spark, _specs(spark, root))
 
 
@@ -336,22 +379,26 @@ def runtime_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def runtime_stats_report(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, median, extremes and count of runtimes per experiment, in seconds."""
     exp, runs, _ = _results(spark, root)
     return ex.runtime_stats(exp, runs)
 
 
 def run_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Every run with its experiment, suite, runtime and run number."""
     exp, runs, _ = _results(spark, root)
     return ex.run_listing(exp, runs)
 
 
 def select_runs(spark: SparkSession, root: str, suite: str = "wordcount.scaleout.main",
                 name: str = "wc.flink.top160", run: int = 1) -> DataFrame:
+    """Runs matching a suite, experiment name and run number."""
     exp, runs, _ = _results(spark, root)
     return ex.select_runs(exp, runs, suite, name, run)
 
 
 def slowest_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The ten slowest runs, ties at the cut kept."""
     exp, runs, _ = _results(spark, root)
     return ex.slowest_runs(exp, runs, 10)
 
@@ -363,25 +410,30 @@ def run_dedup_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def results_import(spark: SparkSession, root: str) -> DataFrame:
+    """Import the results tables with checked schemas; samples stored by metric."""
     return store.import_results(spark, root, work_dir(spark, "results_store"))
 
 
 def runtime_warmup_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares runtime trend over run numbers per experiment."""
     exp, runs, _ = _results(spark, root)
     return ex.warmup_trend(exp, runs)
 
 
 def approx_runtime_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile runtimes per experiment."""
     exp, runs, _ = _results(spark, root)
     return ex.runtime_quantiles(exp, runs)
 
 
 def runtime_scaling_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Runtime scaling fits per experiment family, with predictions."""
     exp, runs, _ = _results(spark, root)
     return ex.scaling_regression(exp, runs)
 
 
 def run_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Runs flagged for outlying runtime, failure or missing runtime."""
     exp, runs, _ = _results(spark, root)
     return ex.runtime_anomalies(exp, runs)
 
@@ -390,58 +442,70 @@ def run_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
 # monitor samples
 
 def join_runs_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every monitor sample of a known run with suite, experiment and run."""
     return mon.join_runs_events(*_results(spark, root))
 
 
 def metric_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """First and last user-CPU sample instant of every run."""
     return mon.metric_bounds(*_results(spark, root))
 
 
 def align_metrics(spark: SparkSession, root: str, a: str = mon.MEM_USED,
                   b: str = mon.MEM_FREE) -> DataFrame:
+    """Memory used/free samples paired on run, host and instant."""
     return mon.align_metrics(*_results(spark, root), a, b).select(
         "run_id", "host", "time", "elapsed_s", "a", "b")
 
 
 def cpu_profile_export(spark: SparkSession, root: str) -> DataFrame:
+    """CPU fractions per run, host and instant; exports one sorted file set per run."""
     prof = mon.cpu_profile(*_results(spark, root))
     mon.export_profile(prof, mon.CPU_LINE, work_dir(spark, "cpu_profile"))
     return prof
 
 
 def disk_profile_export(spark: SparkSession, root: str) -> DataFrame:
+    """Disk rates per run, host and instant; exports one sorted file set per run."""
     prof = mon.disk_profile(*_results(spark, root))
     mon.export_profile(prof, mon.DISK_LINE, work_dir(spark, "disk_profile"))
     return prof
 
 
 def network_profile_export(spark: SparkSession, root: str) -> DataFrame:
+    """Network kB per run, host and instant; exports one sorted file set per run."""
     prof = mon.network_profile(*_results(spark, root))
     mon.export_profile(prof, mon.NETWORK_LINE, work_dir(spark, "network_profile"))
     return prof
 
 
 def profile_extents(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: host list, time span and peak total CPU."""
     return mon.profile_extents(mon.cpu_profile(*_results(spark, root)), "total")
 
 
 def run_hosts_list(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted list of monitored hosts per run."""
     return mon.run_hosts(_t(spark, root, "experiment_event"))
 
 
 def run_resource_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One line per run: runtime, hosts, samples, CPU, disk and network."""
     return mon.run_resource_summary(*_results(spark, root))
 
 
 def host_cpu_stragglers(spark: SparkSession, root: str) -> DataFrame:
+    """The host(s) with the highest mean total CPU in each run."""
     return mon.host_stragglers(*_results(spark, root))
 
 
 def event_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Monitor samples with exact repeats removed."""
     return mon.dedup_events(_t(spark, root, "experiment_event"))
 
 
 def event_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Samples classified ok / repeat / null_value / unknown_run, stored in two tables."""
     out = work_dir(spark, "event_quality")
     return mon.quarantine_job(_t(spark, root, "experiment_run"),
                               _t(spark, root, "experiment_event"),
@@ -449,14 +513,17 @@ def event_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cpu_minute_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Mean user and system CPU and sample count per run, host and minute."""
     return mon.cpu_minute_rollup(_t(spark, root, "experiment_event"))
 
 
 def approx_cpu_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of user CPU per host."""
     return mon.cpu_quantiles(_t(spark, root, "experiment_event"))
 
 
 def cpu_state_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Host samples clustered by k-means into idle, CPU-bound and IO-bound states."""
     return load_states.cluster_load_states(_t(spark, root, "experiment_event"))
 
 
