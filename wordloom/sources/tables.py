@@ -106,17 +106,24 @@ BALANCE_KEYS: dict[str, tuple[str, ...]] = {
 }
 
 
+#: scans with at least this many splits are never reshuffled, whatever the
+#: cluster size: at most this many file splits of data are moved
+SMALL_SCAN_SPLITS = 64
+
+
 def balance(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has task slots.
 
     A large input arrives in many splits and is returned unchanged; a small
     file with a single row group would otherwise run all its (CPU-heavy)
-    text work in one task. Hash partitioning on ``keys`` keeps the layout
+    text work in one task. Only scans of fewer than ``SMALL_SCAN_SPLITS``
+    splits are spread, so the extra shuffle stays small on any cluster. Hash partitioning on ``keys`` keeps the layout
     deterministic, so a recomputed partition after a lost executor holds the
     same rows.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    splits = df.rdd.getNumPartitions()
+    if splits >= slots or splits >= SMALL_SCAN_SPLITS:
         return df
     return df.repartition(slots, *keys)
 
