@@ -125,3 +125,12 @@ def test_binomial_ids_match_exact_cdf(spark):
     for pos in range(1, 3001):
         u = uniform_exact(gen.DEFAULT_SEED + pos)
         assert got[pos] == max(_inverse_cdf(u, probs) - 1, 0)
+
+
+def test_many_specs_equal_each_spec_alone(spark):
+    specs = [gen.Spec(1, 2, 700, 30, "uniform", None), gen.Spec(2, 3, 500, 40, "zipf", 1.1),
+             gen.Spec(3, 1, 300, 25, "binomial", 0.4), gen.Spec(4, 4, 200, 10, "uniform", None)]
+    together = sorted(tuple(r) for r in gen.sample_ids_many(spark, specs).collect())
+    alone = sorted(tuple(r) for s in specs for r in gen.sample_ids(spark, s).collect())
+    assert together == alone and len(together) == 1700
+    assert {r[1] for r in together if r[0] == 2} == set(range(1, 501))
