@@ -68,3 +68,20 @@ def test_quarantine_statuses(spark):
     ], "experiment_run_id long, name string, host string, v_timestamp timestamp, v_double double")
     got = sorted(r.status for r in mon.classify_events(runs, ev).collect())
     assert got == ["null_value", "ok", "repeat", "unknown_run"]
+
+
+def test_quarantine_tables(spark, tmp_path):
+    runs = spark.createDataFrame([(5, 1, 1, 100, 0)],
+                                 "id long, experiment_id long, run int, time long, exit_code int")
+    ev = spark.createDataFrame([
+        (5, "m", "h", _ts(0), 1.0), (5, "m", "h", _ts(0), 1.0), (5, "m", "h", _ts(1), None),
+        (7, "m", "h", _ts(0), 1.0), (5, "m", "h", _ts(2), 2.0),
+    ], "experiment_run_id long, name string, host string, v_timestamp timestamp, v_double double")
+    out = str(tmp_path / "q")
+    mon.quarantine_job(runs, ev, out)
+    got = mon.quarantine_job(runs, ev, out)
+    assert got.count() == 5
+    clean = mon.clean_samples(spark, out)
+    assert clean.columns == list(mon.EVENT_COLUMNS) and clean.count() == 2
+    assert sorted(r.status for r in mon.quarantined_samples(spark, out).collect()) == [
+        "null_value", "repeat", "unknown_run"]

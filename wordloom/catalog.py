@@ -505,11 +505,11 @@ def event_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Samples classified ok / repeat / null_value / unknown_run, stored in two tables."""
-    out = work_dir(spark, "event_quality")
+    """Samples classified ok / repeat / null_value / unknown_run and stored
+    once by status: the ok folder is the clean table, the rest the quarantine."""
     return mon.quarantine_job(_t(spark, root, "experiment_run"),
                               _t(spark, root, "experiment_event"),
-                              os.path.join(out, "clean"), os.path.join(out, "quarantine"))
+                              work_dir(spark, "event_quality"))
 
 
 def cpu_minute_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -10,12 +10,14 @@ per-run origins from a per-run aggregate whose size is the number of runs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wordloom.operators.ranking import rows_at_max, sorted_distinct_list
+from wordloom.sources.fs import exists
 from wordloom.sources.sinks import write_sorted_per_key
-from wordloom.session import materialize
+from wordloom.sources.tables import SCHEMAS
 
 CPU_USR = "dstat_total_cpu_usage:usr"
 CPU_SYS = "dstat_total_cpu_usage:sys"
@@ -204,18 +206,38 @@ def classify_events(runs: DataFrame, events: DataFrame) -> DataFrame:
     return expanded.select(*EVENT_COLUMNS, status.alias("status"))
 
 
-def quarantine_job(runs: DataFrame, events: DataFrame, clean_path: str,
-                   quarantine_path: str) -> DataFrame:
-    """Classify samples, write 'ok' rows to the clean table and the rest, with
-    their status, to the quarantine table. Returns the classified rows read
-    back from both tables."""
-    classified = classify_events(runs, events)
-    staged = materialize(classified)
-    staged.where(F.col("status") == "ok").select(*EVENT_COLUMNS).write.mode("overwrite").parquet(clean_path)
-    staged.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine_path)
-    spark = events.sparkSession
-    clean = spark.read.parquet(clean_path).withColumn("status", F.lit("ok"))
-    return clean.unionByName(spark.read.parquet(quarantine_path))
+def quarantine_job(runs: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
+    """Classify samples and store them in one pass, partitioned by status.
+
+    The folder ``status=ok`` below ``out_dir`` is the clean sample table (the
+    five sample columns); the other status folders together are the
+    quarantine table (see :func:`clean_samples`, :func:`quarantined_samples`).
+    Writing once, instead of materializing and writing twice, moves the
+    samples to storage a single time. A rerun replaces the earlier output.
+    Returns every classified row, read back.
+    """
+    classify_events(runs, events).write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    return read_classified(events.sparkSession, out_dir)
+
+
+def read_classified(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All stored samples with their ``status`` (a filter on it prunes folders)."""
+    schema = T.StructType(SCHEMAS["experiment_event"].fields
+                          + [T.StructField("status", T.StringType())])
+    return spark.read.schema(schema).parquet(out_dir).select(*EVENT_COLUMNS, "status")
+
+
+def clean_samples(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The clean sample table written by :func:`quarantine_job`."""
+    path = f"{out_dir.rstrip('/')}/status=ok"
+    if not exists(spark, path):
+        return spark.createDataFrame([], SCHEMAS["experiment_event"])
+    return spark.read.schema(SCHEMAS["experiment_event"]).parquet(path).select(*EVENT_COLUMNS)
+
+
+def quarantined_samples(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine table written by :func:`quarantine_job`, with the reason."""
+    return read_classified(spark, out_dir).where(F.col("status") != F.lit("ok"))
 
 
 def cpu_minute_rollup(events: DataFrame) -> DataFrame:
