@@ -3,7 +3,7 @@
 Each function takes a session and the folder holding the tables
 (``<root>/<table>.parquet``) and returns the answer as a DataFrame; jobs that
 also write files put them below the session's checkpoint folder
-(:func:`wordloom.session.work_dir`). The functions only wire tables to the
+(:func:`wordloom.session.output_dir`). The functions only wire tables to the
 operators in :mod:`wordloom.plans`; all work happens there, on the executors.
 """
 
@@ -24,7 +24,7 @@ from wordloom.plans import results_store as store
 from wordloom.plans import semordnilaps as sem
 from wordloom.plans import wordcount as wc
 from wordloom.operators.ranking import rows_at_max
-from wordloom.session import work_dir
+from wordloom.session import output_dir
 from wordloom.sources.sinks import write_lines
 from wordloom.sources.tables import read_balanced
 
@@ -55,12 +55,12 @@ def _results(spark, root):
 
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Every token's count, written as ``word,count`` lines and read back."""
-    return wc.word_count_job(spark, _prose(spark, root), work_dir(spark, "word_count_csv"))
+    return wc.word_count_job(spark, _prose(spark, root), output_dir(spark, "word_count_csv", root))
 
 
 def word_count_text_job(spark: SparkSession, root: str) -> DataFrame:
     """Every token's count, written as ``(word,count)`` lines and read back."""
-    return wc.word_count_text_job(spark, _prose(spark, root), work_dir(spark, "word_count_text"))
+    return wc.word_count_text_job(spark, _prose(spark, root), output_dir(spark, "word_count_text", root))
 
 
 def word_count_no_empty(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +144,7 @@ def longest_palindrome_job(spark: SparkSession, root: str) -> DataFrame:
     """Longest palindromic lines; one printed message per line is written to
     a text file next to the answer."""
     top = _longest(spark, root)
-    write_lines(top, pal.palindrome_message(), work_dir(spark, "longest_palindrome_messages"))
+    write_lines(top, pal.palindrome_message(), output_dir(spark, "longest_palindrome_messages", root))
     return top
 
 
@@ -247,7 +247,7 @@ def report_lines(spark: SparkSession, root: str) -> DataFrame:
 def odd_semordnilap_job(spark: SparkSession, root: str) -> DataFrame:
     """The count, also written as the printed message line."""
     n = sem.count_semordnilaps(_numbers(spark, root))
-    write_lines(n, sem.semordnilap_message(), work_dir(spark, "odd_semordnilap_message"))
+    write_lines(n, sem.semordnilap_message(), output_dir(spark, "odd_semordnilap_message", root))
     return n
 
 
@@ -348,7 +348,7 @@ def generate_words(spark: SparkSession, root: str) -> DataFrame:
 def word_generator_job(spark: SparkSession, root: str) -> DataFrame:
     """Generated words of every valid spec, written one per line below the
     job folder; rejected specs are written with their reason."""
-    out = work_dir(spark, "word_generator")
+    out = output_dir(spark, "word_generator", root)
     words, rejected = gen.word_generator_job(spark, _specs(spark, root), out)
     rejected.write.mode("overwrite").json(os.path.join(out, "_rejected"))
     return words
@@ -357,7 +357,7 @@ def word_generator_job(spark: SparkSession, root: str) -> DataFrame:
 def scaleout_generate_and_count(spark: SparkSession, root: str) -> DataFrame:
     """Generate each Uniform spec's corpus, write it, then count its words."""
     return gen.scaleout_generate_and_count(spark, _specs(spark, root),
-                                           work_dir(spark, "scaleout"))
+                                           output_dir(spark, "scaleout", root))
 
 
 def generated_distribution_check(spark: SparkSession, root: str) -> DataFrame:
@@ -374,7 +374,7 @@ def runtime_report(spark: SparkSession, root: str) -> DataFrame:
     exp, runs, _ = _results(spark, root)
     summary = ex.runtime_summary(exp, runs)
     ex.format_report(summary).write.mode("overwrite").partitionBy("suite").text(
-        work_dir(spark, "runtime_report"))
+        output_dir(spark, "runtime_report", root))
     return summary
 
 
@@ -406,12 +406,12 @@ def slowest_runs(spark: SparkSession, root: str) -> DataFrame:
 def run_dedup_latest(spark: SparkSession, root: str) -> DataFrame:
     """Runs merged on (experiment_id, run), upserted into a versioned table."""
     return store.upsert_runs(spark, _t(spark, root, "experiment_run"),
-                             work_dir(spark, "runs_table"))
+                             output_dir(spark, "runs_table", root))
 
 
 def results_import(spark: SparkSession, root: str) -> DataFrame:
     """Import the results tables with checked schemas; samples stored by metric."""
-    return store.import_results(spark, root, work_dir(spark, "results_store"))
+    return store.import_results(spark, root, output_dir(spark, "results_store", root))
 
 
 def runtime_warmup_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -461,21 +461,21 @@ def align_metrics(spark: SparkSession, root: str, a: str = mon.MEM_USED,
 def cpu_profile_export(spark: SparkSession, root: str) -> DataFrame:
     """CPU fractions per run, host and instant; exports one sorted file set per run."""
     prof = mon.cpu_profile(*_results(spark, root))
-    mon.export_profile(prof, mon.CPU_LINE, work_dir(spark, "cpu_profile"))
+    mon.export_profile(prof, mon.CPU_LINE, output_dir(spark, "cpu_profile", root))
     return prof
 
 
 def disk_profile_export(spark: SparkSession, root: str) -> DataFrame:
     """Disk rates per run, host and instant; exports one sorted file set per run."""
     prof = mon.disk_profile(*_results(spark, root))
-    mon.export_profile(prof, mon.DISK_LINE, work_dir(spark, "disk_profile"))
+    mon.export_profile(prof, mon.DISK_LINE, output_dir(spark, "disk_profile", root))
     return prof
 
 
 def network_profile_export(spark: SparkSession, root: str) -> DataFrame:
     """Network kB per run, host and instant; exports one sorted file set per run."""
     prof = mon.network_profile(*_results(spark, root))
-    mon.export_profile(prof, mon.NETWORK_LINE, work_dir(spark, "network_profile"))
+    mon.export_profile(prof, mon.NETWORK_LINE, output_dir(spark, "network_profile", root))
     return prof
 
 
@@ -509,7 +509,7 @@ def event_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
     once by status: the ok folder is the clean table, the rest the quarantine."""
     return mon.quarantine_job(_t(spark, root, "experiment_run"),
                               _t(spark, root, "experiment_event"),
-                              work_dir(spark, "event_quality"))
+                              output_dir(spark, "event_quality", root))
 
 
 def cpu_minute_rollup(spark: SparkSession, root: str) -> DataFrame:
