@@ -1,7 +1,8 @@
 """Exact duplicates by sorting the texts themselves.
 
 The normalised texts are range-partitioned by sampled splitters and sorted,
-with spilling, inside each partition. Equal texts are then neighbours, and a
+with spilling, inside each partition: by their first characters, a hash that
+spreads texts of equal beginnings, and then in full. Equal texts are then neighbours, and a
 run ends where a text differs from the one before it in full. A text that
 holds a noticeable share of all rows would fill one range; such texts (there
 can only be a bounded number of them) are cut into pieces that sort apart,
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wordloom.session import materialize
 
+HEAD = 32  # characters
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -45,14 +47,16 @@ def find_copies(df: DataFrame, row_id: str, text: str, *, keep: str = "smallest"
     counts = rows.groupBy(code.alias("code")).count()
     least = max(1000, int(df.count() * frequent_share))
     frequent = [r.code for r in counts.where(F.col("count") > least).select("code").collect()]
-    by = ["body"]
+    # Splitters are sampled from the start of the text and a hash: whole texts could fill the driver's memory.
+    rows = rows.withColumns({"head": F.substring("body", 1, HEAD), "hash": F.xxhash64("body")})
+    by = ["head", "hash"]
     if frequent:
         piece = F.when(code.isin(frequent), F.pmod(F.xxhash64("id"), F.lit(pieces)).cast("int")).otherwise(-1)
-        rows, by = rows.withColumn("piece", piece), ["body", "piece"]
+        rows, by = rows.withColumn("piece", piece), [*by, "piece"]
 
-    run = Window.partitionBy(*by)
+    run = Window.partitionBy(*by, "body")
     found = rows.drop("raw").repartitionByRange(*by).select(
-        "id", *by[1:], F.sha2(F.col("body").cast("binary"), 256).alias("text_sha256"),
+        "id", *by[2:], F.sha2(F.col("body").cast("binary"), 256).alias("text_sha256"),
         best("id").over(run).alias("keep_id"), F.count(F.lit(1)).over(run).alias("group_size"))
     if frequent:
         found = materialize(found)
