@@ -12,6 +12,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from wordloom.session import materialize
 #: In the byte-level split pattern a piece always starts at a single space between two other characters.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 WORD = re.compile(r"([^\W\d_]+)([^\w\s]*)")
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 250_000
 
 #: Byte-level vocabularies write each byte as one printable character: itself, or the next free one from 256 on.
 _printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -44,12 +45,13 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize
         self.words: dict[str, bytes] = {}  # ids of the word after a space
+        self.older: dict[str, bytes] = {}  # those not seen for a while go with the next change
         self.parts: dict[str, bytes] = {}  # ids of letters after a space, and of what follows them
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if len(self.words) > KEPT_WORDS:
-            self.words.clear()
+            self.words, self.older = {}, self.words
             self.parts.clear()
         cut = [text.split(" ") for text in texts]
         new = set().union(*cut).difference(self.words)
@@ -65,7 +67,9 @@ class WordEncoder:
 
     def _learn(self, new: set[str]) -> None:
         rest, words, parts, split = [], self.words, self.parts, WORD.fullmatch
-        for word in new:
+        known = self.older.keys() & new
+        words.update((word, self.older[word]) for word in known)
+        for word in new - known:
             found = split(word)
             if not found or not found[1].isalpha():
                 rest.append(word)
@@ -93,6 +97,13 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python process: tasks that follow each other share
+    the words it knows."""
+    return WordEncoder(definition)
+
+
 def write_token_files(df: DataFrame, row_id: str, text: str, path: str, definition: str, end_id: int,
                       *, stripe_bytes: int = 64 << 20, index_rows: int = 1000) -> None:
     """Encode whole texts and write them to ``path``, replacing what is there:
@@ -105,7 +116,7 @@ def write_token_files(df: DataFrame, row_id: str, text: str, path: str, definiti
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(definition), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = word_encoder(definition), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             done = 0
             for part in slices(batch.column(1).to_pylist()):
