@@ -59,10 +59,13 @@ class Seeds:
         order = np.argsort(grams, kind="stable")
         return cls(grams[order], item[order], (starts - limits[item])[order])
 
-    def rarest(self, counts: np.ndarray, per_item: int) -> Seeds:
+    def rarest(self, counts: np.ndarray, per_item: int, rare: float) -> Seeds:
+        """Of the n-grams that occur in texts, the ``per_item`` rarest of each
+        item and all that occur ``rare`` times or less."""
         order = np.lexsort((self.place, counts, self.item))
+        order = order[counts[order] > 0]
         rank = np.arange(len(order)) - np.searchsorted(self.item[order], self.item[order])
-        kept = np.sort(order[rank < per_item])
+        kept = np.sort(order[(rank < per_item) | (counts[order] <= rare)])
         return Seeds(self.grams[kept], self.item[kept], self.place[kept])
 
     def hits(self, grams: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,12 +116,16 @@ def backwards(rows: np.ndarray, ends: np.ndarray, filler: int) -> np.ndarray:
 
 
 def find_items(df: DataFrame, row_id: str, text: str, items: DataFrame, item_id: str, item_text: str, *, n: int = 3,
-               seeds_per_item: int = 16, least_score: float = 0.4, block_items: int = 20_000) -> DataFrame:
+               seeds_per_item: int = 16, rare_share: float = 1e-6, least_score: float = 0.4, block_items: int = 20_000) -> DataFrame:
     """Rows of ``df`` that hold an item of ``items``: ``id``, ``item_id``,
     ``score`` (alignment score over the item's number of words, 1 for a full
     copy), and ``first_word`` and ``last_word`` (positions in the text) of the
     best match. One row per text and item of at least ``least_score``.
 
+    The seeds of an item are the n-grams that make up ``rare_share`` of all
+    n-grams of the texts or less, and at least its ``seeds_per_item`` rarest:
+    a passage copied into many texts has no rare ones.
+
     Whole texts are searched. Null texts hold nothing, and items that are null
     or have fewer than ``n`` words are not found. Items with equal texts are
     found each, and repeated rows are reported each. Tables without rows give
@@ -135,26 +142,29 @@ def find_items(df: DataFrame, row_id: str, text: str, items: DataFrame, item_id:
     for block in range(blocks):
         part = tests.where(F.pmod(F.xxhash64("item_id", "body"), F.lit(blocks)) == block).toPandas()
         if len(part):
-            found.append(_find_block(rows, part, schema, n, seeds_per_item, least_score))
+            found.append(_find_block(rows, part, schema, n, seeds_per_item, rare_share, least_score))
     return reduce(DataFrame.union, found) if found else df.sparkSession.createDataFrame([], schema)
 
 
-def _find_block(rows: DataFrame, tests: pd.DataFrame, schema: str, n: int, per_item: int, least: float) -> DataFrame:
+def _find_block(rows: DataFrame, tests: pd.DataFrame, schema: str, n: int, per_item: int, rare_share: float,
+                least: float) -> DataFrame:
     codes, limits = words(tests["body"].tolist())
     grams = Seeds.of(codes, limits, n)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, counts = grams.table(), np.zeros(len(grams.grams), dtype="i8")
+        table, counts = grams.table(), np.zeros(len(grams.grams) + 1, dtype="i8")  # the last: all n-grams
         for b in batches:
             for part in slices(b["body"].tolist()):
-                counts += np.bincount(grams.hits(ngrams(*words(part), n)[0], table)[1], minlength=len(counts))
+                found = ngrams(*words(part), n)[0]
+                counts[:-1] += np.bincount(grams.hits(found, table)[1], minlength=len(counts) - 1)
+                counts[-1] += len(found)
         seen = np.flatnonzero(counts)
         yield pd.DataFrame({"gram": seen, "n": counts[seen]})
 
-    counts = np.zeros(len(grams.grams), dtype="i8")
+    counts = np.zeros(len(grams.grams) + 1, dtype="i8")
     for gram, total in rows.select("body").mapInPandas(count, "gram long, n long").groupBy("gram").sum("n").collect():
         counts[gram] = total
-    seeds, names, sizes = grams.rarest(counts, per_item), tests["item_id"].to_numpy(), np.diff(limits)
+    seeds, names, sizes = grams.rarest(counts[:-1], per_item, rare_share * counts[-1]), tests["item_id"].to_numpy(), np.diff(limits)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = seeds.table()

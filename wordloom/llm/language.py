@@ -87,7 +87,8 @@ def learn(df: DataFrame, row_id: str, text: str, language: str, *, per_language:
             codes = [np.unique(np.concatenate(list(sequences(t)))).astype("<i4").tobytes() for t in b["body"]]
             yield pd.DataFrame({"label": b["label"], "rank": b["rank"], "codes": codes})
 
-    sample = texts.join(chosen, ["id", "label"]).select("body", "label", "rank").mapInPandas(
+    # The chosen ids are few: per_language for each language.
+    sample = texts.join(F.broadcast(chosen), ["id", "label"]).select("body", "label", "rank").mapInPandas(
         run, "label string, rank int, codes binary").toPandas().sort_values(["label", "rank"], ignore_index=True)
     languages = sorted(sample["label"].unique())
     found = [np.frombuffer(c, dtype="<i4") for c in sample["codes"]]

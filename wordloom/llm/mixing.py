@@ -112,7 +112,8 @@ def mix_sources(df: DataFrame, row_id: str, source: str, text: str, *, target_en
 
     again = (F.col("__block") < F.col("__last")) | ((F.col("__block") == F.col("__last")) & (F.col("__code") <= F.col("__stop")))
     uses = F.col("__whole") + F.coalesce(again, F.lit(False)).cast("int")
-    used = keyed.join(plan.alias("plan"), same(F.col(source))).withColumn(
+    # One row per source, which the driver held before.
+    used = keyed.join(F.broadcast(plan).alias("plan"), same(F.col(source))).withColumn(
         "mix_pass", F.explode(F.sequence(F.lit(0), uses - 1)))
     # The last, partial pass keeps the order of blocks that chose its rows; the others draw their own.
     drawn = F.when(F.col("mix_pass") == F.col("__whole"), F.col("__block")).otherwise(F.xxhash64("mix_pass", "__block"))

@@ -26,7 +26,7 @@ from wordloom.session import materialize
 #: In the byte-level split pattern a piece always starts at a single space between two other characters.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 WORD = re.compile(r"([^\W\d_]+)([^\w\s]*)")
-KEPT_WORDS = 250_000
+KEPT_WORDS = 350_000
 
 #: Byte-level vocabularies write each byte as one printable character: itself, or the next free one from 256 on.
 _printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
