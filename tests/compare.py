@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("prose_lines", "palindrome_lines", "number_lines", "experiment", "experiment_run",
-          "experiment_event", "generator_specs")
+          "experiment_event", "scaleout_experiment", "scaleout_run", "generator_specs")
 
 
 def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

@@ -25,6 +25,7 @@ def test_cpu_export_is_sorted_fixed_width_and_replaced(spark, data_dir, tmp_path
     mon.export_profile(prof, mon.CPU_LINE, out)
     mon.export_profile(prof, mon.CPU_LINE, out)
     files = _read_run_files(out)
+    assert all(len(glob.glob(f"{d}/part-*")) == 1 for d in glob.glob(f"{out}/run_id=*"))
     counts = {r.run_id: r["count"] for r in prof.groupBy("run_id").count().collect()}
     assert {k: len(v) for k, v in files.items()} == counts
     for lines in files.values():

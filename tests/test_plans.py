@@ -35,6 +35,16 @@ def test_no_cartesian_product_or_python(spark, data_dir, name):
 
 
 def test_metric_filter_reaches_the_scan(spark, data_dir):
-    df = catalog.cpu_profile_export(spark, os.path.join(data_dir, "sf0.001"))
+    df = catalog.profile_extents(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(name), In(name, [dstat_total_cpu_usage:sys,dstat_total_cpu_usage:usr])" in plan
+
+
+def test_a_union_moves_no_rows(spark, data_dir):
+    assert "Exchange" not in _plan(catalog.combined_corpus(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_resource_summary_reads_the_samples_once(spark, data_dir):
+    df = catalog.run_resource_summary(spark, os.path.join(data_dir, "sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("v_timestamp#") and len([line for line in plan.splitlines() if "Relation" in line and "v_double" in line]) == 1

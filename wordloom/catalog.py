@@ -24,13 +24,13 @@ from wordloom.plans import results_store as store
 from wordloom.plans import semordnilaps as sem
 from wordloom.plans import wordcount as wc
 from wordloom.operators.ranking import rows_at_max
-from wordloom.session import output_dir
-from wordloom.sources.sinks import write_lines
-from wordloom.sources.tables import read_balanced
+from wordloom.session import materialize, output_dir
+from wordloom.sources.sinks import print_lines
+from wordloom.sources.tables import read_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_balanced(spark, root, name)
+    return read_table(spark, root, name)
 
 
 def _prose(spark, root):
@@ -50,6 +50,14 @@ def _results(spark, root):
             _t(spark, root, "experiment_event"))
 
 
+def _chosen(spark, root, suite, name, run):
+    """The results tables, cut to the runs of a suite, experiment or number."""
+    exp, runs, events = _results(spark, root)
+    for column, value in (("suite", suite), ("name", name)):
+        exp = exp if value is None else exp.where(F.col(column) == value)
+    return exp, runs if run is None else runs.where(F.col("run") == run), events
+
+
 # ---------------------------------------------------------------------------
 # word count
 
@@ -141,10 +149,9 @@ def _longest(spark, root, **opts) -> DataFrame:
 
 
 def longest_palindrome_job(spark: SparkSession, root: str) -> DataFrame:
-    """Longest palindromic lines; one printed message per line is written to
-    a text file next to the answer."""
+    """Longest palindromic lines; prints one message for each."""
     top = _longest(spark, root)
-    write_lines(top, pal.palindrome_message(), output_dir(spark, "longest_palindrome_messages", root))
+    print_lines(top, pal.palindrome_message())
     return top
 
 
@@ -245,9 +252,9 @@ def report_lines(spark: SparkSession, root: str) -> DataFrame:
 # semordnilaps
 
 def odd_semordnilap_job(spark: SparkSession, root: str) -> DataFrame:
-    """The count, also written as the printed message line."""
+    """The count; also prints it as a message."""
     n = sem.count_semordnilaps(_numbers(spark, root))
-    write_lines(n, sem.semordnilap_message(), output_dir(spark, "odd_semordnilap_message", root))
+    print_lines(n, sem.semordnilap_message())
     return n
 
 
@@ -369,12 +376,10 @@ def generated_distribution_check(spark: SparkSession, root: str) -> DataFrame:
 # experiment results
 
 def runtime_report(spark: SparkSession, root: str) -> DataFrame:
-    """Runtime summary per experiment; the per-suite tables are written as
-    text next to it."""
+    """Runtime summary per experiment; prints one table for each suite."""
     exp, runs, _ = _results(spark, root)
     summary = ex.runtime_summary(exp, runs)
-    ex.format_report(summary).write.mode("overwrite").partitionBy("suite").text(
-        output_dir(spark, "runtime_report", root))
+    print_lines(ex.format_report(summary), F.col("line"))
     return summary
 
 
@@ -458,23 +463,29 @@ def align_metrics(spark: SparkSession, root: str, a: str = mon.MEM_USED,
         "run_id", "host", "time", "elapsed_s", "a", "b")
 
 
-def cpu_profile_export(spark: SparkSession, root: str) -> DataFrame:
-    """CPU fractions per run, host and instant; exports one sorted file set per run."""
-    prof = mon.cpu_profile(*_results(spark, root))
+def cpu_profile_export(spark: SparkSession, root: str, suite: str | None = None, name: str | None = None,
+                       run: int | None = None) -> DataFrame:
+    """CPU fractions per run, host and instant; exports one sorted file per run
+    of the given suite, experiment name and run number (default: all)."""
+    prof = materialize(mon.cpu_profile(*_chosen(spark, root, suite, name, run)))
     mon.export_profile(prof, mon.CPU_LINE, output_dir(spark, "cpu_profile", root))
     return prof
 
 
-def disk_profile_export(spark: SparkSession, root: str) -> DataFrame:
-    """Disk rates per run, host and instant; exports one sorted file set per run."""
-    prof = mon.disk_profile(*_results(spark, root))
+def disk_profile_export(spark: SparkSession, root: str, suite: str | None = None, name: str | None = None,
+                       run: int | None = None) -> DataFrame:
+    """Disk rates per run, host and instant; exports one sorted file per run
+    of the given suite, experiment name and run number (default: all)."""
+    prof = materialize(mon.disk_profile(*_chosen(spark, root, suite, name, run)))
     mon.export_profile(prof, mon.DISK_LINE, output_dir(spark, "disk_profile", root))
     return prof
 
 
-def network_profile_export(spark: SparkSession, root: str) -> DataFrame:
-    """Network kB per run, host and instant; exports one sorted file set per run."""
-    prof = mon.network_profile(*_results(spark, root))
+def network_profile_export(spark: SparkSession, root: str, suite: str | None = None, name: str | None = None,
+                       run: int | None = None) -> DataFrame:
+    """Network kB per run, host and instant; exports one sorted file per run
+    of the given suite, experiment name and run number (default: all)."""
+    prof = materialize(mon.network_profile(*_chosen(spark, root, suite, name, run)))
     mon.export_profile(prof, mon.NETWORK_LINE, output_dir(spark, "network_profile", root))
     return prof
 
@@ -531,3 +542,25 @@ def run_load_state_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of each host's samples per k-means load state, per run."""
     return load_states.load_state_share(
         load_states.cluster_load_states(_t(spark, root, "experiment_event")))
+
+
+def run_resource_totals(spark: SparkSession, root: str) -> DataFrame:
+    """CPU seconds and bytes that each run used in all, over all its hosts."""
+    return mon.run_resource_totals(*_results(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# scale-out experiments of two engines
+
+def _scaleout(spark, root):
+    return _t(spark, root, "scaleout_experiment"), _t(spark, root, "scaleout_run")
+
+
+def engine_runtime_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Median runtimes of both engines per suite and cluster size."""
+    return ex.compare_engines(*_scaleout(spark, root))
+
+
+def engine_scaling_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """How well each engine holds its runtime as cluster and data grow."""
+    return ex.scaling_efficiency(*_scaleout(spark, root))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word character is an ASCII letter, an ASCII digit or '_' (Java's \w).
-WORD_CHAR = "[A-Za-z0-9_]"
 NON_WORD_RUN = "[^A-Za-z0-9_]+"
 
 # The characters Java's \s matches: space, tab, line feed, vertical tab,
@@ -123,4 +122,4 @@ def alnum_key(c: Column, fold_case: bool = True) -> Column:
 def strip_edge_punct(c: Column) -> Column:
     """Remove the leading and trailing runs of characters that are neither
     ASCII letters, digits nor whitespace."""
-    return F.regexp_replace(c, "^[^A-Za-z0-9\\s]+|[^A-Za-z0-9\\s]+$", "")
+    return F.regexp_replace(c, "^[^A-Za-z0-9\\s]+|[^A-Za-z0-9\\s]+\\z", "")

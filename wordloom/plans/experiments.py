@@ -7,7 +7,7 @@ keyed aggregation, so the planner broadcasts whichever side it measures small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.ranking import top_with_ties
@@ -114,8 +114,8 @@ def runtime_quantiles(exp: DataFrame, runs: DataFrame, accuracy: int = 10000) ->
 
 def format_report(summary: DataFrame) -> DataFrame:
     """``(suite, line)``: the runtime summary rendered as fixed-width table
-    lines, one table per suite (header first, then rows by name)."""
-    header = F.format_string("%-40s %12s %12s %14s", F.lit("name"), F.lit("min_time"),
+    lines, one table per suite (a header with its name, then rows by name)."""
+    header = F.format_string("%-40s %12s %12s %14s", F.col("suite"), F.lit("min_time"),
                              F.lit("max_time"), F.lit("trimmed_sum"))
     body = F.format_string("%-40s %12s %12s %14s", F.col("name"),
                            F.col("min_time").cast("string"), F.col("max_time").cast("string"),
@@ -207,3 +207,36 @@ def runtime_anomalies(exp: DataFrame, runs: DataFrame, threshold: float = 3.5) -
     return scored.select(
         "run_id", "suite", "name", "run", "time", "median_ms", "mad_ms", "z",
         flags.alias("flags"), (F.size(flags) > 0).alias("is_anomaly"))
+
+
+def engine_runs(exp: DataFrame, runs: DataFrame) -> DataFrame:
+    """``suite, engine, hosts, time`` of all timed runs of the word-count
+    experiments named ``wc.<engine>.top<hosts>``."""
+    name = r"\Awc\.(flink|spark)\.top([0-9]{1,9})\z"
+    e = exp.where(F.col("name").rlike(name)).select(
+        F.col("id").alias("experiment_id"), "suite", F.regexp_extract("name", name, 1).alias("engine"),
+        F.regexp_extract("name", name, 2).cast("int").alias("hosts"))
+    return runs.where(F.col("time").isNotNull()).join(e, "experiment_id").select("suite", "engine", "hosts", "time")
+
+
+def compare_engines(exp: DataFrame, runs: DataFrame) -> DataFrame:
+    """Number of runs and median runtime of both engines for each suite and
+    cluster size that both have run, and their ratio (null over zero)."""
+    time = lambda engine: F.when(F.col("engine") == engine, F.col("time"))
+    both = engine_runs(exp, runs).groupBy("suite", "hosts").agg(
+        F.count(time("flink")).alias("flink_runs"), F.count(time("spark")).alias("spark_runs"),
+        F.median(time("flink")).alias("flink_ms"), F.median(time("spark")).alias("spark_ms"))
+    return both.where("flink_runs > 0 and spark_runs > 0").withColumn(
+        "spark_to_flink", F.try_divide("spark_ms", "flink_ms"))
+
+
+def scaling_efficiency(exp: DataFrame, runs: DataFrame) -> DataFrame:
+    """Median runtime of each suite, engine and cluster size, and the runtime
+    at the smallest size over it. Data grows with the cluster, so 1 is ideal."""
+    sizes = engine_runs(exp, runs).groupBy("suite", "engine", "hosts").agg(
+        F.count(F.lit(1)).alias("runs"), F.median("time").alias("runtime_ms"))
+    first = Window.partitionBy("suite", "engine")
+    base = F.min(F.struct("hosts", "runtime_ms")).over(first)
+    return sizes.withColumn("base", base).select(
+        "suite", "engine", "hosts", "runs", "runtime_ms", F.col("base.hosts").alias("base_hosts"),
+        F.try_divide(F.col("base.runtime_ms"), F.col("runtime_ms")).alias("efficiency"))

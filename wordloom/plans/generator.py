@@ -35,9 +35,9 @@ ROWS_PER_PARTITION = 4_000_000
 BROADCAST_ROWS_LIMIT = 4_000_000
 
 # Accepted spelling of a distribution: exact case, no spaces.
-UNIFORM_PATTERN = "^Uniform$"
-BINOMIAL_PATTERN = "^Binomial\\[(1|1\\.0|0\\.[0-9]+)\\]$"
-ZIPF_PATTERN = "^Zipf\\[([0-9]+(\\.[0-9]+)?)\\]$"
+UNIFORM_PATTERN = "^Uniform\\z"
+BINOMIAL_PATTERN = "^Binomial\\[(1|1\\.0|0\\.[0-9]+)\\]\\z"
+ZIPF_PATTERN = "^Zipf\\[([0-9]+(\\.[0-9]+)?)\\]\\z"
 
 
 def validate_specs(specs: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ per-run origins from a per-run aggregate whose size is the number of runs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wordloom.operators.ranking import rows_at_max, sorted_distinct_list
+from wordloom.operators.ranking import sorted_distinct_list
 from wordloom.sources.fs import exists
 from wordloom.sources.sinks import write_sorted_per_key
 from wordloom.sources.tables import SCHEMAS
@@ -155,29 +155,68 @@ def run_hosts(events: DataFrame) -> DataFrame:
 
 
 def host_stragglers(exp: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
-    """Per run, the host(s) with the greatest mean total CPU; ties kept."""
-    prof = cpu_profile(exp, runs, events)
-    per_host = prof.groupBy("run_id", "host").agg(F.avg("total").alias("mean_total"))
-    return rows_at_max(per_host, "mean_total", by=["run_id"]).select("run_id", "host", "mean_total")
+    """Per run, the host(s) with the greatest mean total CPU; ties kept. Each
+    mean is computed once and only the few hosts of a run are ranked."""
+    means = cpu_profile(exp, runs, events).groupBy("run_id", "host").agg(F.avg("total").alias("mean_total"))
+    rank = F.rank().over(Window.partitionBy("run_id").orderBy(F.desc("mean_total")))
+    return means.withColumn("__rank", rank).where("__rank = 1").select("run_id", "host", "mean_total")
 
 
 def run_resource_summary(exp: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
     """One row per run with samples: runtime, host count, sample count, mean
-    total CPU over paired samples, mean disk rates and peak network kB."""
-    dims = run_dims(exp, runs).join(
-        runs.select(F.col("id").alias("run_id"), "time"), "run_id")
-    ev = events.select(F.col("experiment_run_id").alias("run_id"), "name", "host", "v_double")
-    base = ev.groupBy("run_id").agg(
-        F.count_distinct("host").alias("hosts"),
+    total CPU over paired samples, mean disk rates and peak network kB.
+
+    The samples are read once. Those of one instant give the number of usr and
+    sys pairs (repeats multiply), the sum over these pairs and the greatest
+    pair of network values, which then add up per host and per run.
+    """
+    dims = run_dims(exp, runs).join(runs.select(F.col("id").alias("run_id"), "time"), "run_id")
+    value = F.coalesce("v_double", F.lit(0.0))
+    of = lambda metric, v=value: F.when(F.col("name") == metric, v)
+    kb = F.round(value / 1000.0).cast("long")
+    instant = events.groupBy(F.col("experiment_run_id").alias("run_id"), "host", "v_timestamp").agg(
         F.count(F.lit(1)).alias("samples"),
-        F.avg(F.when(F.col("name") == F.lit(DISK_READ), F.col("v_double"))).alias("read_mean"),
-        F.avg(F.when(F.col("name") == F.lit(DISK_WRITE), F.col("v_double"))).alias("write_mean"))
-    cpu = cpu_profile(exp, runs, events).groupBy("run_id").agg(F.avg("total").alias("cpu_mean"))
-    net = network_profile(exp, runs, events).groupBy("run_id").agg(
-        F.max("total_kb").alias("net_peak_kb"))
-    return (dims.join(base, "run_id").join(cpu, "run_id", "left").join(net, "run_id", "left")
-            .select("run_id", "suite", "name", "run", "time", "hosts", "samples", "cpu_mean",
-                    "read_mean", "write_mean", "net_peak_kb"))
+        F.count(of(CPU_USR)).alias("usr_n"), F.sum(of(CPU_USR)).alias("usr"),
+        F.count(of(CPU_SYS)).alias("sys_n"), F.sum(of(CPU_SYS)).alias("sys"),
+        F.max(of(NET_SEND, kb)).alias("send"), F.max(of(NET_RECV, kb)).alias("recv"),
+        *[f(of(m, F.col("v_double"))).alias(n) for m, n in ((DISK_READ, "read"), (DISK_WRITE, "write"))
+          for f, n in ((F.sum, n), (F.count, f"{n}_n"))])
+    sums = ["samples", "pairs", "cpu", "read", "read_n", "write", "write_n"]
+    host = instant.withColumns({
+        "pairs": F.col("usr_n") * F.col("sys_n"),
+        "cpu": (F.col("usr") * F.col("sys_n") + F.col("sys") * F.col("usr_n")) / 100.0,
+        "net": F.col("send") + F.col("recv"),
+    }).groupBy("run_id", "host").agg(*[F.sum(c).alias(c) for c in sums], F.max("net").alias("net"))
+    run = host.groupBy("run_id").agg(
+        *[F.sum(c).alias(c) for c in sums], F.max("net").alias("net_peak_kb"), F.count(F.lit(1)).alias("hosts"))
+    mean = lambda total, n: F.when(F.col(n) > 0, F.col(total) / F.col(n))
+    return run.join(dims, "run_id").select(
+        "run_id", "suite", "name", "run", "time", "hosts", "samples", mean("cpu", "pairs").alias("cpu_mean"),
+        mean("read", "read_n").alias("read_mean"), mean("write", "write_n").alias("write_mean"), "net_peak_kb")
+
+
+def run_resource_totals(exp: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
+    """What each run with samples used in all: CPU seconds of fully busy
+    hosts, and bytes read, written, sent and received.
+
+    A value is the mean rate since the sample before it (of the same run, host
+    and metric), so it counts for that time; the first one counts for none.
+    Copies of a sample count once and null values are left out.
+    """
+    metrics = {"cpu_s": (CPU_USR, CPU_SYS), "read_bytes": (DISK_READ,), "written_bytes": (DISK_WRITE,),
+               "sent_bytes": (NET_SEND,), "received_bytes": (NET_RECV,)}
+    used = [m for names in metrics.values() for m in names]
+    rates = events.where(F.col("name").isin(used) & F.col("v_double").isNotNull()).groupBy(*EVENT_KEY).agg(
+        F.min("v_double").alias("rate"))
+    series = Window.partitionBy("experiment_run_id", "host", "name").orderBy("v_timestamp")
+    seconds = (F.unix_micros("v_timestamp") - F.unix_micros(F.lag("v_timestamp").over(series))) / 1e6
+    amounts = rates.withColumn("amount", F.col("rate") * seconds)
+    total = lambda names: F.sum(F.when(F.col("name").isin(*names), F.col("amount")))
+    sums = amounts.groupBy(F.col("experiment_run_id").alias("run_id")).agg(
+        *[(total(m) / (100.0 if c == "cpu_s" else 1.0)).alias(c) for c, m in metrics.items()])
+    sampled = events.select(F.col("experiment_run_id").alias("run_id")).distinct()
+    return run_dims(exp, runs).join(sampled, "run_id", "left_semi").join(sums, "run_id", "left").select(
+        "run_id", "suite", "name", "run", *metrics)
 
 
 def dedup_events(events: DataFrame) -> DataFrame:

@@ -62,7 +62,3 @@ def upsert_runs(spark: SparkSession, incoming: DataFrame, table_dir: str) -> Dat
     dedup_latest(merged).select(*cols).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*cols)
 
-
-def run_id_filter(df: DataFrame, run_ids: list[int]) -> DataFrame:
-    """Samples of the given runs only."""
-    return df.where(F.col("experiment_run_id").isin(*run_ids))

@@ -47,17 +47,22 @@ def read_tuple_pairs(spark: SparkSession, path: str, key: str = "word",
     )
 
 
+def print_lines(df: DataFrame, line: Column) -> None:
+    """Print one line per row; rows pass through the driver a partition at a time."""
+    for row in df.select(line.alias("line")).toLocalIterator():
+        print(row.line)
+
+
 def write_sorted_per_key(df: DataFrame, line: Column, key: str, order: list[str],
                          path: str) -> None:
-    """Write one folder per value of ``key`` whose part files, read in name
-    order, hold that key's lines sorted by ``order``.
+    """Write one folder per value of ``key`` with a single file, which holds
+    that key's lines sorted by ``order``; earlier output is replaced.
 
-    A global range sort spreads a large key over many tasks instead of one, so
-    a run with a tenth of all samples does not become a single straggler; the
-    part files of one key folder are consecutive slices of the sorted output.
-    The folder is replaced on every write.
+    One file needs one writer, so a key's rows are sorted in one task (the
+    sort spills to disk); different keys are written in parallel.
     """
-    (df.orderBy(key, *order)
+    (df.repartition(key)
+       .sortWithinPartitions(key, *order)
        .select(F.col(key), line.alias("value"))
        .write.mode("overwrite")
        .partitionBy(key)

@@ -97,44 +97,6 @@ def read_checked(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*SCHEMAS[name].fieldNames())
 
 
-#: hash keys that spread each large table evenly over tasks
-BALANCE_KEYS: dict[str, tuple[str, ...]] = {
-    "prose_lines": ("line_id",),
-    "palindrome_lines": ("line_id",),
-    "number_lines": ("line_id",),
-    "experiment_event": ("experiment_run_id", "host", "v_timestamp"),
-}
-
-
-#: scans with at least this many splits are never reshuffled, whatever the
-#: cluster size: at most this many file splits of data are moved
-SMALL_SCAN_SPLITS = 64
-
-
-def balance(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has task slots.
-
-    A large input arrives in many splits and is returned unchanged; a small
-    file with a single row group would otherwise run all its (CPU-heavy)
-    text work in one task. Only scans of fewer than ``SMALL_SCAN_SPLITS``
-    splits are spread, so the extra shuffle stays small on any cluster. Hash partitioning on ``keys`` keeps the layout
-    deterministic, so a recomputed partition after a lost executor holds the
-    same rows.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits >= slots or splits >= SMALL_SCAN_SPLITS:
-        return df
-    return df.repartition(slots, *keys)
-
-
-def read_balanced(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """:func:`read_table`, spread over the task slots when the scan is small."""
-    df = read_table(spark, root, name)
-    keys = BALANCE_KEYS.get(name)
-    return balance(df, keys) if keys else df
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan a text file or folder as one ``line`` column (no line numbers)."""
     return spark.read.text(path).withColumnRenamed("value", "line")

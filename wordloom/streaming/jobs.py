@@ -25,12 +25,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wordloom.operators.ranking import rows_at_max
-from wordloom.plans.monitoring import CPU_USR, EVENT_COLUMNS, EVENT_KEY
+from wordloom.plans.monitoring import CPU_USR, EVENT_COLUMNS
 from wordloom.plans.palindromes import palindromes
 from wordloom.plans.semordnilaps import reversal_class_counts, semordnilap_candidates
 from wordloom.plans.wordcount import word_count
 from wordloom.sources.tables import SCHEMAS
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_source(spark: SparkSession, source_dir: str, schema: T.StructType,
                   max_files: int = 1) -> DataFrame:
@@ -144,11 +146,12 @@ def run_event_ingest(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                      table_dir: str, max_files: int = 1) -> StreamingQuery:
     """Append every new distinct sample to the stored sample table.
 
-    Copies share (run, metric, host, instant), so that key identifies a
-    sample; the dedup state holds every key seen, late rows included.
+    Rows are equal if all five columns are. The state holds every row seen,
+    since copies may come at any time, so it is kept on disk (RocksDB).
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     events = stream_source(spark, source_dir, SCHEMAS["experiment_event"], max_files)
-    fresh = events.dropDuplicates(list(EVENT_KEY))
+    fresh = events.dropDuplicates(list(EVENT_COLUMNS))
     q = (fresh.writeStream.outputMode("append").format("parquet")
          .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
