@@ -80,7 +80,7 @@ def score_documents(df: DataFrame, labels: DataFrame, row_id: str, text: str, ho
         for b in batches:
             yield pd.DataFrame({"label": b["label"], "features": [text_features(t) for t in b["body"]]})
 
-    seen = rows.select("id", "body").join(chosen, "id").select("label", "body").mapInPandas(
+    seen = rows.select("id", "body").join(F.broadcast(chosen), "id").select("label", "body").mapInPandas(
         features, "label double, features array<double>").toPandas()
     if len(seen):
         weights, scale = fit_logistic(np.stack(seen["features"]), seen["label"].to_numpy())
