@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.ranhash import with_uniform
+from wordloom.session import materialize
 
 #: default seed of the word-corpus job (0xC00FFEE)
 DEFAULT_SEED = 201392110
@@ -338,7 +339,7 @@ def word_generator_job(spark: SparkSession, specs: DataFrame, output_root: str,
     specs_l = spec_list(specs)
     if not specs_l:
         return spark.createDataFrame([], "spec_id long, id long, word string"), rejected
-    d = dictionary(spark, max(s.k for s in specs_l), seed)
+    d = materialize(dictionary(spark, max(s.k for s in specs_l), seed))  # used for every spec
     for s in specs_l:
         words = generate_words_for(spark, s, seed, d)
         words.select("word").write.mode("overwrite").text(resolve_output(output_root, s.output_path))
@@ -358,7 +359,7 @@ def scaleout_generate_and_count(spark: SparkSession, specs: DataFrame, output_ro
     specs_l = spec_list(specs, ("uniform",))
     if not specs_l:
         return spark.createDataFrame([], "spec_id long, word string, count long")
-    d = dictionary(spark, max(s.k for s in specs_l), seed)
+    d = materialize(dictionary(spark, max(s.k for s in specs_l), seed))  # used for every spec
     frames = []
     for s in specs_l:
         corpus_path = resolve_output(output_root, s.output_path)
