@@ -2,10 +2,33 @@ import re
 
 from pyspark.sql import functions as F
 
-from wordloom.functions.ranhash import uniform_exact
+from wordloom.functions.ranhash import MUL_1, ADD_1, MUL_2, TWO_POW_MINUS_64
 from wordloom.plans import generator as gen
 
 
+def uniform_exact(n: int) -> float:
+    """The same draw computed with Python integers, for checks on the driver."""
+    mask = (1 << 64) - 1
+
+    def signed(v: int) -> int:
+        v &= mask
+        return v - (1 << 64) if v >> 63 else v
+
+    def sar(v: int, b: int) -> int:
+        return signed(v) >> b
+
+    x = signed(n)
+    x = signed(x * MUL_1 + ADD_1)
+    x = signed(x ^ sar(x, 21))
+    x = signed(x ^ (x << 37))
+    x = signed(x ^ sar(x, 4))
+    x = signed(x * MUL_2)
+    x = signed(x ^ (x << 20))
+    x = signed(x ^ sar(x, 41))
+    x = signed(x ^ (x << 5))
+    return float(x) * TWO_POW_MINUS_64 + 0.5
+
+
 def _specs(spark, rows):
     return spark.createDataFrame(
         rows, "spec_id long, tasks int, tuples_per_task long, dictionary_size int, "

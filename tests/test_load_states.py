@@ -1,24 +1,35 @@
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from wordloom import catalog
 from wordloom.plans import load_states
-from wordloom.sources.tables import read_table
+from wordloom.sources.tables import SCHEMAS, read_table
 
 
 def test_every_host_sample_gets_a_named_state(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     events = read_table(spark, root, "experiment_event")
     states = load_states.cluster_load_states(events)
-    samples = events.where(F.col("name").isin(*load_states.FEATURES.values())).select(
+    samples = events.where(F.col("name").isin(*load_states.METRICS.values())).select(
         "experiment_run_id", "host", "v_timestamp").distinct().count()
     assert states.count() == samples
-    names = {r.state for r in states.select("state").distinct().collect()}
-    assert names <= {"idle", "cpu_bound", "io_bound"} and "cpu_bound" in names
-    means = {r.state: r.cpu for r in states.groupBy("state").agg(
-        F.avg(F.col("usr") + F.col("sys")).alias("cpu")).collect()}
-    assert means["cpu_bound"] == max(means.values())
+
+
+def test_states_tell_idle_busy_and_io_heavy_hosts_apart(spark):
+    # made-up hosts: usr, sys, wai, read, writ, recv, send; few kB written now and then are no I/O load
+    hosts = {"idle": (4, 1, 0.5, 0, 9e3, 2e4, 2e4), "cpu_bound": (80, 9, 0.4, 0, 0, 3e5, 3e5),
+             "io_bound": (12, 6, 25, 6e7, 9e7, 4e6, 2e6)}
+    start, rows = datetime(2026, 9, 1), []
+    for host, values in hosts.items():
+        for i in range(30):
+            for j, (metric, v) in enumerate(zip(load_states.METRICS.values(), values)):
+                if (i + j) % 10:  # a tenth of the samples is missing
+                    rows.append((1, metric, host, start + timedelta(seconds=i), v * (1 + (i % 5) / 20)))
+    states = load_states.cluster_load_states(spark.createDataFrame(rows, SCHEMAS["experiment_event"]))
+    right = states.where("state = host").count()
+    assert states.count() == 90 and right >= 87
 
 
 def test_state_shares_sum_to_one(spark, data_dir):

@@ -1,6 +1,7 @@
 """Streaming jobs reach the batch answer, and a restart neither loses nor
 repeats input."""
 
+import datetime as dt
 import os
 
 from conftest import lines_df
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from wordloom.plans import palindromes as pal
 from wordloom.plans import semordnilaps as sem
 from wordloom.plans import wordcount as wc
+from wordloom.sources.tables import SCHEMAS
 from wordloom.streaming import jobs
 
 
@@ -58,7 +60,6 @@ def test_semordnilap_count_stream(spark, tmp_path):
 
 
 def test_event_ingest_dedups_across_restart(spark, tmp_path):
-    import datetime as dt
     t = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
     rows = [(1, "m", "h", t + dt.timedelta(seconds=i % 4), float(i % 4)) for i in range(12)]
     ev = spark.createDataFrame(rows, "experiment_run_id long, name string, host string, "
@@ -86,7 +87,6 @@ def test_semordnilap_count_survives_restart(spark, tmp_path):
 
 
 def test_cpu_windows_final_and_open(spark, tmp_path):
-    import datetime as dt
     t = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
     usr = "dstat_total_cpu_usage:usr"
     rows = [(1, usr, "h", t + dt.timedelta(minutes=m, seconds=s), float(m))
@@ -100,3 +100,27 @@ def test_cpu_windows_final_and_open(spark, tmp_path):
     got = jobs.read_cpu_minute_windows(spark, sink, src, ck)
     assert got.count() == len(range(0, 600, 7))
     assert {r.samples for r in got.collect()} == {2}
+
+
+def test_outputs_are_folded_together(spark, tmp_path):
+    lines = lines_df(spark, [f"w{i % 5} v{i}" for i in range(1, 41)])
+    src, ck, sink = (str(tmp_path / d) for d in ("src", "ck", "sink"))
+    _stage(lines, src, 20)
+    jobs.run_word_count(spark, src, ck, sink)
+    assert len(os.listdir(sink)) <= 17
+    got = {r.word: r["count"] for r in jobs.read_word_count(spark, sink).collect()}
+    assert got == {r.word: r["count"] for r in wc.word_count(lines).collect()}
+
+
+def test_run_bounds_are_one_table_after_each_batch(spark, tmp_path):
+    start = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+    src, ck, sink = (str(tmp_path / d) for d in ("src", "ck", "sink"))
+    for run, second in ((1, 50), (2, 10), (1, 20), (1, 90)):
+        spark.createDataFrame([(run, "dstat_total_cpu_usage:usr", "h", start + dt.timedelta(seconds=second), None)],
+                              SCHEMAS["experiment_event"]).coalesce(1).write.mode("append").parquet(src)
+        jobs.run_run_bounds(spark, src, ck, sink)
+    want = [(1, 20, 90), (2, 10, 10)]
+    seconds = lambda rows: sorted((r.experiment_run_id, r.t_min.second + 60 * r.t_min.minute,
+                                   r.t_max.second + 60 * r.t_max.minute) for r in rows.collect())
+    assert seconds(jobs.read_run_bounds(spark, sink)) == want
+    assert want in [seconds(spark.read.parquet(f"{sink}/{part}")) for part in os.listdir(sink)]

@@ -111,6 +111,11 @@ def shared_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return wc.shared_vocabulary(_prose(spark, root), _sentences(spark, root))
 
 
+def word_associations(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of words that often share a line, and by how much more than chance."""
+    return wc.word_associations(_prose(spark, root))
+
+
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct words."""
     return est.approx_distinct_words(_prose(spark, root))
@@ -367,6 +372,12 @@ def scaleout_generate_and_count(spark: SparkSession, root: str) -> DataFrame:
                                            output_dir(spark, "scaleout", root))
 
 
+def generated_corpus_word_count_check(spark: SparkSession, root: str) -> DataFrame:
+    """Write each valid spec's corpus and compare the word counts of the stored
+    text with those that its draws foretell."""
+    return gen.check_written_corpora(spark, _specs(spark, root), output_dir(spark, "checked_corpora", root))
+
+
 def generated_distribution_check(spark: SparkSession, root: str) -> DataFrame:
     """Observed index counts against the counts each sampler predicts."""
     return gen.distribution_check(spark, _specs(spark, root))
@@ -431,16 +442,18 @@ def approx_runtime_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ex.runtime_quantiles(exp, runs)
 
 
-def runtime_scaling_regression(spark: SparkSession, root: str) -> DataFrame:
-    """Runtime scaling fits per experiment family, with predictions."""
-    exp, runs, _ = _results(spark, root)
-    return ex.scaling_regression(exp, runs)
+def run_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose runtime or use of CPU, disk and network is unlike the other
+    runs of their experiment, and those that failed or never finished."""
+    exp, runs, events = _results(spark, root)
+    used = mon.run_resource_summary(exp, runs, events).select(
+        "run_id", *[m for m in ex.MEASURES if m != "time"])
+    return ex.run_anomalies(ex.join_runs(exp, runs).join(used, "run_id", "left"))
 
 
-def run_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
-    """Runs flagged for outlying runtime, failure or missing runtime."""
-    exp, runs, _ = _results(spark, root)
-    return ex.runtime_anomalies(exp, runs)
+def results_store_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Experiments, runs and samples that would distort the reports or drop out."""
+    return store.audit_results(*_results(spark, root))
 
 
 # ---------------------------------------------------------------------------
@@ -490,6 +503,13 @@ def network_profile_export(spark: SparkSession, root: str, suite: str | None = N
     return prof
 
 
+def selected_run_plot_job(spark: SparkSession, root: str, suite: str = "wordcount.scaleout.main",
+                          name: str = "wc.flink.top160", run: int = 1) -> DataFrame:
+    """The CPU, disk and network series of one chosen run, with a data file for
+    each plot and the values of its axes."""
+    return mon.plot_run(*_chosen(spark, root, suite, name, run), output_dir(spark, "run_plots", root))
+
+
 def profile_extents(spark: SparkSession, root: str) -> DataFrame:
     """Per run: host list, time span and peak total CPU."""
     return mon.profile_extents(mon.cpu_profile(*_results(spark, root)), "total")
@@ -564,3 +584,8 @@ def engine_runtime_comparison(spark: SparkSession, root: str) -> DataFrame:
 def engine_scaling_efficiency(spark: SparkSession, root: str) -> DataFrame:
     """How well each engine holds its runtime as cluster and data grow."""
     return ex.scaling_efficiency(*_scaleout(spark, root))
+
+
+def runtime_scaling_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Runtimes predicted for every engine and cluster size of each suite."""
+    return ex.predict_runtimes(*_scaleout(spark, root))

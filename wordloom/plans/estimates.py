@@ -67,71 +67,45 @@ def sampled_word_count(lines: DataFrame, fraction: float = 0.1, seed: int = 42,
 
 
 def zipf_exponent_fit(spark: SparkSession, lines: DataFrame, line_col: str = "line",
-                      s_max: float = 20.0, passes: int = 4, points: int = 32) -> DataFrame:
-    """One row ``(s, words, tokens)``: the Zipf exponent maximizing the
-    likelihood of the observed word frequencies, with ranks by count.
-
-    The log-likelihood -s*A - N*ln(H(V, s)) is concave in s, so its
-    derivative -A + N * H'(V, s) / H(V, s) has at most one root. Each pass
-    evaluates the derivative on ``points`` values across the current bracket
-    with one distributed aggregate over ranks 1..V, and narrows the bracket to
-    the cell where the sign changes.
+                      s_max: float = 20.0, tolerance: float = 1e-10) -> DataFrame:
+    """One row ``(s, words, tokens)``: the Zipf exponent in [0, ``s_max``] that
+    maximizes the likelihood of the word frequencies, with ranks by count
+    (0 for a single word, null for none).
+
+    The log-likelihood -s*A - N*ln(H(s)) is concave in s. Newton steps, halving
+    the bracket where one leaves it, find the root of its derivative; each step
+    is one aggregate over the ranks.
     """
     counts = word_count(lines, line_col, keep_empty=False)
+    # Words of equal count hold a block of ranks (r, r + m] whatever their
+    # order. There are at most sqrt(2N) different counts.
     per_count = counts.groupBy("count").agg(F.count(F.lit(1)).alias("m"))
     w = Window.orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = per_count.select("count", "m", F.coalesce(F.sum("m").over(w), F.lit(0)).alias("r"))
-    blocks = materialize(blocks)
-    # Words of equal count hold a contiguous block of ranks (r, r + m] whatever
-    # their order, so ranks only need the count-of-counts table, which has at
-    # most sqrt(2N) rows.
-    totals = blocks.agg(F.sum("m").cast("long").alias("words"),
-                        F.sum(F.col("count") * F.col("m")).cast("long").alias("tokens")).collect()[0]
-    v = int(totals["words"] or 0)
-    n_tok = int(totals["tokens"] or 0)
-    if v == 0:
+    blocks = materialize(per_count.select("count", "m", F.coalesce(F.sum("m").over(w), F.lit(0)).alias("r")))
+    totals = blocks.agg(F.sum("m").alias("words"), F.sum(F.col("count") * F.col("m")).alias("tokens")).first()
+    if not totals.words:
         return spark.createDataFrame([(None, 0, 0)], "s double, words long, tokens long")
-    ranks = spark.range(1, v + 1).withColumnRenamed("id", "rank")
-    # every rank inherits the count of its block: rank in (r, r + m]
-    bounds = blocks.select("count", (F.col("r") + 1).alias("lo"), (F.col("r") + F.col("m")).alias("hi"))
-    a_sum = _weighted_log_rank(ranks, bounds)
-    lo, hi = 0.0, s_max
-    for _ in range(passes):
-        grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
-        # one row per (rank, grid point); a keyed sum per grid point
-        r = F.col("rank").cast("double")
-        per = ranks.select(r.alias("r"), F.explode(F.array(*[F.lit(x) for x in grid])).alias("s"))
-        term = F.pow(F.col("r"), -F.col("s"))
-        sums = {row["s"]: row for row in per.groupBy("s").agg(
-            F.sum(term).alias("h"), F.sum(term * F.log(F.col("r"))).alias("g")).collect()}
-        row = {f"{k}{i}": sums[x][k] for i, x in enumerate(grid) for k in ("h", "g")}
-        deriv = [-a_sum + n_tok * row[f"g{i}"] / row[f"h{i}"] for i in range(points)]
-        # d/ds of -s*A - N ln H = -A + N * (sum r^-s ln r) / H, decreasing in s
-        j = next((i for i in range(points) if deriv[i] <= 0), None)
-        if j is None:
-            lo = hi = grid[-1]
-            break
-        if j == 0:
-            lo = hi = grid[0]
-            break
-        lo, hi = grid[j - 1], grid[j]
-        d_lo, d_hi = deriv[j - 1], deriv[j]
-    if hi > lo:
-        s_hat = lo + (hi - lo) * d_lo / (d_lo - d_hi) if d_lo != d_hi else (lo + hi) / 2
-    else:
-        s_hat = lo
-    return spark.createDataFrame([(float(s_hat), v, n_tok)], "s double, words long, tokens long")
-
-
-def _weighted_log_rank(ranks: DataFrame, bounds: DataFrame) -> float:
-    """A = sum over ranks of count(rank) * ln(rank), with each rank's count
-    found through a bucketed range join on the contiguous rank blocks."""
-    width = 1 << 16
-    b = bounds.select("count", "lo", "hi",
-                      F.explode(F.sequence((F.col("lo") / width).cast("long"),
-                                           (F.col("hi") / width).cast("long"))).alias("bucket"))
-    r = ranks.withColumn("bucket", (F.col("rank") / width).cast("long"))
-    j = r.join(b, "bucket").where((F.col("rank") >= F.col("lo")) & (F.col("rank") <= F.col("hi")))
-    val = j.agg(F.sum(F.col("count") * F.log(F.col("rank").cast("double"))).alias("a")).collect()[0]
-    return float(val["a"] or 0.0)
-
+    s = 0.0
+    if totals.words > 1:
+        weight = _weighted_log_rank(blocks)
+        ranks = spark.range(1, totals.words + 1).select(F.log("id").alias("x"))
+        lo, hi, s, step = 0.0, s_max, min(1.0, s_max), s_max
+        while abs(step) > tolerance:
+            p = F.exp(-s * F.col("x"))
+            h, g, k = ranks.agg(F.sum(p), F.sum(p * F.col("x")), F.sum(p * F.col("x") * F.col("x"))).first()
+            slope, bend = totals.tokens * g / h - weight, totals.tokens * ((g / h) ** 2 - k / h)
+            lo, hi = (s, hi) if slope > 0 else (lo, s)
+            after = s - slope / bend if bend < 0 else lo
+            after = after if lo <= after <= hi else (lo + hi) / 2
+            s, step = after, after - s
+    return spark.createDataFrame([(s, totals.words, totals.tokens)], "s double, words long, tokens long")
+
+
+def _weighted_log_rank(blocks: DataFrame, piece: int = 1 << 16) -> float:
+    """Sum over all ranks of count(rank) * ln(rank). Long blocks are cut into
+    pieces, spread over the tasks, before their ranks are listed."""
+    last = F.col("r") + F.col("m")
+    pieces = blocks.select("count", last.alias("last"), F.explode(F.sequence(F.col("r") + 1, last, F.lit(piece))).alias("first"))
+    ranks = pieces.repartition("first").select(
+        "count", F.explode(F.sequence("first", F.least(F.col("first") + piece - 1, "last"))).alias("rank"))
+    return ranks.agg(F.sum(F.col("count") * F.log("rank"))).first()[0]

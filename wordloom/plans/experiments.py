@@ -126,87 +126,35 @@ def format_report(summary: DataFrame) -> DataFrame:
     return heads.unionByName(rows).orderBy("suite", "__o", "name").select("suite", "line")
 
 
-def scale_family(name: F.Column) -> tuple[F.Column, F.Column]:
-    """Split an experiment name into a family and a numeric scale.
-
-    The scale is the cluster size of ``top<N>`` names (``wc.spark.top010``)
-    or the dictionary size of ``d<N>`` names (``gen.zipf.d1000``); the family
-    is the name without the scale and without a trailing repetition tag
-    (``.r1``), e.g. ``wc.spark`` or ``gen.zipf``.
-    """
-    base = F.regexp_replace(name, "\\.r[0-9]+$", "")
-    scale = F.regexp_extract(base, "(?:top|\\.d)([0-9]+)$", 1)
-    family = F.regexp_replace(base, "\\.(?:top|d)[0-9]+$", "")
-    return family, F.when(scale != "", scale.cast("long"))
-
-
-def scaling_regression(exp: DataFrame, runs: DataFrame, extrapolate: float = 10.0) -> DataFrame:
-    """Fit ``ln(time) = a + b * ln(scale)`` per experiment family over
-    successful runs, and predict runtimes at every measured scale and at
-    scales ``extrapolate`` times beyond the measured range on both sides.
-
-    Families are experiments that differ only in their scale parameter
-    (cluster size or dictionary size, see :func:`scale_family`); the slope b
-    is the scaling exponent (1 = linear growth, -1 = perfect scale-out).
-    Output: family, scale, measured, runs, slope, intercept, r2,
-    mean_ms (measured mean, null when unmeasured) and predicted_ms.
-    """
-    j = join_runs(exp, runs)
-    family, scale = scale_family(F.col("name"))
-    pts = j.select(family.alias("family"), scale.alias("scale"), "time", "exit_code").where(
-        F.col("scale").isNotNull() & (F.col("scale") > 0)
-        & F.col("time").isNotNull() & (F.col("time") > 0)
-        & (F.coalesce(F.col("exit_code"), F.lit(0)) == 0))
-    lx = F.log(F.col("scale").cast("double"))
-    ly = F.log(F.col("time").cast("double"))
-    fit = pts.groupBy("family").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.regr_slope(ly, lx).alias("slope"),
-        F.regr_intercept(ly, lx).alias("intercept"),
-        F.regr_r2(ly, lx).alias("r2"),
-        F.min("scale").alias("__lo"), F.max("scale").alias("__hi"),
-    ).where(F.col("slope").isNotNull())
-    measured = pts.groupBy("family", "scale").agg(F.avg("time").alias("mean_ms"))
-    beyond = fit.select("family", F.explode(F.array(
-        (F.col("__lo") / F.lit(extrapolate)).cast("long"),
-        (F.col("__hi") * F.lit(extrapolate)).cast("long"))).alias("scale")).where("scale > 0")
-    grid = measured.select("family", "scale").unionByName(beyond).distinct()
-    out = grid.join(fit, "family").join(measured, ["family", "scale"], "left")
-    return out.select(
-        "family", "scale", F.col("mean_ms").isNotNull().alias("measured"), "runs", "slope",
-        "intercept", "r2", "mean_ms",
-        F.exp(F.col("intercept") + F.col("slope") * F.log(F.col("scale").cast("double")))
-        .alias("predicted_ms"),
-    )
+#: what is compared between runs of an experiment, and the smallest spread that
+#: counts for each (ms, share of a host, bytes a second, kB)
+MEASURES = {"time": 1.0, "cpu_mean": 0.01, "read_mean": 1e5, "write_mean": 1e5, "net_peak_kb": 100.0}
 
 
-def runtime_anomalies(exp: DataFrame, runs: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Flag runs whose runtime is abnormal for their experiment.
+def run_anomalies(profiles: DataFrame, threshold: float = 3.5, min_spread: float = 0.05) -> DataFrame:
+    """Flag runs that ran or used resources unlike the other runs of their experiment.
 
-    Robust z-score per experiment: 0.6745 * (time - median) / MAD, with the
-    median and the median absolute deviation computed per (suite, name).
-    A run is flagged when |z| > ``threshold``, when it failed (non-zero exit
-    code) or when its time is missing. Output: run_id, suite, name, run, time,
-    median_ms, mad_ms, z, flags (array of reasons), is_anomaly.
+    ``profiles`` holds ``run_id, suite, name, run, exit_code`` and the columns
+    of :data:`MEASURES`, null where not measured. The score of a measure is its
+    distance from the experiment's median in units of the usual spread: 1.4826
+    times the median distance, but no less than ``min_spread`` of the median, so
+    one odd run shows even where all others are equal. A score above
+    ``threshold``, a failure and a missing runtime are flagged.
     """
-    j = join_runs(exp, runs)
-    stats = j.where(F.col("time").isNotNull()).groupBy("suite", "name").agg(
-        F.median("time").alias("median_ms"))
-    dev = j.join(stats, ["suite", "name"], "left").withColumn(
-        "__dev", F.abs(F.col("time") - F.col("median_ms")))
-    mad = dev.where(F.col("__dev").isNotNull()).groupBy("suite", "name").agg(
-        F.median("__dev").alias("mad_ms"))
-    scored = dev.join(mad, ["suite", "name"], "left").withColumn(
-        "z", F.when(F.col("mad_ms") > 0,
-                    F.lit(0.6745) * (F.col("time") - F.col("median_ms")) / F.col("mad_ms")))
+    key = ["suite", "name"]
+    middle = profiles.groupBy(*key).agg(*[F.median(m).alias(f"{m}_median") for m in MEASURES])
+    away = profiles.join(middle, key).withColumns(
+        {f"{m}_away": F.abs(F.col(m) - F.col(f"{m}_median")) for m in MEASURES})
+    usual = away.groupBy(*key).agg(*[F.median(f"{m}_away").alias(f"{m}_usual") for m in MEASURES])
+    score = lambda m, least: F.col(f"{m}_away") / F.greatest(
+        1.4826 * F.col(f"{m}_usual"), min_spread * F.abs(f"{m}_median"), F.lit(least))
+    scored = away.join(usual, key).withColumns({f"{m}_score": score(m, least) for m, least in MEASURES.items()})
     flags = F.array_compact(F.array(
-        F.when(F.abs(F.col("z")) > threshold, F.lit("runtime_outlier")),
-        F.when(F.coalesce(F.col("exit_code"), F.lit(0)) != 0, F.lit("failed")),
-        F.when(F.col("time").isNull(), F.lit("no_runtime")),
-    ))
-    return scored.select(
-        "run_id", "suite", "name", "run", "time", "median_ms", "mad_ms", "z",
-        flags.alias("flags"), (F.size(flags) > 0).alias("is_anomaly"))
+        *[F.when(F.col(f"{m}_score") > threshold, F.lit(m)) for m in MEASURES],
+        F.when(F.col("exit_code") != 0, F.lit("failed")),
+        F.when(F.col("time").isNull(), F.lit("no_runtime"))))
+    return scored.select("run_id", *key, "run", *MEASURES, *[f"{m}_score" for m in MEASURES],
+                         flags.alias("flags"), (F.size(flags) > 0).alias("is_anomaly"))
 
 
 def engine_runs(exp: DataFrame, runs: DataFrame) -> DataFrame:
@@ -240,3 +188,29 @@ def scaling_efficiency(exp: DataFrame, runs: DataFrame) -> DataFrame:
     return sizes.withColumn("base", base).select(
         "suite", "engine", "hosts", "runs", "runtime_ms", F.col("base.hosts").alias("base_hosts"),
         F.try_divide(F.col("base.runtime_ms"), F.col("runtime_ms")).alias("efficiency"))
+
+
+def predict_runtimes(exp: DataFrame, runs: DataFrame) -> DataFrame:
+    """Learn how the runtime of each suite and engine grows with the cluster
+    and predict it for every size the suite has, measured or not, and for twice
+    the largest one.
+
+    The law is ``runtime = c * hosts ^ exponent``, fitted by least squares to the
+    logarithms of the median runtimes of successful runs. An engine measured at
+    a single size of a suite takes its mean exponent over all other suites
+    (null if there is none).
+    """
+    good = runs.where("time > 0 AND coalesce(exit_code, 0) = 0")
+    sizes = engine_runs(exp, good).where("hosts > 0").groupBy("suite", "engine", "hosts").agg(
+        F.count(F.lit(1)).alias("runs"), F.median("time").alias("measured_ms"))
+    x, y = F.log("hosts"), F.log("measured_ms")
+    fits = sizes.groupBy("suite", "engine").agg(
+        F.regr_slope(y, x).alias("own"), F.avg(x).alias("x"), F.avg(y).alias("y"))
+    laws = fits.join(fits.groupBy("engine").agg(F.avg("own").alias("common")), "engine").select(
+        "suite", "engine", "x", "y", F.coalesce("own", "common").alias("exponent"))
+    wanted = sizes.select("suite", "hosts").union(
+        sizes.groupBy("suite").agg((2 * F.max("hosts")).alias("hosts"))).distinct()
+    predicted = F.exp(F.col("y") + F.col("exponent") * (x - F.col("x")))
+    return wanted.join(laws, "suite").join(sizes, ["suite", "engine", "hosts"], "left").select(
+        "suite", "engine", "hosts", F.coalesce("runs", F.lit(0)).alias("runs"), "measured_ms",
+        predicted.alias("predicted_ms"), "exponent")

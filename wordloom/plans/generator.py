@@ -340,10 +340,58 @@ def word_generator_job(spark: SparkSession, specs: DataFrame, output_root: str,
     if not specs_l:
         return spark.createDataFrame([], "spec_id long, id long, word string"), rejected
     d = materialize(dictionary(spark, max(s.k for s in specs_l), seed))  # used for every spec
+    corpora = []
     for s in specs_l:
-        words = generate_words_for(spark, s, seed, d)
-        words.select("word").write.mode("overwrite").text(resolve_output(output_root, s.output_path))
-    return generate_words(spark, specs, seed), rejected
+        corpora.append(materialize(generate_words_for(spark, s, seed, d)))  # written and returned
+        corpora[-1].select("word").write.mode("overwrite").text(resolve_output(output_root, s.output_path))
+    return _union(spark, corpora, ""), rejected
+
+
+def planned_word_counts(spark: SparkSession, specs_l: list[Spec], words: DataFrame,
+                        seed: int = DEFAULT_SEED) -> DataFrame:
+    """``(spec_id, word, planned)``: how often each word of the dictionary
+    ``words`` is drawn for each spec, told from the draws alone."""
+    drawn = sample_ids_many(spark, specs_l, seed).groupBy("spec_id", "word_id").agg(F.count(F.lit(1)).alias("n"))
+    return drawn.join(words, "word_id").groupBy("spec_id", "word").agg(F.sum("n").alias("planned"))
+
+
+def written_word_counts(spark: SparkSession, specs_l: list[Spec], output_root: str) -> DataFrame:
+    """``(spec_id, word, written)``: word counts of the specs' corpora as stored."""
+    from wordloom.plans.wordcount import word_count
+
+    return _union(spark, [
+        word_count(spark.read.text(resolve_output(output_root, s.output_path)), "value").select(
+            F.lit(s.spec_id).alias("spec_id"), "word", F.col("count").alias("written")) for s in specs_l], "")
+
+
+def compare_word_counts(planned: DataFrame, written: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare stored corpora with their plan. Returns a summary per spec and
+    the words whose counts differ, with both counts."""
+    both = materialize(planned.join(written, ["spec_id", "word"], "full").na.fill(0, ["planned", "written"]))
+    differ = F.col("planned") != F.col("written")
+    summary = both.groupBy("spec_id").agg(
+        F.sum("planned").alias("planned_words"), F.sum("written").alias("written_words"),
+        F.count_if(F.col("written") > 0).alias("distinct_words"), F.count_if(differ).alias("differing_words"))
+    return summary, both.where(differ)
+
+
+def check_written_corpora(spark: SparkSession, specs: DataFrame, output_root: str,
+                          seed: int = DEFAULT_SEED) -> DataFrame:
+    """Write every valid spec's corpus, count the words of the stored text and
+    compare them with the planned counts; differing words are listed in
+    ``_differences`` below ``output_root``. Returns one row per valid spec."""
+    specs_l = spec_list(specs)
+    if not specs_l:
+        return spark.createDataFrame([], "spec_id long, planned_words long, written_words long, "
+                                         "distinct_words long, differing_words long")
+    d = materialize(dictionary(spark, max(s.k for s in specs_l), seed))
+    for s in specs_l:
+        generate_words_for(spark, s, seed, d).select("word").write.mode("overwrite").text(
+            resolve_output(output_root, s.output_path))
+    summary, differing = compare_word_counts(
+        planned_word_counts(spark, specs_l, d, seed), written_word_counts(spark, specs_l, output_root))
+    differing.write.mode("overwrite").json(f"{output_root}/_differences")
+    return summary
 
 
 def scaleout_generate_and_count(spark: SparkSession, specs: DataFrame, output_root: str,

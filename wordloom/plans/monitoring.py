@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordloom.operators.ranking import sorted_distinct_list
+from wordloom.session import materialize
 from wordloom.sources.fs import exists
 from wordloom.sources.sinks import write_sorted_per_key
 from wordloom.sources.tables import SCHEMAS
@@ -137,6 +138,32 @@ def export_profile(profile: DataFrame, layout: tuple[str, tuple[str, ...]], path
     write_sorted_per_key(profile, line, "run_id", ["host", "elapsed_s"], path)
 
 
+def plot_run(exp: DataFrame, runs: DataFrame, events: DataFrame, path: str) -> DataFrame:
+    """The CPU, disk and network series of the given runs in one table:
+    ``run_id, plot, host, elapsed_s, first, second, total``.
+
+    Below ``path``, each plot has a folder with one data file per run, in the
+    layout of that plot's export, and ``axes`` holds the hosts and the time span
+    of each plot. Earlier files are replaced.
+    """
+    plots = {"cpu": (cpu_profile, CPU_LINE, "total"), "disk": (disk_profile, DISK_LINE, None),
+             "network": (network_profile, NETWORK_LINE, "total_kb")}
+    chosen = run_dims(exp, runs).select(F.col("run_id").alias("experiment_run_id"))
+    samples = events.join(chosen, "experiment_run_id", "left_semi")
+    series = []
+    for plot, (profile_of, layout, total) in plots.items():
+        profile = materialize(profile_of(exp, runs, samples))
+        export_profile(profile, layout, f"{path}/{plot}")
+        values = [F.col(c) for c in layout[1][2:]] + [F.col(total) if total else F.lit(None)]
+        series.append(profile.select("run_id", F.lit(plot).alias("plot"), "host", "elapsed_s", *[
+            v.cast("double").alias(c) for v, c in zip(values, ("first", "second", "total"))]))
+    rows = series[0].unionByName(series[1]).unionByName(series[2])
+    rows.groupBy("run_id", "plot").agg(
+        F.array_sort(F.collect_set("host")).alias("hosts"), F.min("elapsed_s").alias("min_elapsed_s"),
+        F.max("elapsed_s").alias("max_elapsed_s")).write.mode("overwrite").json(f"{path}/axes")
+    return rows
+
+
 def profile_extents(profile: DataFrame, value_col: str = "total") -> DataFrame:
     """Per run: sorted host list, elapsed-time span and peak of ``value_col``."""
     return profile.groupBy("run_id").agg(

@@ -9,6 +9,7 @@ complete table and a failed merge leaves the previous version intact.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,3 +63,28 @@ def upsert_runs(spark: SparkSession, incoming: DataFrame, table_dir: str) -> Dat
     dedup_latest(merged).select(*cols).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*cols)
 
+
+def audit_results(exp: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
+    """``(finding, id)``: the experiments, runs and groups of samples that
+    would distort the reports or drop out of them, one row per finding.
+
+    Experiments: registered before under a smaller id, or without runs. Runs:
+    of no experiment, inserted again under a greater id, failed, unfinished or
+    without samples. Samples: of no run.
+    """
+    found = lambda finding, rows, column="id": rows.select(F.lit(finding).alias("finding"), F.col(column).alias("id"))
+    first = exp.groupBy("suite", "name").agg(F.min("id").alias("first"))
+    last = runs.groupBy("experiment_id", "run").agg(F.max("id").alias("last"))
+    sampled = events.select(F.col("experiment_run_id").alias("id")).distinct()
+    findings = [
+        found("experiment_repeated", exp.join(first, ["suite", "name"]).where("id > first")),
+        found("experiment_without_runs", exp.join(runs.select(F.col("experiment_id").alias("id")), "id", "left_anti")),
+        found("run_without_experiment",
+              runs.join(exp.select(F.col("id").alias("experiment_id")), "experiment_id", "left_anti")),
+        found("run_superseded", runs.join(last, ["experiment_id", "run"]).where("id < last")),
+        found("run_failed", runs.where("exit_code != 0")),
+        found("run_unfinished", runs.where("time IS NULL")),
+        found("run_unmonitored", runs.join(sampled, "id", "left_anti")),
+        found("samples_without_run", sampled.join(runs, "id", "left_anti")),
+    ]
+    return reduce(DataFrame.unionByName, findings).distinct()

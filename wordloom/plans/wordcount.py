@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.text import explode_tokens
+from wordloom.functions.text import explode_tokens, with_tokens
 from wordloom.operators.ranking import top_with_ties
+from wordloom.session import materialize
 from wordloom.sources.sinks import (
     csv_pair_line,
     read_csv_pairs,
@@ -88,6 +89,33 @@ def shared_vocabulary(a: DataFrame, b: DataFrame, line_col: str = "line") -> Dat
     return wa.join(wb, "word", "left_semi")
 
 
+def word_associations(lines: DataFrame, support: float = 0.001, id_col: str = "line_id",
+                      line_col: str = "line") -> DataFrame:
+    """``(word_a, word_b, lines, lift)``: pairs of different words that share at
+    least ``support`` of the lines holding any word, with how much more often
+    they do so than chance would have it.
+
+    A pair can't be more frequent than its words, so only words with that
+    support are paired. Their number is at most the mean number of different
+    words in a line over ``support``, which also bounds the list of a long line.
+    """
+    bags = with_tokens(lines.select(id_col, line_col), line_col, "words").select(
+        id_col, F.array_remove(F.array_distinct("words"), "").alias("words"))
+    total = bags.agg(F.count_if(F.size("words") > 0)).first()[0]
+    words = bags.select(id_col, F.explode_outer("words").alias("word")).where("word IS NOT NULL")
+    enough = F.col("lines") >= total * F.lit(str(support)).cast("decimal(20,18)")
+    frequent = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("lines")).where(enough))
+    held = words.join(frequent.select("word"), "word").groupBy(id_col).agg(
+        F.array_sort(F.collect_list("word")).alias("words"))
+    pairs = held.select("words", F.posexplode("words").alias("at", "word_a")).select(
+        "word_a", F.explode(F.expr("slice(words, at + 2, size(words))")).alias("word_b"))
+    shared = pairs.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("lines")).where(enough)
+    alone = lambda side: frequent.select(F.col("word").alias(f"word_{side}"), F.col("lines").alias(f"lines_{side}"))
+    lift = F.col("lines") * F.lit(float(total)) / (F.col("lines_a").cast("double") * F.col("lines_b"))
+    return shared.join(alone("a"), "word_a").join(alone("b"), "word_b").select(
+        "word_a", "word_b", "lines", lift.alias("lift"))
+
+
 def word_count_job(spark: SparkSession, lines: DataFrame, out_path: str,
                    line_col: str = "line") -> DataFrame:
     """Count every token and write ``word,count`` lines (no header; the

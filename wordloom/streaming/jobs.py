@@ -6,8 +6,8 @@ state in a durable checkpoint folder, and writes to a sink folder so that a
 stop at any point followed by a restart neither loses nor repeats input:
 
 * stateful aggregations keep their state in the checkpoint's state store;
-* ``foreachBatch`` sinks write each micro-batch to ``batch_id=<id>/`` with
-  overwrite, so a batch replayed after a failure replaces its own output;
+* ``foreachBatch`` sinks replace whole folders and merge rows in a way that
+  bears repeats, so a batch replayed after a failure changes nothing;
 * file sinks (``append``) commit through the sink's own metadata log.
 
 ``run_*`` functions start the query with ``availableNow`` (process what is
@@ -18,6 +18,7 @@ into the job's current answer.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from wordloom.plans.monitoring import CPU_USR, EVENT_COLUMNS
 from wordloom.plans.palindromes import palindromes
 from wordloom.plans.semordnilaps import reversal_class_counts, semordnilap_candidates
 from wordloom.plans.wordcount import word_count
+from wordloom.sources.fs import exists
 from wordloom.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,12 +43,45 @@ def stream_source(spark: SparkSession, source_dir: str, schema: T.StructType,
             .parquet(source_dir))
 
 
-def _per_batch_writer(sink_dir: str):
+def _folding_writer(sink_dir: str, merge: Callable[[DataFrame], DataFrame], every: int = 16):
+    """Writes micro-batches to ``sink_dir`` so that it stays small.
+
+    Each batch replaces one of ``every`` - 1 change folders in turn; every
+    ``every``-th batch instead merges these, itself and the table so far into a
+    new table, which replaces the one before the last. With ``every=1`` the
+    table is up to date after each batch. ``merge`` must give the same rows if
+    some come twice: a replayed batch and folders already merged do no harm.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch_id={batch_id}"))
+        turn, slot = divmod(batch_id, every)
+        if slot == every - 1:
+            earlier = [every - 1 + (turn + 1) % 2, *range(every - 1)]
+            for path in (f"{sink_dir}/part={n}" for n in earlier):
+                if exists(batch.sparkSession, path):
+                    batch = batch.unionByName(batch.sparkSession.read.parquet(path))
+            batch, slot = merge(batch), slot + turn % 2
+        batch.write.mode("overwrite").parquet(f"{sink_dir}/part={slot}")
     return write
 
 
+def _latest_counts(rows: DataFrame) -> DataFrame:
+    """A word's latest total is its largest one."""
+    return rows.groupBy("word").agg(F.max("count").alias("count"))
+
+
+def _longest(rows: DataFrame) -> DataFrame:
+    return rows_at_max(rows.select("line_id", "line", "length").distinct(), "length")
+
+
+def _latest_members(rows: DataFrame) -> DataFrame:
+    """The counted members of a class only grow."""
+    return rows.groupBy("class_key").agg(F.max("members").alias("members"))
+
+
+def _outer_bounds(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("experiment_run_id").agg(F.min("t_min").alias("t_min"), F.max("t_max").alias("t_max"))
+
+
 def _run(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
@@ -54,12 +89,6 @@ def _run(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuer
     return query
 
 
-def _has_output(spark: SparkSession, sink_dir: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(sink_dir)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 # ---------------------------------------------------------------------------
 # word count
 
@@ -69,16 +98,16 @@ def run_word_count(spark: SparkSession, source_dir: str, checkpoint_dir: str, si
     batch writes the words it changed, with their new totals."""
     lines = stream_source(spark, source_dir, SCHEMAS["prose_lines"], max_files)
     counts = word_count(lines, keep_empty=True)
-    q = (counts.writeStream.outputMode("update").foreachBatch(_per_batch_writer(sink_dir))
+    q = (counts.writeStream.outputMode("update").foreachBatch(_folding_writer(sink_dir, _latest_counts))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     return _run(q)
 
 
 def read_word_count(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Current ``(word, count)``: a word's latest total is its largest one."""
-    if not _has_output(spark, sink_dir):
+    """Current ``(word, count)``."""
+    if not exists(spark, sink_dir):
         return spark.createDataFrame([], "word string, count long")
-    return spark.read.parquet(sink_dir).groupBy("word").agg(F.max("count").alias("count"))
+    return _latest_counts(spark.read.parquet(sink_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -90,9 +119,10 @@ def run_longest_palindrome(spark: SparkSession, source_dir: str, checkpoint_dir:
     current answer is the longest among all stored rows."""
     lines = stream_source(spark, source_dir, SCHEMAS["palindrome_lines"], max_files)
 
+    store = _folding_writer(sink_dir, _longest)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        best = rows_at_max(palindromes(batch, keep=("line_id", "line")), "length")
-        best.write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch_id={batch_id}"))
+        store(_longest(palindromes(batch, keep=("line_id", "line"))), batch_id)
 
     q = (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
@@ -101,10 +131,9 @@ def run_longest_palindrome(spark: SparkSession, source_dir: str, checkpoint_dir:
 
 def read_longest_palindrome(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Current ``(line_id, line, length)``: rows at the greatest stored length."""
-    if not _has_output(spark, sink_dir):
+    if not exists(spark, sink_dir):
         return spark.createDataFrame([], "line_id long, line string, length int")
-    stored = spark.read.parquet(sink_dir).select("line_id", "line", "length")
-    return rows_at_max(stored, "length")
+    return _longest(spark.read.parquet(sink_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -122,9 +151,10 @@ def run_semordnilap_count(spark: SparkSession, source_dir: str, checkpoint_dir:
                .when((F.col("occ_lo") > 0) & (F.col("occ_hi") > 0), F.lit(2))
                .otherwise(F.lit(0)))
 
+    store = _folding_writer(sink_dir, _latest_members)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("class_key", members.cast("long").alias("members"))
-        out.write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch_id={batch_id}"))
+        store(batch.select("class_key", members.cast("long").alias("members")), batch_id)
 
     q = (seen.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -133,10 +163,10 @@ def run_semordnilap_count(spark: SparkSession, source_dir: str, checkpoint_dir:
 
 def read_semordnilap_count(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Current ``n``: members of every class at their latest (largest) value."""
-    if not _has_output(spark, sink_dir):
+    if not exists(spark, sink_dir):
         return spark.createDataFrame([(0,)], "n long")
-    latest = spark.read.parquet(sink_dir).groupBy("class_key").agg(F.max("members").alias("m"))
-    return latest.agg(F.coalesce(F.sum("m"), F.lit(0)).cast("long").alias("n"))
+    latest = _latest_members(spark.read.parquet(sink_dir))
+    return latest.agg(F.coalesce(F.sum("members"), F.lit(0)).cast("long").alias("n"))
 
 
 # ---------------------------------------------------------------------------
@@ -205,7 +235,7 @@ def read_cpu_minute_windows(spark: SparkSession, sink_dir: str, source_dir: str,
     source: no row of an open window was dropped, so this equals the state
     the stream holds for them."""
     schema = "host string, window_start timestamp, samples long, usr_avg double"
-    done = (spark.read.schema(schema).parquet(sink_dir) if _has_output(spark, sink_dir)
+    done = (spark.read.schema(schema).parquet(sink_dir) if exists(spark, sink_dir)
             else spark.createDataFrame([], schema))
     src = spark.read.schema(SCHEMAS["experiment_event"]).parquet(source_dir)
     usr = src.where(F.col("name") == F.lit(CPU_USR)).withColumn(
@@ -224,18 +254,17 @@ def read_cpu_minute_windows(spark: SparkSession, sink_dir: str, source_dir: str,
 def run_run_bounds(spark: SparkSession, source_dir: str, checkpoint_dir: str, sink_dir: str,
                    max_files: int = 1) -> StreamingQuery:
     """First and last user-CPU sample instant per run, updated as samples
-    arrive; each batch stores the runs whose bounds changed."""
+    arrive: each batch is merged into the stored table, one row per run."""
     events = stream_source(spark, source_dir, SCHEMAS["experiment_event"], max_files)
     b = events.where(F.col("name") == F.lit(CPU_USR)).groupBy("experiment_run_id").agg(
         F.min("v_timestamp").alias("t_min"), F.max("v_timestamp").alias("t_max"))
-    q = (b.writeStream.outputMode("update").foreachBatch(_per_batch_writer(sink_dir))
+    q = (b.writeStream.outputMode("update").foreachBatch(_folding_writer(sink_dir, _outer_bounds, every=1))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     return _run(q)
 
 
 def read_run_bounds(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Current ``(experiment_run_id, t_min, t_max)``."""
-    if not _has_output(spark, sink_dir):
+    if not exists(spark, sink_dir):
         return spark.createDataFrame([], "experiment_run_id long, t_min timestamp, t_max timestamp")
-    return spark.read.parquet(sink_dir).groupBy("experiment_run_id").agg(
-        F.min("t_min").alias("t_min"), F.max("t_max").alias("t_max"))
+    return _outer_bounds(spark.read.parquet(sink_dir))
