@@ -36,6 +36,17 @@ def test_leaks_are_found_also_when_edited(spark):
     assert find_items(docs.limit(0), "doc_id", "text", tests, "item_id", "text").collect() == []
 
 
+def test_edited_leaks_are_found_next_to_many_exact_ones(spark):
+    rng = random.Random(1)
+    item = prose(rng, 38)
+    edited = ["changed" if i % 6 == 5 else w for i, w in enumerate(item)]
+    texts = [" ".join([*prose(rng, 20), *item]) for _ in range(100)] + [" ".join(edited), " ".join(item[19:]), " ".join(prose(rng, 60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = {r.id: r.score for r in find_items(docs, "doc_id", "text", tests, "item_id", "text").collect()}
+    assert found == {**dict.fromkeys(range(100), 1.0), 100: pytest.approx(26 / 38), 101: 0.5}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(0)
     letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ñéabijkl"}

@@ -1,9 +1,9 @@
 """Find test items of benchmarks in training texts, also edited copies.
 
-The rarest word n-grams of each item, counted over all training texts, serve
-as seeds: a text that shares one is compared with the item around that place.
-The comparison is a Smith-Waterman alignment of words, which tolerates words
-that were replaced, added or left out.
+All word n-grams of an item serve as seeds: a text that shares one is compared
+with the item around that place. Passages with too few words of the item are
+passed over; the others go through a Smith-Waterman alignment of words, which
+tolerates words that were replaced, added or left out.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from wordloom.llm.batches import Names, mixed, slices
 
 FILTER_BITS = 22
 ALIGNED_CELLS = 2_000_000  # cells of the alignment matrices held at once
+PAIRS = 500_000  # places where a text and an item share an n-gram, held at once
+MARKS = 512  # groups of words by which passages are compared with items first
 WORD_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
@@ -59,22 +61,16 @@ class Seeds:
         order = np.argsort(grams, kind="stable")
         return cls(grams[order], item[order], (starts - limits[item])[order])
 
-    def rarest(self, counts: np.ndarray, per_item: int, rare: float) -> Seeds:
-        """Of the n-grams that occur in texts, the ``per_item`` rarest of each
-        item and all that occur ``rare`` times or less."""
-        order = np.lexsort((self.place, counts, self.item))
-        order = order[counts[order] > 0]
-        rank = np.arange(len(order)) - np.searchsorted(self.item[order], self.item[order])
-        kept = np.sort(order[(rank < per_item) | (counts[order] <= rare)])
-        return Seeds(self.grams[kept], self.item[kept], self.place[kept])
-
-    def hits(self, grams: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of indexes: of ``grams`` and of the seeds equal to them."""
+    def hits(self, grams: np.ndarray, table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of indexes: of ``grams`` and of the seeds equal to them. They
+        come in parts, as many items may share a common n-gram."""
         found = np.flatnonzero(table[grams >> np.uint64(64 - FILTER_BITS)])
         low, high = (np.searchsorted(self.grams, grams[found], side=s) for s in ("left", "right"))
-        many = high - low
-        first = np.repeat(low - np.cumsum(many) + many, many)
-        return np.repeat(found, many), first + np.arange(many.sum())
+        ends = np.cumsum(high - low)
+        for start in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
+            pair = np.arange(start, min(start + PAIRS, int(ends[-1])))
+            gram = np.searchsorted(ends, pair, side="right")
+            yield found[gram], high[gram] - ends[gram] + pair
 
     def table(self) -> np.ndarray:
         """Which leading bits the seeds have: most other n-grams end here."""
@@ -115,23 +111,29 @@ def backwards(rows: np.ndarray, ends: np.ndarray, filler: int) -> np.ndarray:
     return np.where(at >= 0, np.take_along_axis(rows, np.maximum(at, 0), axis=1), np.uint64(filler))
 
 
+def word_marks(codes: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Item x group of words: whether the item has a word of the group."""
+    marks = np.zeros((len(limits) - 1, MARKS), dtype=bool)
+    marks[np.repeat(np.arange(len(marks)), np.diff(limits)), codes % np.uint64(MARKS)] = True
+    return marks
+
+
 def find_items(df: DataFrame, row_id: str, text: str, items: DataFrame, item_id: str, item_text: str, *, n: int = 3,
-               seeds_per_item: int = 16, rare_share: float = 1e-6, least_score: float = 0.4, block_items: int = 20_000) -> DataFrame:
+               least_score: float = 0.4, block_items: int = 20_000) -> DataFrame:
     """Rows of ``df`` that hold an item of ``items``: ``id``, ``item_id``,
     ``score`` (alignment score over the item's number of words, 1 for a full
     copy), and ``first_word`` and ``last_word`` (positions in the text) of the
     best match. One row per text and item of at least ``least_score``.
 
-    The seeds of an item are the n-grams that make up ``rare_share`` of all
-    n-grams of the texts or less, and at least its ``seeds_per_item`` rarest:
-    a passage copied into many texts has no rare ones.
+    A match shares at least one run of ``n`` words with the item. How often an
+    item stands in the texts makes no difference.
 
     Whole texts are searched. Null texts hold nothing, and items that are null
     or have fewer than ``n`` words are not found. Items with equal texts are
     found each, and repeated rows are reported each. Tables without rows give
     an empty result. Items are taken in blocks of about ``block_items``, so a
     task's memory is bounded for any number of them; each block reads the
-    texts twice.
+    texts once.
     """
     rows = df.select(F.col(row_id).alias("id"), F.col(text).alias("body")).where(F.col("body").isNotNull())
     tests = items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("body")).where(F.col("body").isNotNull())
@@ -142,41 +144,27 @@ def find_items(df: DataFrame, row_id: str, text: str, items: DataFrame, item_id:
     for block in range(blocks):
         part = tests.where(F.pmod(F.xxhash64("item_id", "body"), F.lit(blocks)) == block).toPandas()
         if len(part):
-            found.append(_find_block(rows, part, schema, n, seeds_per_item, rare_share, least_score))
+            found.append(_find_block(rows, part, schema, n, least_score))
     return reduce(DataFrame.union, found) if found else df.sparkSession.createDataFrame([], schema)
 
 
-def _find_block(rows: DataFrame, tests: pd.DataFrame, schema: str, n: int, per_item: int, rare_share: float,
-                least: float) -> DataFrame:
+def _find_block(rows: DataFrame, tests: pd.DataFrame, schema: str, n: int, least: float) -> DataFrame:
     codes, limits = words(tests["body"].tolist())
-    grams = Seeds.of(codes, limits, n)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, counts = grams.table(), np.zeros(len(grams.grams) + 1, dtype="i8")  # the last: all n-grams
-        for b in batches:
-            for part in slices(b["body"].tolist()):
-                found = ngrams(*words(part), n)[0]
-                counts[:-1] += np.bincount(grams.hits(found, table)[1], minlength=len(counts) - 1)
-                counts[-1] += len(found)
-        seen = np.flatnonzero(counts)
-        yield pd.DataFrame({"gram": seen, "n": counts[seen]})
-
-    counts = np.zeros(len(grams.grams) + 1, dtype="i8")
-    for gram, total in rows.select("body").mapInPandas(count, "gram long, n long").groupBy("gram").sum("n").collect():
-        counts[gram] = total
-    seeds, names, sizes = grams.rarest(counts[:-1], per_item, rare_share * counts[-1]), tests["item_id"].to_numpy(), np.diff(limits)
+    seeds, names = Seeds.of(codes, limits, n), tests["item_id"].to_numpy()
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = seeds.table()
+        table, marks = seeds.table(), word_marks(codes, limits)
         for b in batches:
             done = 0
             for part in slices(b["body"].tolist()):
                 body, ends = words(part)
                 grams, starts = ngrams(body, ends, n)
-                at, seed = seeds.hits(grams, table)
-                if len(at):
+                found = []
+                for at, seed in seeds.hits(grams, table):
                     row = np.searchsorted(ends, starts[at], side="right") - 1
-                    out = _aligned(body, ends, row, seeds.item[seed], starts[at] - seeds.place[seed], codes, limits, least)
+                    found.append(_aligned(body, ends, row, seeds.item[seed], starts[at] - seeds.place[seed], codes, limits, marks, least))
+                if found:
+                    out = best_matches(found)
                     yield pd.DataFrame({"id": b["id"].iloc[done + out["row"]].to_numpy(), "item_id": names[out["item"]],
                                         "score": out["score"], "first_word": out["first"], "last_word": out["last"]})
                 done += len(part)
@@ -184,8 +172,14 @@ def _find_block(rows: DataFrame, tests: pd.DataFrame, schema: str, n: int, per_i
     return rows.mapInPandas(search, schema)
 
 
+def best_matches(found: list[pd.DataFrame]) -> pd.DataFrame:
+    """The best match of each text and item."""
+    order = ["row", "item", "score", "first"]
+    return pd.concat(found).sort_values(order, ascending=[True, True, False, True]).drop_duplicates(["row", "item"])
+
+
 def _aligned(body: np.ndarray, ends: np.ndarray, row: np.ndarray, item: np.ndarray, offset: np.ndarray, codes: np.ndarray,
-             limits: np.ndarray, least: float) -> pd.DataFrame:
+             limits: np.ndarray, marks: np.ndarray, least: float) -> pd.DataFrame:
     """Align each item with the texts around its seeds (``offset`` is where
     the item would start) and keep the best match of each text and item."""
     size = np.diff(limits)[item]
@@ -201,7 +195,14 @@ def _aligned(body: np.ndarray, ends: np.ndarray, row: np.ndarray, item: np.ndarr
         row, item, size, at = (part[c].to_numpy() for c in ("row", "item", "size", "at"))
         slack = size // 2 + 4
         low, high = np.maximum(at - slack, ends[row]), np.minimum(at + size + slack, ends[row + 1])
-        tests, passages = padded(codes, limits[item], limits[item + 1], 0), padded(body, low, high, 1)
+        passages = padded(body, low, high, 1)
+        # A score needs as many words of the item at least.
+        near_enough = np.flatnonzero(marks[item[:, None], passages % np.uint64(MARKS)].sum(axis=1) >= least * size)
+        start = stop
+        if not len(near_enough):
+            continue
+        row, item, size, low, passages = (x[near_enough] for x in (row, item, size, low, passages))
+        tests = padded(codes, limits[item], limits[item + 1], 0)
         score, item_end, end = align(tests, passages)
         good = np.flatnonzero(score >= least * size)
         if len(good):
@@ -209,7 +210,6 @@ def _aligned(body: np.ndarray, ends: np.ndarray, row: np.ndarray, item: np.ndarr
             last = low[good] + end[good] - ends[row[good]]
             found.append(pd.DataFrame({"row": row[good], "item": item[good], "score": score[good] / size[good],
                                        "first": last - back[2], "last": last}))
-        start = stop
     if not found:
         return pd.DataFrame({"row": np.zeros(0, int), "item": np.zeros(0, int), "score": [], "first": np.zeros(0, int), "last": np.zeros(0, int)})
-    return pd.concat(found).sort_values(["row", "item", "score", "first"], ascending=[True, True, False, True]).drop_duplicates(["row", "item"])
+    return best_matches(found)
