@@ -47,6 +47,17 @@ def test_edited_leaks_are_found_next_to_many_exact_ones(spark):
     assert found == {**dict.fromkeys(range(100), 1.0), 100: pytest.approx(26 / 38), 101: 0.5}
 
 
+def test_common_words_are_no_short_item(spark):
+    items = ["what is the capital of France today", "how old is it", "what is the name of the river that flows through Paris"]
+    texts = ["Tell me what is the best way to the station", "what is the capital of France today?", "so what is the capital of sunny France today",
+             "what is the capital of France now", "nobody knows how old is this", "And how old is it?", "what is the name of your dog",
+             "what is the name of the stream that flows through Paris"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_items(docs, "doc_id", "text", tests, "item_id", "text").collect()
+    assert {(r.id, r.item_id) for r in found} == {(1, 0), (2, 0), (3, 0), (5, 1), (7, 2)}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(0)
     letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ñéabijkl"}

@@ -79,17 +79,17 @@ class Seeds:
         return table
 
 
-def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def align(items: np.ndarray, passages: np.ndarray, match: int = 1, edit: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Smith-Waterman scores of each row of ``items`` with the same row of
-    ``passages``, and where the best alignment ends in both. A match counts 1;
-    a replaced, added or missing word -1."""
+    ``passages``, and where the best alignment ends in both. A word in common
+    adds ``match``; a replaced, added or missing word takes off ``edit``."""
     n, width = passages.shape
-    steps = np.arange(width, dtype="i4")
+    steps = edit * np.arange(width, dtype="i4")
     last, best = np.zeros((n, width + 1), dtype="i4"), np.zeros(n, dtype="i4")
     item_end, end = np.zeros(n, dtype="i4"), np.zeros(n, dtype="i4")
     for j in range(items.shape[1]):
-        match = np.where(passages == items[:, j : j + 1], 1, -1)
-        cell = np.maximum(np.maximum(last[:, :-1] + match, last[:, 1:] - 1), 0)
+        change = np.where(passages == items[:, j : j + 1], match, -edit)
+        cell = np.maximum(np.maximum(last[:, :-1] + change, last[:, 1:] - edit), 0)
         cell = np.maximum.accumulate(cell + steps, axis=1) - steps
         top = cell.argmax(axis=1)
         score = cell[np.arange(n), top]
@@ -99,6 +99,13 @@ def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, item_end, end
 
 
+def matched_words(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """Words in common in the best alignment of each row; of equal scores, the
+    one with the most."""
+    unit = items.shape[1] + 1
+    return align(items, passages, unit + 1, unit)[0] % unit
+
+
 def padded(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, filler: int) -> np.ndarray:
     """Rows ``codes[start:end]``, filled up at the end."""
     at = starts[:, None] + np.arange(max(1, (ends - starts).max()))
@@ -119,11 +126,13 @@ def word_marks(codes: np.ndarray, limits: np.ndarray) -> np.ndarray:
 
 
 def find_items(df: DataFrame, row_id: str, text: str, items: DataFrame, item_id: str, item_text: str, *, n: int = 3,
-               least_score: float = 0.4, block_items: int = 20_000) -> DataFrame:
+               least_score: float = 0.4, least_words: int = 6, block_items: int = 20_000) -> DataFrame:
     """Rows of ``df`` that hold an item of ``items``: ``id``, ``item_id``,
     ``score`` (alignment score over the item's number of words, 1 for a full
     copy), and ``first_word`` and ``last_word`` (positions in the text) of the
-    best match. One row per text and item of at least ``least_score``.
+    best match. One row per text and item of at least ``least_score`` with
+    ``least_words`` words in common, or all words of a shorter item: a few
+    common words in a row don't make a short item.
 
     A match shares at least one run of ``n`` words with the item. How often an
     item stands in the texts makes no difference.
@@ -144,11 +153,11 @@ def find_items(df: DataFrame, row_id: str, text: str, items: DataFrame, item_id:
     for block in range(blocks):
         part = tests.where(F.pmod(F.xxhash64("item_id", "body"), F.lit(blocks)) == block).toPandas()
         if len(part):
-            found.append(_find_block(rows, part, schema, n, least_score))
+            found.append(_find_block(rows, part, schema, n, least_score, least_words))
     return reduce(DataFrame.union, found) if found else df.sparkSession.createDataFrame([], schema)
 
 
-def _find_block(rows: DataFrame, tests: pd.DataFrame, schema: str, n: int, least: float) -> DataFrame:
+def _find_block(rows: DataFrame, tests: pd.DataFrame, schema: str, n: int, least: float, least_words: int) -> DataFrame:
     codes, limits = words(tests["body"].tolist())
     seeds, names = Seeds.of(codes, limits, n), tests["item_id"].to_numpy()
 
@@ -162,7 +171,8 @@ def _find_block(rows: DataFrame, tests: pd.DataFrame, schema: str, n: int, least
                 found = []
                 for at, seed in seeds.hits(grams, table):
                     row = np.searchsorted(ends, starts[at], side="right") - 1
-                    found.append(_aligned(body, ends, row, seeds.item[seed], starts[at] - seeds.place[seed], codes, limits, marks, least))
+                    found.append(_aligned(body, ends, row, seeds.item[seed], starts[at] - seeds.place[seed], codes, limits, marks,
+                                          least, least_words))
                 if found:
                     out = best_matches(found)
                     yield pd.DataFrame({"id": b["id"].iloc[done + out["row"]].to_numpy(), "item_id": names[out["item"]],
@@ -179,7 +189,7 @@ def best_matches(found: list[pd.DataFrame]) -> pd.DataFrame:
 
 
 def _aligned(body: np.ndarray, ends: np.ndarray, row: np.ndarray, item: np.ndarray, offset: np.ndarray, codes: np.ndarray,
-             limits: np.ndarray, marks: np.ndarray, least: float) -> pd.DataFrame:
+             limits: np.ndarray, marks: np.ndarray, least: float, least_words: int) -> pd.DataFrame:
     """Align each item with the texts around its seeds (``offset`` is where
     the item would start) and keep the best match of each text and item."""
     size = np.diff(limits)[item]
@@ -196,15 +206,20 @@ def _aligned(body: np.ndarray, ends: np.ndarray, row: np.ndarray, item: np.ndarr
         slack = size // 2 + 4
         low, high = np.maximum(at - slack, ends[row]), np.minimum(at + size + slack, ends[row + 1])
         passages = padded(body, low, high, 1)
+        needed = np.minimum(size, least_words)
         # A score needs as many words of the item at least.
-        near_enough = np.flatnonzero(marks[item[:, None], passages % np.uint64(MARKS)].sum(axis=1) >= least * size)
+        near_enough = np.flatnonzero(marks[item[:, None], passages % np.uint64(MARKS)].sum(axis=1) >= np.maximum(least * size, needed))
         start = stop
         if not len(near_enough):
             continue
-        row, item, size, low, passages = (x[near_enough] for x in (row, item, size, low, passages))
+        row, item, size, low, needed, passages = (x[near_enough] for x in (row, item, size, low, needed, passages))
         tests = padded(codes, limits[item], limits[item + 1], 0)
         score, item_end, end = align(tests, passages)
-        good = np.flatnonzero(score >= least * size)
+        enough = score >= least * size
+        unsure = np.flatnonzero(enough & (score < needed))  # edits lower the score, not the words in common
+        if len(unsure):
+            enough[unsure] = matched_words(tests[unsure], passages[unsure]) >= needed[unsure]
+        good = np.flatnonzero(enough)
         if len(good):
             back = align(backwards(tests[good], item_end[good], 0), backwards(passages[good], end[good], 1))
             last = low[good] + end[good] - ends[row[good]]
