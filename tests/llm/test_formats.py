@@ -50,7 +50,6 @@ def definition():
 
 def test_word_encoder_equals_the_tokenizer(definition):
     rng, plain = random.Random(2), Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
     parts = ["a", "B ", " ", "  ", "\n", "\t", "é", "'s", "1 ", " ", "-", "ß", "don't", "²", "x.y", "_", "\r\n", "\x1c", "😀", "<|endoftext|>"]
     texts = ["".join(rng.choice(parts) for _ in range(30)) for _ in range(1000)] + [""]
     found = [np.frombuffer(x, "<u4").tolist() for x in WordEncoder(definition).encode(texts)]
@@ -58,7 +57,7 @@ def test_word_encoder_equals_the_tokenizer(definition):
 
 
 def test_token_files_read_back(spark, definition, tmp_path):
-    texts = {5: "some words", 2: None, 9: "", 1: "word " * 30_000, 7: "end"}
+    texts = {5: "some words", 2: None, 9: "", 1: "word " * 30_000, 7: "end", 3: "a <|endoftext|> b", 4: "<|endoftext|>c<|endoftext|>"}
     df = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, ids string")
     path = f"file://{tmp_path}/tokens"
     for _ in range(2):  # a rerun replaces the files

@@ -38,11 +38,11 @@ SPACE = BYTE_CHARS[ord(" ")]
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer word by word, so that a
     word seen before costs one look-up. Control strings of the tokenizer that
-    stand in a text are encoded as ordinary text."""
+    stand in a text get their own ids, as in its ``encode``; they must hold no
+    space."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize
         self.words: dict[str, bytes] = {}  # ids of the word after a space
         self.older: dict[str, bytes] = {}  # those not seen for a while go with the next change
