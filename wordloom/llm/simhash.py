@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,15 +42,16 @@ def fingerprint(text: str | None, words: int) -> int:
 
 
 def with_fingerprints(df: DataFrame, row_id: str, text: str, words: int) -> DataFrame:
-    """``id`` and ``code`` (the fingerprint as a signed long) of every row."""
+    """``id``, ``text_code`` (a checksum of the text) and ``code`` (the
+    fingerprint as a signed long) of every row."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            codes = np.array([fingerprint(t, words) for t in b["body"]], dtype="u8").view("i8")
-            yield pd.DataFrame({"id": b["id"], "code": codes})
+            codes = np.array([fingerprint(t.as_py(), words) for t in b.column(2)], dtype="u8").view("i8")
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(codes)], ["id", "text_code", "code"])
 
-    rows = df.select(F.col(row_id).alias("id"), F.col(text).alias("body"))
-    return rows.mapInPandas(run, f"id {df.schema[row_id].dataType.simpleString()}, code long")
+    rows = df.select(F.col(row_id).alias("id"), F.xxhash64(text).alias("text_code"), F.col(text).alias("body"))
+    return rows.mapInArrow(run, f"id {df.schema[row_id].dataType.simpleString()}, text_code long, code long")
 
 
 def block_keys(code: str, max_bits: int, shared: int) -> Column:
@@ -99,6 +100,15 @@ def close_pairs(codes: DataFrame, max_bits: int, *, shared: int = 3, crowded: in
     return pairs.union(linked).distinct()
 
 
+def linked_codes(marked: DataFrame, least: Column, max_bits: int) -> DataFrame:
+    """``code``, ``least`` (the smallest over its rows) and ``component`` of
+    every distinct fingerprint in ``marked``."""
+    groups = marked.groupBy("code").agg(F.min(least).alias("least"))
+    labels = connected_components(close_pairs(groups.select("code"), max_bits))
+    return materialize(groups.join(labels, F.col("code") == F.col("node"), "left").select(
+        "code", "least", F.coalesce("component", "code").alias("component")))
+
+
 def near_duplicates(df: DataFrame, row_id: str, text: str, *, words: int = 3, max_bits: int = 2) -> DataFrame:
     """One row per row of ``df``: its id, ``fingerprint`` (16 hex digits) and
     ``component_id``, the smallest id that can be reached over links between
@@ -110,11 +120,25 @@ def near_duplicates(df: DataFrame, row_id: str, text: str, *, words: int = 3, ma
     table gives an empty result.
     """
     marked = materialize(with_fingerprints(df, row_id, text, words))
-    groups = marked.groupBy("code").agg(F.min("id").alias("least"))
-    labels = connected_components(close_pairs(groups.select("code"), max_bits))
-    joined = materialize(groups.join(labels, F.col("code") == F.col("node"), "left").select(
-        "code", "least", F.coalesce("component", "code").alias("component")))
+    joined = linked_codes(marked, F.col("id"), max_bits)
     least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
     found = joined.join(least, "component").select("code", "component_id")
     return marked.join(found, "code").select(
         F.col("id").alias(row_id), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_copies(df: DataFrame, row_id: str, text: str, *, words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of ``df`` for each group of near copies (see
+    :func:`near_duplicates`): that of the smallest id, null ids last.
+
+    Ids may be null or repeat. Of rows that share both id and text, any one
+    stands for all.
+    """
+    marked = materialize(with_fingerprints(df, row_id, text, words))
+    rows = marked.groupBy("id", "text_code", "code").agg((F.count(F.lit(1)) > 1).alias("repeated"))
+    first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_code", "repeated")
+    chosen = linked_codes(rows, first, max_bits).groupBy("component").agg(F.min("least").alias("least")).select(
+        F.col("least.id").alias("__id"), F.col("least.text_code").alias("__text_code"), F.col("least.repeated").alias("__repeated"))
+    found = df.join(chosen, F.col(row_id).eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__text_code")))
+    once, again = found.where(~F.col("__repeated")), found.where("__repeated").dropDuplicates(["__id", "__text_code"])
+    return once.select(*df.columns).union(again.select(*df.columns))
