@@ -1,22 +1,19 @@
-"""Remove every passage that occurs more than once, found like in a suffix
-array that is sorted by bucket-pointer refinement.
+"""Remove every passage that occurs more than once.
 
 A suffix array would sort all suffixes of all texts; here only those that
-start a repeated passage matter. Suffixes get bucket identifiers, and buckets
-are refined by the identifiers found at later offsets of the same text until
-the wanted length is reached:
+start a repeated passage matter. They are found by hashes of whole strings:
 
 1. A passage belongs to the bucket of its smallest q-gram, so neighbouring
    starts share a bucket and form one row. Most buckets hold one row: what
    starts there occurs once.
-2. The other buckets are sorted by the identifier of all the text that their
-   rows span. Rows next to an equal one repeat as a whole.
-3. What is left, mostly at the edges of repeated passages, is refined down to
-   each single start.
-
-Identifiers are names computed from prefix sums over the text; a longer name
-reuses the sums of the shorter ones. They depend on the text only, so all
-tasks agree on them.
+2. The other buckets are sorted by the hash of all the text that their rows
+   span. Rows next to an equal one repeat as a whole.
+3. What is left, mostly at the edges of repeated passages, is compared start
+   by start, by the hash of the wanted length from there.
+
+Hashes are computed from prefix sums over the text, so each costs the same
+however long its string is. They depend on the text only, so all tasks agree
+on them.
 """
 
 from __future__ import annotations
