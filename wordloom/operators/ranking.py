@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,3 +68,16 @@ def top_with_ties(df: DataFrame, col: str, n: int, rank_col: str = "rank") -> Da
 def sorted_distinct_list(values: str, sep: str = " ") -> F.Column:
     """Aggregate expression: the distinct values sorted and joined by ``sep``."""
     return F.array_join(F.array_sort(F.collect_set(values)), sep)
+
+
+def first_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``n`` rows of each group in ``order``, numbered from 1.
+
+    Each group is first cut down in parts, as many as there are shuffle
+    partitions, so no task meets a whole one.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
+    few = df.withColumn("__part", part).withColumn(rank_col, F.row_number().over(Window.partitionBy(*by, "__part").orderBy(*order)))
+    left = few.where(F.col(rank_col) <= n).drop("__part", rank_col)
+    return left.withColumn(rank_col, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col(rank_col) <= n)
