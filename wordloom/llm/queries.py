@@ -4,15 +4,18 @@ session and the folder, reads whole tables and returns the full result."""
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import decontamination, exact_dedup, language, mixing, quality, repeated_text, sharding, simhash, token_files
+from wordloom.llm import decontamination, exact_dedup, language, mixing, quality, repeated_text, search, sharding, simhash, token_files
 from wordloom.session import output_dir
 
 SHARDS = 8
 END_ID = 2
+#: What ``benchmark_searches`` returns, as SQL for DuckDB.
+BENCHMARK_SEARCHES_SQL = Path(__file__).with_name("benchmark_searches.sql").read_text()
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -89,3 +92,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     more that occur anywhere else."""
     left = repeated_text.remove_repeats(_read(spark, folder, "documents"), "doc_id", "text", length=200)
     return left.withColumnRenamed("id", "doc_id").drop("removed")
+
+
+def benchmark_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best by their words."""
+    found = search.search(_read(spark, folder, "documents"), "doc_id", "text", _read(spark, folder, "benchmark"), "item_id", "text")
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
