@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 
 import numpy as np
 import pytest
@@ -86,3 +87,23 @@ def test_cpu_quantile_rank_bounds(spark, root):
             at_most = (vals <= v).sum()
             assert smaller <= q * len(vals) + 0.01 * len(vals)
             assert at_most >= q * len(vals) - 0.01 * len(vals)
+
+
+def test_approx_distinct_odd_tokens_within_5_percent(spark, root):
+    tokens = {t for r in read_table(spark, root, "number_lines").select("line").collect() for t in re.split("[^A-Za-z0-9_]+", r.line or "")
+              if re.fullmatch("[0-9]+", t) and t[-1] in "13579"}
+    found = catalog.approx_distinct_odd_tokens(spark, root).collect()[0].n_estimate
+    assert abs(found - len(tokens)) <= 0.05 * len(tokens)
+
+
+def test_runtime_quantiles_are_near_the_exact_ranks(spark, root):
+    exp, runs = (read_table(spark, root, t) for t in ("experiment", "experiment_run"))
+    times = {}
+    for r in runs.join(exp.select(F.col("id").alias("experiment_id"), "suite", "name"), "experiment_id").where("time IS NOT NULL").collect():
+        times.setdefault((r.suite, r.name), []).append(r.time)
+    rows = catalog.approx_runtime_quantiles(spark, root).collect()
+    assert {(r.suite, r.name) for r in rows} == set(times)
+    for r in rows:
+        held = np.array(times[r.suite, r.name])
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert (held < v).sum() <= 1.01 * q * len(held) and (held <= v).sum() >= 0.99 * q * len(held) - 1e-9

@@ -1,6 +1,7 @@
 """Jobs that write files: outputs land where asked, reruns replace them, and
 the returned rows equal what was written."""
 
+import datetime as dt
 import glob
 import os
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from wordloom.plans import generator as gen
 from wordloom.plans import results_store
 from wordloom.plans import wordcount as wc
-from wordloom.sources.tables import SchemaMismatch, read_checked
+from wordloom.sources.sinks import write_lines
+from wordloom.sources.tables import SCHEMAS, SchemaMismatch, read_checked
 
 
 def _specs(spark):
@@ -74,4 +76,34 @@ def test_upsert_keeps_latest_row_per_run(spark, tmp_path):
     again = spark.createDataFrame([(5, 7, 1, 150, 0)], first.schema)
     merged = results_store.upsert_runs(spark, again, table)
     assert sorted(tuple(r) for r in merged.collect()) == [(2, 7, 2, 200, 0), (5, 7, 1, 150, 0)]
-    assert results_store.latest_version(spark, table) == 1
+    assert spark.read.parquet(table).count() == 2 and os.listdir(tmp_path).count("runs") == 1
+
+
+def test_a_failed_rerun_leaves_the_old_output(spark, tmp_path):
+    path = str(tmp_path / "words")
+    broken = spark.range(20).select(F.when(F.col("id") == 19, F.raise_error(F.lit("lost"))).otherwise(F.col("id").cast("string")).alias("line"))
+    numbers = lambda n: spark.range(n).selectExpr("string(id) AS line")
+    write_lines(numbers(5), "line", path)
+    with pytest.raises(Exception, match="lost"):
+        write_lines(broken, "line", path)
+    assert len(_text_lines(path)) == 5
+    write_lines(numbers(7), "line", path)
+    assert len(_text_lines(path)) == 7 and spark.read.text(str(tmp_path)).count() == 0  # the spare folder is passed over
+    os.rename(path, str(tmp_path / "_words.aside"))  # as if cut short between two moves
+    with pytest.raises(Exception, match="lost"):
+        write_lines(broken, "line", path)
+    assert len(_text_lines(path)) == 7
+
+
+def test_imported_samples_fill_few_files(spark, tmp_path):
+    start = dt.datetime(2026, 9, 1)
+    events = spark.range(0, 4000, 1, 8).select(
+        F.lit(1).cast("long").alias("experiment_run_id"), F.concat(F.lit("m"), (F.col("id") % 3).cast("string")).alias("name"),
+        F.lit("h").alias("host"), (F.lit(start) + F.make_dt_interval(secs=F.col("id"))).alias("v_timestamp"), F.lit(1.0).alias("v_double"))
+    for name, df in (("experiment_event", events), ("experiment", spark.createDataFrame([], SCHEMAS["experiment"])),
+                     ("experiment_run", spark.createDataFrame([], SCHEMAS["experiment_run"]))):
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    store = str(tmp_path / "store")
+    for _ in range(2):
+        assert results_store.import_results(spark, str(tmp_path), store).count() == 4000
+    assert len(glob.glob(f"{store}/experiment_event/name=*/*.parquet")) == 3

@@ -6,6 +6,8 @@ import os
 import pytest
 
 from wordloom import catalog
+from wordloom.plans.monitoring import cpu_profile
+from wordloom.sources.tables import read_table
 
 QUERIES = [
     "word_count_no_empty", "top_words", "word_totals", "tokenize_lines", "shared_vocabulary",
@@ -37,7 +39,8 @@ def test_no_cartesian_product_or_python(spark, data_dir, name):
 def test_metric_filter_reaches_the_scan(spark, data_dir):
     df = catalog.profile_extents(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(name), In(name, [dstat_total_cpu_usage:sys,dstat_total_cpu_usage:usr])" in plan
+    pushed = next(line for line in plan.splitlines() if "v_timestamp" in line and "FileScan" in line).split("PushedFilters: ")[1]
+    assert "In(name, [dstat_total_cpu_usage:sys,dstat_total_cpu_usage:usr])" in pushed
 
 
 def test_a_union_moves_no_rows(spark, data_dir):
@@ -48,3 +51,13 @@ def test_resource_summary_reads_the_samples_once(spark, data_dir):
     df = catalog.run_resource_summary(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("v_timestamp#") and len([line for line in plan.splitlines() if "Relation" in line and "v_double" in line]) == 1
+
+
+def test_pairing_two_metrics_scans_the_samples_once(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    tables = [read_table(spark, root, t) for t in ("experiment", "experiment_run", "experiment_event")]
+    df = cpu_profile(*tables)
+    df.collect()  # the final plan is known only then
+    final = _plan(df).split("Initial Plan")[0]
+    assert len([line for line in final.splitlines() if "FileScan" in line and "v_timestamp" in line]) == 1
+    assert "ReusedExchange" in final

@@ -23,6 +23,7 @@ from wordloom.plans import palindromes as pal
 from wordloom.plans import results_store as store
 from wordloom.plans import semordnilaps as sem
 from wordloom.plans import wordcount as wc
+from wordloom.plans.resampling import resampled_corpus_job
 from wordloom.operators.ranking import rows_at_max
 from wordloom.session import materialize, output_dir
 from wordloom.sources.sinks import print_lines
@@ -378,6 +379,12 @@ def generated_corpus_word_count_check(spark: SparkSession, root: str) -> DataFra
     return gen.check_written_corpora(spark, _specs(spark, root), output_dir(spark, "checked_corpora", root))
 
 
+def prose_like_corpus_job(spark: SparkSession, root: str, factor: int = 10, seed: int = gen.DEFAULT_SEED) -> DataFrame:
+    """A corpus ``factor`` times the size of the prose corpus with the same word
+    frequencies, written as text, one word per line."""
+    return resampled_corpus_job(word_count_no_empty(spark, root), output_dir(spark, "prose_like_corpus", root), factor, seed)
+
+
 def generated_distribution_check(spark: SparkSession, root: str) -> DataFrame:
     """Observed index counts against the counts each sampler predicts."""
     return gen.distribution_check(spark, _specs(spark, root))
@@ -537,7 +544,7 @@ def event_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def event_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Samples classified ok / repeat / null_value / unknown_run and stored
-    once by status: the ok folder is the clean table, the rest the quarantine."""
+    as two tables, the clean samples and the quarantined ones."""
     return mon.quarantine_job(_t(spark, root, "experiment_run"),
                               _t(spark, root, "experiment_event"),
                               output_dir(spark, "event_quality", root))

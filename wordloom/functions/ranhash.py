@@ -82,8 +82,8 @@ def with_uniforms(df: DataFrame, positions: dict[str, Column], offset: int = 0)
     outs = list(positions)
     xs = [f"__{o}_x" for o in outs]
     df = df.withColumns({x: positions[o].cast("long") for x, o in zip(xs, outs)})
-    df = _mul_add_steps(df, xs, 1, offset)
-    df = _mul_add_steps(df, xs, MUL_1, ADD_1)
+    # (x + offset) * MUL_1 + ADD_1: the offset only changes the constant.
+    df = _mul_add_steps(df, xs, MUL_1, offset * MUL_1 + ADD_1)
     df = _xor_shift(df, xs, False, 21)
     df = _xor_shift(df, xs, True, 37)
     df = _xor_shift(df, xs, False, 4)

@@ -7,38 +7,41 @@ each block, and the few block totals give every block its start.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.session import materialize
 
 
-def in_ranges(df: DataFrame, order: list[Column | str], block: str = "block") -> DataFrame:
+def in_ranges(df: DataFrame, order: Sequence[Column | str], block: str = "block") -> DataFrame:
     """``df``, stored, with a column ``block`` that numbers consecutive ranges
     of ``order``. The number of ranges follows the volume of the data."""
     return materialize(df.repartitionByRange(*order).withColumn(block, F.spark_partition_id()))
 
 
-def with_running_sum(df: DataFrame, value: str, block: str, order: list[Column | str], out: str = "running",
-                     total: str | None = None) -> DataFrame:
-    """Add ``out``, the sum of ``value`` over all rows up to and including each
-    one, and optionally the grand ``total``.
+def with_running_sum(df: DataFrame, value: str, order: Sequence[Column | str], *, block: str, by: Sequence[str] = (),
+                     upto: str = "upto", below: str = "below", total: str = "total") -> DataFrame:
+    """Add the sums of ``value`` over all rows up to each one (``upto``), over
+    those before it (``below``) and over all rows (``total``), within groups
+    ``by``.
 
-    ``block`` numbers parts of the rows that follow each other in the order of
-    ``order``, which must tell all rows of a block apart. Sums are added up in
-    that order, so even those of doubles depend on the blocks alone and not on
-    how Spark divides the work. The block totals, one row each, are the only
-    rows that meet in one task.
+    ``block`` numbers parts of a group that follow each other in the order of
+    ``order``, which must tell the rows of a block apart. Values are added in
+    that order, so sums of doubles depend on the blocks alone and not on how
+    Spark divides the work, and a row's ``below`` is exactly the ``upto`` of the
+    row before it. Of each block, only its total meets the other blocks in one
+    task.
     """
-    inside = Window.partitionBy(block).orderBy(*order)
-    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
-    summed = df.withColumns({"__inside": F.sum(value).over(upto), "__row": F.row_number().over(inside)})
-    held = summed.groupBy(block).agg(F.max_by("__inside", "__row").alias("__held"))
-    earlier = F.sum("__held").over(Window.orderBy(block).rowsBetween(Window.unboundedPreceding, 0)) - F.col("__held")
-    ends = held.select(block, earlier.alias("__before"), "__held")
-    columns = [*df.columns, (F.col("__before") + F.col("__inside")).alias(out)]
-    if total:
-        whole = F.max(F.struct(block, (F.col("__before") + F.col("__held")).alias("sum"))).over(Window.partitionBy())
-        ends = ends.withColumn("__total", whole["sum"])
-        columns.append(F.col("__total").alias(total))
-    return summed.join(F.broadcast(ends), block).select(*columns)
+    inside = Window.partitionBy(*by, block).orderBy(*order)
+    first = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    summed = df.withColumns({"__upto": first, "__row": F.row_number().over(inside)})
+    summed = summed.withColumn("__below", F.coalesce(F.lag("__upto").over(inside), F.lit(0)))
+    held = summed.groupBy(*by, block).agg(F.max_by("__upto", "__row").alias("__held"))
+    blocks = Window.partitionBy(*by).orderBy(block)
+    starts = held.select(
+        *by, block, F.coalesce(F.sum("__held").over(blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__start"),
+        F.sum("__held").over(blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(total))
+    return summed.join(F.broadcast(starts), [*by, block]).select(
+        *df.columns, (F.col("__start") + F.col("__below")).alias(below), (F.col("__start") + F.col("__upto")).alias(upto), total)

@@ -19,11 +19,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.ranhash import with_uniform
+from wordloom.operators.ordered import with_running_sum
 from wordloom.session import materialize
+from wordloom.sources.sinks import write_lines
+from wordloom.sources.tables import read_lines
 
 #: default seed of the word-corpus job (0xC00FFEE)
 DEFAULT_SEED = 201392110
@@ -34,6 +37,8 @@ MAX_WORD_LETTERS = 14
 ROWS_PER_PARTITION = 4_000_000
 #: largest interval-bucket table that is broadcast to every task
 BROADCAST_ROWS_LIMIT = 4_000_000
+#: values whose probabilities are summed in one task
+SUM_BLOCK = 1 << 16
 
 # Accepted spelling of a distribution: exact case, no spaces.
 UNIFORM_PATTERN = "^Uniform\\z"
@@ -148,78 +153,69 @@ def _bucket_count(k: int) -> int:
     return 1 << max(10, math.ceil(math.log2(max(k, 2))))
 
 
-def pmf_table(spark: SparkSession, spec: Spec) -> DataFrame:
-    """``(spec_id, word_id, p)``: the probability the spec's sampler gives each
+def _value_weights(spark: SparkSession, specs_l: list[Spec]) -> DataFrame:
+    """``spec_id``, ``k``, ``v`` and ``p``: how likely the sampler of each
+    Binomial or Zipf spec draws v in 0..k-1, up to a factor."""
+    def rows(s: Spec) -> DataFrame:
+        return spark.range(0, s.k).select(F.lit(s.spec_id).alias("spec_id"), F.lit(s.k).alias("k"), F.col("id").alias("v"))
+
+    parts = [rows(s).withColumn("p", F.pow(F.col("v") + 1, F.lit(-float(s.param)))) for s in specs_l if s.kind == "zipf"]
+    parts += [rows(s).withColumn("p", (F.col("v") == (s.k - 1 if s.param > 0 else 0)).cast("double"))
+              for s in specs_l if s.kind == "binomial" and s.param in (0.0, 1.0)]
+    inner = [s for s in specs_l if s.kind == "binomial" and 0.0 < s.param < 1.0]
+    if inner:
+        # log C(n, v) is a running sum of log((n - v + 1) / v).
+        v, n = F.col("v"), F.col("k") - 1.0
+        steps = _union(spark, [rows(s).withColumn("q", F.lit(s.param)) for s in inner], "").withColumn(
+            "step", F.when(v == 0, F.lit(0.0)).otherwise(F.log(n - v + 1) - F.log(v)))
+        log_p = F.col("upto") + v * F.log("q") + (n - v) * F.log1p(-F.col("q"))
+        parts.append(_summed(steps, "step").select("spec_id", "k", "v", F.exp(log_p).alias("p")))
+    return _union(spark, parts, "spec_id long, k int, v long, p double")
+
+
+def _summed(values: DataFrame, value: str) -> DataFrame:
+    """Running sums of ``value`` over v for each spec."""
+    return with_running_sum(values.withColumn("block", F.expr(f"v div {SUM_BLOCK}")), value, ["v"], block="block", by=["spec_id"])
+
+
+def _word_of(value: Column, binomial: Column) -> Column:
+    """The dictionary index of a drawn value: Binomial ones are shifted by one,
+    with 0 as the floor."""
+    return F.when(binomial, F.greatest(value - 1, F.lit(0))).otherwise(value).cast("int")
+
+
+def _is_binomial(specs_l: list[Spec]) -> Column:
+    return F.col("spec_id").isin([s.spec_id for s in specs_l if s.kind == "binomial"])
+
+
+def pmf_table(spark: SparkSession, specs_l: list[Spec]) -> DataFrame:
+    """``(spec_id, word_id, p)``: the probability each spec's sampler gives each
     word_id in 0..k-1, the index shift and the floor at 0 included."""
-    k = spec.k
-    if spec.kind == "uniform":
-        base = spark.range(0, k).select(F.col("id").alias("v"), F.lit(1.0 / k).alias("p"))
-        wid = F.col("v")
-    elif spec.kind == "zipf":
-        w = F.pow(F.col("id") + 1, -float(spec.param))
-        total = F.sum(w).over(Window.partitionBy(F.lit(0)))
-        base = spark.range(0, k).select(F.col("id").alias("v"), (w / total).alias("p"))
-        wid = F.col("v")
-    else:
-        base = _binomial_pmf(spark, k - 1, float(spec.param))
-        wid = F.greatest(F.col("v") - 1, F.lit(0))
-    probs = (base.select(wid.cast("int").alias("word_id"), "p")
-             .groupBy("word_id").agg(F.sum("p").alias("p")))
-    ids = spark.range(0, k).select(F.col("id").cast("int").alias("word_id"))
-    return ids.join(probs, "word_id", "left").select(
-        F.lit(spec.spec_id).alias("spec_id"), "word_id",
-        F.coalesce(F.col("p"), F.lit(0.0)).alias("p"))
-
-
-def _binomial_pmf(spark: SparkSession, n: int, p: float) -> DataFrame:
-    """``(v, p)``: Binomial(n, p) probabilities for v in 0..n, in log space."""
-    v = F.col("id")
-    if p <= 0.0 or p >= 1.0:
-        point = 0 if p <= 0.0 else n
-        return spark.range(0, n + 1).select(
-            v.alias("v"), F.when(v == point, F.lit(1.0)).otherwise(F.lit(0.0)).alias("p"))
-    step = F.when(v == 0, F.lit(0.0)).otherwise(F.log(F.lit(float(n)) - v + 1) - F.log(v))
-    w = Window.partitionBy(F.lit(0)).orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    log_choose = F.sum(step).over(w)
-    log_p = log_choose + v * math.log(p) + (F.lit(float(n)) - v) * math.log1p(-p)
-    return spark.range(0, n + 1).select(v.alias("v"), F.exp(log_p).alias("p"))
-
-
-def _intervals(spark: SparkSession, spec: Spec) -> DataFrame:
-    """``(spec_id, lo, hi, word_id)``: draws u with lo < u <= hi map to word_id.
+    ids = lambda s, p: spark.range(0, s.k).select(F.lit(s.spec_id).alias("spec_id"), F.col("id").cast("int").alias("word_id"), F.lit(p).alias("p"))
+    drawn = _summed(_value_weights(spark, specs_l), "p").select(
+        "spec_id", _word_of(F.col("v"), _is_binomial(specs_l)).alias("word_id"), (F.col("p") / F.col("total")).alias("p"))
+    # Every word has a row, also one that is never drawn.
+    rows = [ids(s, 1.0 / s.k if s.kind == "uniform" else 0.0) for s in specs_l]
+    return _union(spark, [drawn, *rows], "").groupBy("spec_id", "word_id").agg(F.sum("p").alias("p"))
+
+
+def interval_buckets(spark: SparkSession, specs_l: list[Spec]) -> DataFrame:
+    """``(spec_id, bucket, lo, hi, word_id)`` for Binomial and Zipf specs: draws
+    u with lo < u <= hi map to word_id. Each non-empty interval stands once in
+    every bucket of width 1/B it overlaps, B >= the dictionary size.
 
     The first interval starts below 0 and the last ends at 1, so every draw in
-    [0, 1) falls in exactly one non-empty interval.
+    [0, 1) falls in exactly one.
     """
-    if spec.kind == "zipf":
-        w = F.pow(F.col("id") + 1, -float(spec.param))
-        base = spark.range(0, spec.k).select(F.col("id").alias("v"), w.alias("p"))
-        wid = F.col("v")
-        last = spec.k - 1
-    else:
-        base = _binomial_pmf(spark, spec.k - 1, float(spec.param))
-        wid = F.greatest(F.col("v") - 1, F.lit(0))
-        last = spec.k - 1
-    order = Window.partitionBy(F.lit(0)).orderBy("v")
-    cum = F.sum("p").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum("p").over(Window.partitionBy(F.lit(0)))
-    with_cdf = base.select("v", "p", (cum / total).alias("cdf"))
-    lo = F.lag("cdf", 1, -1.0).over(order)
-    hi = F.when(F.col("v") == last, F.lit(1.0)).otherwise(F.col("cdf"))
-    return with_cdf.select(
-        F.lit(spec.spec_id).alias("spec_id"), lo.alias("lo"), hi.alias("hi"),
-        wid.cast("int").alias("word_id"))
-
-
-def interval_buckets(spark: SparkSession, spec: Spec) -> DataFrame:
-    """``(spec_id, bucket, lo, hi, word_id)``: each non-empty interval once per
-    bucket of width 1/B it overlaps, B >= the dictionary size."""
-    b = _bucket_count(spec.k)
-    iv = _intervals(spark, spec).where(F.col("lo") < F.col("hi"))
+    v, total = F.col("v"), F.col("total")
+    intervals = _summed(_value_weights(spark, specs_l), "p").select(
+        "spec_id", F.when(v == 0, F.lit(-1.0)).otherwise(F.col("below") / total).alias("lo"),
+        F.when(v == F.col("k") - 1, F.lit(1.0)).otherwise(F.col("upto") / total).alias("hi"),
+        _word_of(v, _is_binomial(specs_l)).alias("word_id")).where(F.col("lo") < F.col("hi"))
+    b = F.create_map(*[F.lit(x) for s in specs_l for x in (s.spec_id, _bucket_count(s.k))])[F.col("spec_id")]
     first = F.greatest(F.floor(F.col("lo") * b), F.lit(0)).cast("int")
-    last = F.least(F.floor(F.col("hi") * b), F.lit(b - 1)).cast("int")
-    return iv.select("spec_id", F.explode(F.sequence(first, last)).alias("bucket"),
-                     "lo", "hi", "word_id")
+    last = F.least(F.floor(F.col("hi") * b), b - 1).cast("int")
+    return intervals.select("spec_id", F.explode(F.sequence(first, last)).alias("bucket"), "lo", "hi", "word_id")
 
 
 def sample_ids(spark: SparkSession, spec: Spec, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -250,7 +246,7 @@ def sample_ids_many(spark: SparkSession, specs_l: list[Spec],
                    .select("spec_id", "position", wid.alias("word_id")))
     others = [s for s in specs_l if s.kind != "uniform"]
     if others:
-        table = _union(spark, [interval_buckets(spark, s) for s in others], "")
+        table = interval_buckets(spark, others)
         if sum(s.k + _bucket_count(s.k) for s in others) <= BROADCAST_ROWS_LIMIT:
             table = F.broadcast(table)
         keyed = draws.where(~F.col("__uniform")).withColumn(
@@ -313,9 +309,8 @@ def distribution_check(spark: SparkSession, specs: DataFrame, seed: int = DEFAUL
         return spark.createDataFrame([], "spec_id long, word_id int, observed long, expected double")
     observed = sample_ids_many(spark, specs_l, seed).groupBy("spec_id", "word_id").agg(
         F.count(F.lit(1)).alias("observed"))
-    expected = _union(spark, [pmf_table(spark, s).select(
-        "spec_id", "word_id", (F.col("p") * F.lit(float(s.n))).alias("expected"))
-        for s in specs_l], "")
+    n = F.create_map(*[F.lit(x) for s in specs_l for x in (s.spec_id, float(s.n))])[F.col("spec_id")]
+    expected = pmf_table(spark, specs_l).select("spec_id", "word_id", (F.col("p") * n).alias("expected"))
     return expected.join(observed, ["spec_id", "word_id"], "left").select(
         "spec_id", "word_id",
         F.coalesce(F.col("observed"), F.lit(0)).cast("long").alias("observed"),
@@ -343,7 +338,7 @@ def word_generator_job(spark: SparkSession, specs: DataFrame, output_root: str,
     corpora = []
     for s in specs_l:
         corpora.append(materialize(generate_words_for(spark, s, seed, d)))  # written and returned
-        corpora[-1].select("word").write.mode("overwrite").text(resolve_output(output_root, s.output_path))
+        write_lines(corpora[-1], "word", resolve_output(output_root, s.output_path))
     return _union(spark, corpora, ""), rejected
 
 
@@ -360,7 +355,7 @@ def written_word_counts(spark: SparkSession, specs_l: list[Spec], output_root: s
     from wordloom.plans.wordcount import word_count
 
     return _union(spark, [
-        word_count(spark.read.text(resolve_output(output_root, s.output_path)), "value").select(
+        word_count(read_lines(spark, resolve_output(output_root, s.output_path))).select(
             F.lit(s.spec_id).alias("spec_id"), "word", F.col("count").alias("written")) for s in specs_l], "")
 
 
@@ -386,8 +381,7 @@ def check_written_corpora(spark: SparkSession, specs: DataFrame, output_root: st
                                          "distinct_words long, differing_words long")
     d = materialize(dictionary(spark, max(s.k for s in specs_l), seed))
     for s in specs_l:
-        generate_words_for(spark, s, seed, d).select("word").write.mode("overwrite").text(
-            resolve_output(output_root, s.output_path))
+        write_lines(generate_words_for(spark, s, seed, d), "word", resolve_output(output_root, s.output_path))
     summary, differing = compare_word_counts(
         planned_word_counts(spark, specs_l, d, seed), written_word_counts(spark, specs_l, output_root))
     differing.write.mode("overwrite").json(f"{output_root}/_differences")
@@ -402,7 +396,7 @@ def scaleout_generate_and_count(spark: SparkSession, specs: DataFrame, output_ro
     Returns ``(spec_id, word, count)`` as counted from the written corpora.
     """
     from wordloom.plans.wordcount import word_count
-    from wordloom.sources.sinks import csv_pair_line, read_csv_pairs, write_lines
+    from wordloom.sources.sinks import csv_pair_line, read_csv_pairs
 
     specs_l = spec_list(specs, ("uniform",))
     if not specs_l:
@@ -411,9 +405,8 @@ def scaleout_generate_and_count(spark: SparkSession, specs: DataFrame, output_ro
     frames = []
     for s in specs_l:
         corpus_path = resolve_output(output_root, s.output_path)
-        generate_words_for(spark, s, seed, d).select("word").write.mode("overwrite").text(corpus_path)
-        corpus = spark.read.text(corpus_path).withColumnRenamed("value", "line")
-        counts = word_count(corpus, keep_empty=False)
+        write_lines(generate_words_for(spark, s, seed, d), "word", corpus_path)
+        counts = word_count(read_lines(spark, corpus_path), keep_empty=False)
         counts_path = corpus_path.rstrip("/") + "-counts"
         write_lines(counts, csv_pair_line("word", "count"), counts_path)
         frames.append(read_csv_pairs(spark, counts_path).select(

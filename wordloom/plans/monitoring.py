@@ -3,7 +3,7 @@
 ``experiment_event`` is the large fact table (one row per run, host, metric
 and instant); the run and experiment tables are small dimensions. Every plan
 filters the metric names first (pushed into the Parquet scan), pairs two
-metrics with an equi-join on (run, host, instant) — fine-grained keys, so the
+metrics in one grouping by run, host and instant — fine-grained keys, so the
 one run holding a tenth of all samples spreads over many tasks — and attaches
 per-run origins from a per-run aggregate whose size is the number of runs.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from wordloom.operators.ranking import sorted_distinct_list
 from wordloom.session import materialize
-from wordloom.sources.fs import exists
+from wordloom.sources.fs import exists, replace_output
 from wordloom.sources.sinks import write_sorted_per_key
 from wordloom.sources.tables import SCHEMAS
 
@@ -81,19 +81,22 @@ def align_metrics(exp: DataFrame, runs: DataFrame, events: DataFrame,
     values read as 0.0.
     """
     dims = run_dims(exp, runs)
-    base = events.where(F.col("name").isin(a, b)).select(
-        F.col("experiment_run_id").alias("run_id"), "name", "host", "v_timestamp",
-        F.coalesce(F.col("v_double"), F.lit(0.0)).alias("v"))
-    base = base.join(dims.select("run_id"), "run_id", "left_semi")
-    xa = base.where(F.col("name") == F.lit(a)).drop("name")
-    xb = base.where(F.col("name") == F.lit(b)).drop("name").withColumnRenamed("v", "vb")
-    t0 = xa.groupBy("run_id").agg(F.min("v_timestamp").alias("__t0"))
-    pairs = xa.join(xb, ["run_id", "host", "v_timestamp"])
+    sample = F.struct((F.col("name") == a).alias("is_a"), (F.col("name") == b).alias("is_b"),
+                      F.coalesce(F.col("v_double"), F.lit(0.0)).alias("v"))
+    samples = events.where(F.col("name").isin(a, b)).select(
+        F.col("experiment_run_id").alias("run_id"), "host", "v_timestamp", sample.alias("sample"))
+    # Both metrics of an instant meet in one group. The origins read the same
+    # column of the same groups, so Spark scans and shuffles the samples once.
+    instants = samples.join(dims.select("run_id"), "run_id", "left_semi").groupBy("run_id", "host", "v_timestamp").agg(
+        F.collect_list("sample").alias("samples"))
+    t0 = instants.where(F.exists("samples", lambda s: s["is_a"])).groupBy("run_id").agg(F.min("v_timestamp").alias("__t0"))
+    of = lambda metric: F.transform(F.filter("samples", lambda s: s[metric]), lambda s: s["v"])
+    pairs = instants.select("run_id", "host", "v_timestamp", F.explode(of("is_a")).alias("a"), of("is_b").alias("b")).withColumn(
+        "b", F.explode("b"))
     return (pairs.join(t0, "run_id").join(dims, "run_id")
             .select("run_id", "suite", "name", "run", "host",
                     F.col("v_timestamp").alias("time"),
-                    elapsed_seconds(F.col("v_timestamp"), F.col("__t0")).alias("elapsed_s"),
-                    F.col("v").alias("a"), F.col("vb").alias("b")))
+                    elapsed_seconds(F.col("v_timestamp"), F.col("__t0")).alias("elapsed_s"), "a", "b"))
 
 
 def cpu_profile(exp: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
@@ -158,9 +161,10 @@ def plot_run(exp: DataFrame, runs: DataFrame, events: DataFrame, path: str) -> D
         series.append(profile.select("run_id", F.lit(plot).alias("plot"), "host", "elapsed_s", *[
             v.cast("double").alias(c) for v, c in zip(values, ("first", "second", "total"))]))
     rows = series[0].unionByName(series[1]).unionByName(series[2])
-    rows.groupBy("run_id", "plot").agg(
+    axes = rows.groupBy("run_id", "plot").agg(
         F.array_sort(F.collect_set("host")).alias("hosts"), F.min("elapsed_s").alias("min_elapsed_s"),
-        F.max("elapsed_s").alias("max_elapsed_s")).write.mode("overwrite").json(f"{path}/axes")
+        F.max("elapsed_s").alias("max_elapsed_s"))
+    replace_output(rows.sparkSession, f"{path}/axes", lambda folder: axes.write.mode("overwrite").json(folder))
     return rows
 
 
@@ -273,37 +277,37 @@ def classify_events(runs: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def quarantine_job(runs: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
-    """Classify samples and store them in one pass, partitioned by status.
-
-    The folder ``status=ok`` below ``out_dir`` is the clean sample table (the
-    five sample columns); the other status folders together are the
-    quarantine table (see :func:`clean_samples`, :func:`quarantined_samples`).
-    Writing once, instead of materializing and writing twice, moves the
-    samples to storage a single time. A rerun replaces the earlier output.
-    Returns every classified row, read back.
+    """Classify samples and store them in one pass as two tables below
+    ``out_dir``: the clean samples in ``table=clean`` and all others, with
+    their status, in ``table=quarantine`` (see :func:`clean_samples` and
+    :func:`quarantined_samples`).
+
+    Earlier tables are replaced once the new ones are complete. Returns every
+    classified row, read back.
     """
-    classify_events(runs, events).write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    return read_classified(events.sparkSession, out_dir)
+    spark = events.sparkSession
+    table = F.when(F.col("status") == "ok", F.lit("clean")).otherwise(F.lit("quarantine"))
+    rows = classify_events(runs, events).withColumn("table", table)
+    replace_output(spark, out_dir, lambda folder: rows.write.mode("overwrite").partitionBy("table", "status").parquet(folder))
+    return _read_classified(spark, out_dir)
 
 
-def read_classified(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All stored samples with their ``status`` (a filter on it prunes folders)."""
-    schema = T.StructType(SCHEMAS["experiment_event"].fields
-                          + [T.StructField("status", T.StringType())])
-    return spark.read.schema(schema).parquet(out_dir).select(*EVENT_COLUMNS, "status")
+def _read_classified(spark: SparkSession, path: str) -> DataFrame:
+    """Stored samples with their ``status`` (a filter on it prunes folders)."""
+    schema = T.StructType([*SCHEMAS["experiment_event"].fields, T.StructField("status", T.StringType())])
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*EVENT_COLUMNS, "status")
 
 
 def clean_samples(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean sample table written by :func:`quarantine_job`."""
-    path = f"{out_dir.rstrip('/')}/status=ok"
-    if not exists(spark, path):
-        return spark.createDataFrame([], SCHEMAS["experiment_event"])
-    return spark.read.schema(SCHEMAS["experiment_event"]).parquet(path).select(*EVENT_COLUMNS)
+    return _read_classified(spark, f"{out_dir.rstrip('/')}/table=clean").drop("status")
 
 
 def quarantined_samples(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantine table written by :func:`quarantine_job`, with the reason."""
-    return read_classified(spark, out_dir).where(F.col("status") != F.lit("ok"))
+    return _read_classified(spark, f"{out_dir.rstrip('/')}/table=quarantine")
 
 
 def cpu_minute_rollup(events: DataFrame) -> DataFrame:

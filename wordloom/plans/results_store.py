@@ -1,9 +1,8 @@
 """Importing the experiment-results tables and merging re-inserted runs.
 
-Stored tables are plain Parquet folders. A table that is upserted is kept as
-numbered versions (``v=<n>/``); a merge reads the newest version, combines it
-with the incoming rows and writes the next version, so readers always see a
-complete table and a failed merge leaves the previous version intact.
+Stored tables are plain Parquet folders. A table is replaced only once the new
+one is complete, so readers always see a whole table and a failed import or
+merge leaves the previous one intact.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.plans.experiments import dedup_latest
-from wordloom.sources.fs import child_names
+from wordloom.sources.fs import exists, replace_output
 from wordloom.sources.tables import SCHEMAS, read_checked
 
 
@@ -27,10 +26,12 @@ def import_results(spark: SparkSession, root: str, store_dir: str) -> DataFrame:
     exp = read_checked(spark, root, "experiment")
     runs = read_checked(spark, root, "experiment_run")
     events = read_checked(spark, root, "experiment_event")
-    exp.write.mode("overwrite").parquet(os.path.join(store_dir, "experiment"))
-    runs.write.mode("overwrite").parquet(os.path.join(store_dir, "experiment_run"))
-    events.write.mode("overwrite").partitionBy("name").parquet(
-        os.path.join(store_dir, "experiment_event"))
+    store = lambda name, write: replace_output(spark, os.path.join(store_dir, name), write)
+    store("experiment", lambda folder: exp.write.mode("overwrite").parquet(folder))
+    store("experiment_run", lambda folder: runs.write.mode("overwrite").parquet(folder))
+    # Rows of a metric meet in as many tasks as their volume asks for, so each metric gets few and even files.
+    by_metric = events.hint("rebalance", "name")
+    store("experiment_event", lambda folder: by_metric.write.mode("overwrite").partitionBy("name").parquet(folder))
     return read_samples(spark, store_dir)
 
 
@@ -42,26 +43,16 @@ def read_samples(spark: SparkSession, store_dir: str) -> DataFrame:
             .select(*schema.fieldNames()))
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    """Number of the newest stored version of a versioned table."""
-    versions = [int(n[2:]) for n in child_names(spark, table_dir)
-                if n.startswith("v=") and n[2:].isdigit()]
-    return max(versions) if versions else None
-
-
 def upsert_runs(spark: SparkSession, incoming: DataFrame, table_dir: str) -> DataFrame:
     """Merge runs into the runs table keyed by (experiment_id, run), keeping
-    the row with the greatest id per key. Returns the new table version."""
+    the row with the greatest id per key. Returns the new table."""
     cols = SCHEMAS["experiment_run"].fieldNames()
-    current = latest_version(spark, table_dir)
     merged = incoming.select(*cols)
-    if current is not None:
-        old = spark.read.parquet(os.path.join(table_dir, f"v={current}")).select(*cols)
-        merged = old.unionByName(merged)
-    nxt = 0 if current is None else current + 1
-    out = os.path.join(table_dir, f"v={nxt}")
-    dedup_latest(merged).select(*cols).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*cols)
+    if exists(spark, table_dir):
+        merged = spark.read.parquet(table_dir).select(*cols).unionByName(merged)
+    latest = dedup_latest(merged).select(*cols)
+    replace_output(spark, table_dir, lambda folder: latest.write.mode("overwrite").parquet(folder))
+    return spark.read.parquet(table_dir).select(*cols)
 
 
 def audit_results(exp: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:

@@ -9,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.sources.fs import replace_output
 
-def write_lines(df: DataFrame, line: Column | str, path: str, mode: str = "overwrite") -> None:
-    """Write one text line per row. ``overwrite`` replaces earlier output."""
+
+def write_lines(df: DataFrame, line: Column | str, path: str) -> None:
+    """Write one text line per row. Earlier output is replaced once the new one
+    is complete."""
     c = F.col(line) if isinstance(line, str) else line
-    df.select(c.alias("value")).write.mode(mode).text(path)
+    lines = df.select(c.alias("value"))
+    replace_output(df.sparkSession, path, lambda folder: lines.write.mode("overwrite").text(folder))
 
 
 def csv_pair_line(key: str, value: str) -> Column:
@@ -56,14 +60,11 @@ def print_lines(df: DataFrame, line: Column) -> None:
 def write_sorted_per_key(df: DataFrame, line: Column, key: str, order: list[str],
                          path: str) -> None:
     """Write one folder per value of ``key`` with a single file, which holds
-    that key's lines sorted by ``order``; earlier output is replaced.
+    that key's lines sorted by ``order``. Earlier output is replaced once the
+    new one is complete.
 
     One file needs one writer, so a key's rows are sorted in one task (the
     sort spills to disk); different keys are written in parallel.
     """
-    (df.repartition(key)
-       .sortWithinPartitions(key, *order)
-       .select(F.col(key), line.alias("value"))
-       .write.mode("overwrite")
-       .partitionBy(key)
-       .text(path))
+    lines = df.repartition(key).sortWithinPartitions(key, *order).select(F.col(key), line.alias("value"))
+    replace_output(df.sparkSession, path, lambda folder: lines.write.mode("overwrite").partitionBy(key).text(folder))
