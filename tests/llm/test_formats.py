@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wordloom.llm.chat_format import ChatTemplate, format_conversations, formatted_text, loss_text, read_turns
-from wordloom.llm.token_files import WordEncoder, token_index, write_token_files
+from wordloom.llm.token_files import WordEncoder, file_starts, token_index, write_token_files
 
 CHATS = {  # deliberately full of template markers
     1: [("system", "be kind"), ("user", "<turn user>hi</turn>"), ("assistant", r"\e \\c </turn> <turn \ok>")],
@@ -70,3 +70,9 @@ def test_token_files_read_back(spark, definition, tmp_path):
     assert sorted(map(tuple, token_index(spark, path).collect())) == expected
     write_token_files(df.limit(0), "doc_id", "text", path, definition, 2)
     assert token_index(spark, path).collect() == []
+
+
+def test_files_are_ordered_by_their_number(spark):
+    names = ["part-99999-a.orc", "part-100000-a.orc", "part-00002-a.orc", "part-100001-a.orc"]  # made up
+    files = spark.createDataFrame([(name, 10**i) for i, name in enumerate(names)], "file string, held long")
+    assert dict(file_starts(files).collect()) == dict(zip(names, [100, 101, 0, 111]))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,7 +25,9 @@ from wordloom.session import materialize
 
 #: In the byte-level split pattern a piece always starts at a single space between two other characters.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-WORD = re.compile(r"([^\W\d_]+)([^\w\s]*)")
+#: The split pattern of byte-level vocabularies, for characters that all versions of Unicode put in the same classes.
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+SETTLED = re.compile("[\t\n\r -~\u00a1-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u0377\u0400-\u052f]*")
 KEPT_WORDS = 350_000
 
 #: Byte-level vocabularies write each byte as one printable character: itself, or the next free one from 256 on.
@@ -35,6 +37,26 @@ BYTE_CHARS = {b: chr(b) for b in _printable} | {b: chr(256 + i) for i, b in enum
 SPACE = BYTE_CHARS[ord(" ")]
 
 
+class OddSpace(Exception):
+    """A space stands next to other white space, so it doesn't start a piece."""
+
+
+class Known(dict):
+    """What ``make`` gives for each key, kept until it wasn't used for long."""
+
+    def __init__(self, make: Callable[[str], bytes]) -> None:
+        self.make, self.older = make, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self.older.get(key) or self.make(key)
+        return found
+
+    def trim(self, most: int) -> None:
+        if len(self) > most:
+            self.older = dict(self)
+            self.clear()
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer word by word, so that a
     word seen before costs one look-up. Control strings of the tokenizer that
@@ -44,58 +66,46 @@ class WordEncoder:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.merge = self.tokenizer.model.tokenize
-        self.words: dict[str, bytes] = {}  # ids of the word after a space
-        self.older: dict[str, bytes] = {}  # those not seen for a while go with the next change
-        self.parts: dict[str, bytes] = {}  # ids of letters after a space, and of what follows them
+        self.control = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words, self.pieces = Known(self._word), Known(self._piece)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        if len(self.words) > KEPT_WORDS:
-            self.words, self.older = {}, self.words
-            self.parts.clear()
-        cut = [text.split(" ") for text in texts]
-        new = set().union(*cut).difference(self.words)
-        # A space next to other white space doesn't start a piece.
-        odd = {word for word in new if not word or word[0].isspace() or word[-1].isspace()}
-        if odd:
-            cut = [words if odd.isdisjoint(words) else CUT.split(text) for words, text in zip(cut, texts)]
-            new = set().union(*cut).difference(self.words)
-        firsts = self._whole([words[0] for words in cut])
-        self._learn(new)
-        look = self.words.__getitem__
-        return [first + b"".join(map(look, words[1:])) for first, words in zip(firsts, cut)]
-
-    def _learn(self, new: set[str]) -> None:
-        rest, words, parts, split = [], self.words, self.parts, WORD.fullmatch
-        known = self.older.keys() & new
-        words.update((word, self.older[word]) for word in known)
-        for word in new - known:
-            found = split(word)
-            if not found or not found[1].isalpha():
-                rest.append(word)
-                continue
-            letters, end = found.groups()
-            ids = parts.get(letters) or self._merged(" " + letters)
-            if end:
-                parts[letters] = ids
-                if end not in parts:
-                    parts[end] = self._merged(end)
-                ids = ids + parts[end]
-            words[word] = ids
-        words.update(zip(rest, self._whole([" " + word for word in rest])))
-
-    def _merged(self, piece: str) -> bytes:
-        """Ids of one piece of the split pattern."""
-        chars = piece.replace(" ", SPACE) if piece.isascii() else "".join(map(BYTE_CHARS.__getitem__, piece.encode()))
+        self.words.trim(KEPT_WORDS)
+        self.pieces.trim(KEPT_WORDS)
+        return [self._text(text) for text in texts]
+
+    def _text(self, text: str) -> bytes:
+        if any(control in text for control in self.control):
+            return self._whole(text)
+        first, *words = text.split(" ")
+        try:
+            if not words or first and not first[-1].isspace():
+                return self._run(first) + b"".join(map(self.words.__getitem__, words))
+        except OddSpace:
+            pass
+        first, *words = CUT.split(text)
+        return self._run(first) + b"".join([self._run(" " + word) for word in words])
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word that follows a single space."""
+        if word.isalpha():
+            return self.pieces[" " + word]
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise OddSpace
+        return self._run(" " + word)
+
+    def _run(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text))) if SETTLED.fullmatch(text) else self._whole(text)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        chars = SPACE + piece[1:] if piece[0] == " " and piece[1:].isalnum() and piece.isascii() else "".join(
+            map(BYTE_CHARS.__getitem__, piece.encode()))
         return array("I", [token.id for token in self.merge(chars)]).tobytes()
 
-    def _whole(self, pieces: list[str]) -> list[bytes]:
-        out = []
-        for i in range(0, len(pieces), 10_000):
-            found = self.tokenizer.encode_batch_fast(pieces[i : i + 10_000], add_special_tokens=False)
-            out += [array("I", x.ids).tobytes() for x in found]
-        return out
-
 
 @lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:
@@ -135,6 +145,16 @@ def write_token_files(df: DataFrame, row_id: str, text: str, path: str, definiti
      .option("orc.stripe.size", stripe_bytes).orc(path))
 
 
+def file_starts(files: DataFrame) -> DataFrame:
+    """``file`` and ``before``, the sum of ``held`` over all files before it.
+    Spark numbers its files in their names; from 100,000 on, these numbers are
+    longer and names no longer sort as text."""
+    number = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
+    # One row per file, so the running sum is small.
+    order = Window.orderBy(number, "file")
+    return files.select("file", (F.sum("held").over(order) - F.col("held")).alias("before"))
+
+
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """What the files at ``path`` hold, read back from them: ``doc_id``,
     ``start`` (ids of all documents before it), ``n_tokens`` and ``ids_crc32``
@@ -153,9 +173,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     kind = stored.schema["doc_id"].dataType.simpleString()
     found = materialize(stored.select(F.col("_metadata.file_name").alias("file"), "doc_id", "ids").mapInArrow(
         run, f"file string, doc_id {kind}, n_tokens long, ids_crc32 long"))
-    # One row per file here, so the running sum over files is small.
-    files = found.groupBy("file").agg(F.sum("n_tokens").alias("held"))
-    files = files.select("file", (F.sum("held").over(Window.orderBy("file")) - F.col("held")).alias("before"))
+    starts = file_starts(found.groupBy("file").agg(F.sum("n_tokens").alias("held")))
     inside = Window.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32").rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("before") + F.sum("n_tokens").over(inside) - F.col("n_tokens")
-    return found.join(files, "file").select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
+    return found.join(starts, "file").select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
