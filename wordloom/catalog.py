@@ -20,6 +20,7 @@ from wordloom.plans import generator as gen
 from wordloom.plans import load_states
 from wordloom.plans import monitoring as mon
 from wordloom.plans import palindromes as pal
+from wordloom.plans import rankings
 from wordloom.plans import results_store as store
 from wordloom.plans import semordnilaps as sem
 from wordloom.plans import wordcount as wc
@@ -117,6 +118,11 @@ def word_associations(spark: SparkSession, root: str) -> DataFrame:
     return wc.word_associations(_prose(spark, root))
 
 
+def file_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that best set each prose file apart from the others."""
+    return rankings.file_keywords(_prose(spark, root))
+
+
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct words."""
     return est.approx_distinct_words(_prose(spark, root))
@@ -463,6 +469,19 @@ def results_store_audit(spark: SparkSession, root: str) -> DataFrame:
     return store.audit_results(*_results(spark, root))
 
 
+def results_store_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of a repaired results store: one entry per experiment and run, no
+    orphans and no repeated samples, with all that left set aside."""
+    return store.repair_results(*_results(spark, root), output_dir(spark, "repaired_store", root))
+
+
+def solution_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Speed of the palindrome and semordnilap solutions, compared fairly over
+    suites that each ran only some of them."""
+    exp, runs, _ = _results(spark, root)
+    return rankings.rank_solutions(exp, runs)
+
+
 # ---------------------------------------------------------------------------
 # monitor samples
 
@@ -576,6 +595,14 @@ def run_resource_totals(spark: SparkSession, root: str) -> DataFrame:
     return mon.run_resource_totals(*_results(spark, root))
 
 
+def cluster_load_profile(spark: SparkSession, root: str) -> DataFrame:
+    """CPU, disk and network of all hosts of a run together, in steps of ten
+    seconds; exports one series per run."""
+    load = materialize(mon.cluster_load(*_results(spark, root)))
+    mon.export_cluster_load(load, output_dir(spark, "cluster_load", root))
+    return load
+
+
 # ---------------------------------------------------------------------------
 # scale-out experiments of two engines
 

@@ -226,28 +226,74 @@ def run_resource_summary(exp: DataFrame, runs: DataFrame, events: DataFrame) ->
         mean("read", "read_n").alias("read_mean"), mean("write", "write_n").alias("write_mean"), "net_peak_kb")
 
 
-def run_resource_totals(exp: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
-    """What each run with samples used in all: CPU seconds of fully busy
-    hosts, and bytes read, written, sent and received.
+#: metrics that add up to what a run used, by the resource
+RESOURCES = {"cpu": (CPU_USR, CPU_SYS), "read": (DISK_READ,), "written": (DISK_WRITE,), "sent": (NET_SEND,), "received": (NET_RECV,)}
+
+
+def held_rates(events: DataFrame) -> DataFrame:
+    """``run_id``, ``host``, ``name``, ``rate``, ``since`` and ``until``: every
+    value of the resource metrics with the time it holds for, in microseconds.
 
     A value is the mean rate since the sample before it (of the same run, host
-    and metric), so it counts for that time; the first one counts for none.
-    Copies of a sample count once and null values are left out.
+    and metric), so ``since`` is null for the first one. Copies of a sample
+    count once and null values are left out.
     """
-    metrics = {"cpu_s": (CPU_USR, CPU_SYS), "read_bytes": (DISK_READ,), "written_bytes": (DISK_WRITE,),
-               "sent_bytes": (NET_SEND,), "received_bytes": (NET_RECV,)}
-    used = [m for names in metrics.values() for m in names]
+    used = [m for names in RESOURCES.values() for m in names]
     rates = events.where(F.col("name").isin(used) & F.col("v_double").isNotNull()).groupBy(*EVENT_KEY).agg(
         F.min("v_double").alias("rate"))
     series = Window.partitionBy("experiment_run_id", "host", "name").orderBy("v_timestamp")
-    seconds = (F.unix_micros("v_timestamp") - F.unix_micros(F.lag("v_timestamp").over(series))) / 1e6
-    amounts = rates.withColumn("amount", F.col("rate") * seconds)
-    total = lambda names: F.sum(F.when(F.col("name").isin(*names), F.col("amount")))
-    sums = amounts.groupBy(F.col("experiment_run_id").alias("run_id")).agg(
-        *[(total(m) / (100.0 if c == "cpu_s" else 1.0)).alias(c) for c, m in metrics.items()])
+    return rates.select(F.col("experiment_run_id").alias("run_id"), "host", "name", "rate",
+                        F.unix_micros(F.lag("v_timestamp").over(series)).alias("since"), F.unix_micros("v_timestamp").alias("until"))
+
+
+def _resource_sums(amount: Column) -> list[Column]:
+    """Sums of ``amount`` over the metrics of each resource; CPU in whole hosts."""
+    return [(F.sum(F.when(F.col("name").isin(*metrics), amount)) / (100.0 if resource == "cpu" else 1.0)).alias(resource)
+            for resource, metrics in RESOURCES.items()]
+
+
+def run_resource_totals(exp: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
+    """What each run with samples used in all: CPU seconds of fully busy
+    hosts, and bytes read, written, sent and received (see
+    :func:`held_rates`)."""
+    seconds = (F.col("until") - F.col("since")) / 1e6
+    sums = held_rates(events).groupBy("run_id").agg(*_resource_sums(F.col("rate") * seconds))
     sampled = events.select(F.col("experiment_run_id").alias("run_id")).distinct()
     return run_dims(exp, runs).join(sampled, "run_id", "left_semi").join(sums, "run_id", "left").select(
-        "run_id", "suite", "name", "run", *metrics)
+        "run_id", "suite", "name", "run", F.col("cpu").alias("cpu_s"), *[F.col(r).alias(f"{r}_bytes") for r in RESOURCES if r != "cpu"])
+
+
+def cluster_load(exp: DataFrame, runs: DataFrame, events: DataFrame, step: int = 10) -> DataFrame:
+    """How busy all hosts of a run were together, per step of ``step`` seconds
+    since its first sample: ``run_id``, ``elapsed_s``, ``hosts``, ``cpu`` (busy
+    hosts) and ``read``, ``written``, ``sent`` and ``received`` (bytes a second).
+
+    A value counts for the part of each step in which it holds, time without a
+    value as 0, so the steps add up to :func:`run_resource_totals`. A resource
+    without a value in a step is null, and steps without any have no row.
+    """
+    size = step * 1_000_000
+    samples = events.join(run_dims(exp, runs).select(F.col("run_id").alias("experiment_run_id")), "experiment_run_id", "left_semi")
+    zero = samples.groupBy(F.col("experiment_run_id").alias("run_id")).agg(F.unix_micros(F.min("v_timestamp")).alias("zero"))
+    held = held_rates(samples).where("since IS NOT NULL").join(zero, "run_id").select(
+        "run_id", "host", "name", "rate", (F.col("since") - F.col("zero")).alias("since"), (F.col("until") - F.col("zero")).alias("until"))
+    steps = held.withColumn("step", F.explode(F.sequence(F.expr(f"since div {size}"), F.expr(f"(until - 1) div {size}"))))
+    inside = F.least("until", (F.col("step") + 1) * size) - F.greatest("since", F.col("step") * size)
+    # First per host, so that a busy step of a long run is folded before its hosts meet.
+    hosts = steps.groupBy("run_id", "step", "host").agg(*_resource_sums(F.col("rate") * inside / float(size)))
+    return hosts.groupBy("run_id", (F.col("step") * step).alias("elapsed_s")).agg(
+        F.count(F.lit(1)).alias("hosts"), *[F.sum(r).alias(r) for r in RESOURCES])
+
+
+#: line layout of the plot data of a run's load; a missing value is a dash
+LOAD_COLUMNS = ("elapsed_s", "hosts", *RESOURCES)
+
+
+def export_cluster_load(load: DataFrame, path: str) -> None:
+    """Write one series per run below ``path`` (``run_id=<id>/``) in order of
+    time, as fixed-width columns; earlier output is replaced."""
+    line = F.concat(*[F.rpad(F.coalesce(F.col(c).cast("string"), F.lit("-")), 26, " ") for c in LOAD_COLUMNS])
+    write_sorted_per_key(load, line, "run_id", ["elapsed_s"], path)
 
 
 def dedup_events(events: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wordloom.plans.experiments import dedup_latest
 from wordloom.sources.fs import exists, replace_output
@@ -79,3 +80,60 @@ def audit_results(exp: DataFrame, runs: DataFrame, events: DataFrame) -> DataFra
         found("samples_without_run", sampled.join(runs, "id", "left_anti")),
     ]
     return reduce(DataFrame.unionByName, findings).distinct()
+
+
+def repair_results(exp: DataFrame, runs: DataFrame, events: DataFrame, store_dir: str) -> DataFrame:
+    """Write a results store that reports can trust, and return its runs with
+    their suite, experiment and number of samples.
+
+    Experiments that share suite and name become one, under the smallest id,
+    and their runs follow. Runs of no experiment leave, and of those that share
+    experiment and run number all but the greatest id. Samples of no remaining
+    run leave, and all but one of equal (run, metric, host, instant).
+
+    Each table lies in ``<table>/table=kept`` below ``store_dir`` and what left
+    it, as it was, in ``<table>/table=set_aside/reason=<why>``. Nothing is lost:
+    both together are the input. Earlier output is replaced.
+    """
+    first = exp.groupBy("suite", "name").agg(F.min("id").alias("first"))
+    named = exp.join(first, ["suite", "name"])
+    _store_parts(named.select(*exp.columns, F.when(F.col("id") > F.col("first"), "repeated_experiment").alias("reason")),
+                 f"{store_dir}/experiment")
+
+    moved = runs.join(named.select(F.col("id").alias("experiment_id"), "first"), "experiment_id", "left")
+    last = moved.where("first IS NOT NULL").groupBy("first", "run").agg(F.max("id").alias("last"))
+    why = F.when(F.col("first").isNull(), "unknown_experiment").when(F.col("id") < F.col("last"), "superseded_run")
+    judged = moved.join(last, ["first", "run"], "left").withColumn("reason", why)
+    # Runs that stay belong to the remaining experiment now; those that left are kept as they were.
+    judged = judged.withColumn("experiment_id", F.when(F.col("reason").isNull(), F.col("first")).otherwise(F.col("experiment_id")))
+    _store_parts(judged.select(*runs.columns, "reason"), f"{store_dir}/experiment_run")
+    kept = read_repaired(runs.sparkSession, store_dir, "experiment_run")
+
+    known = kept.select(F.col("id").alias("experiment_run_id"), F.lit(True).alias("known"))
+    # Groups are as small as one sample and its copies.
+    copy = F.row_number().over(Window.partitionBy("experiment_run_id", "name", "host", "v_timestamp").orderBy(F.desc("v_double")))
+    why = F.when(F.col("known").isNull(), "no_such_run").when(F.col("copy") > 1, "repeated_sample")
+    _store_parts(events.withColumn("copy", copy).join(known, "experiment_run_id", "left").select(*events.columns, why.alias("reason")),
+                 f"{store_dir}/experiment_event")
+    samples = read_repaired(runs.sparkSession, store_dir, "experiment_event").groupBy(
+        F.col("experiment_run_id").alias("run_id")).agg(F.count(F.lit(1)).alias("samples"))
+
+    names = read_repaired(runs.sparkSession, store_dir, "experiment").select(F.col("id").alias("experiment_id"), "suite", "name")
+    return kept.withColumnRenamed("id", "run_id").join(names, "experiment_id").join(samples, "run_id", "left").select(
+        "run_id", "experiment_id", "suite", "name", "run", "time", "exit_code", F.coalesce("samples", F.lit(0)).alias("samples"))
+
+
+def _store_parts(rows: DataFrame, path: str) -> None:
+    """Store rows without a ``reason`` apart from the others, in one pass."""
+    table = F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("set_aside"))
+    parts = rows.select("*", table.alias("table"))
+    replace_output(rows.sparkSession, path, lambda folder: parts.write.mode("overwrite").partitionBy("table", "reason").parquet(folder))
+
+
+def read_repaired(spark: SparkSession, store_dir: str, name: str, part: str = "kept") -> DataFrame:
+    """A table written by :func:`repair_results`: what it kept or, with the
+    ``reason``, what it ``set_aside``. Metrics keep their name."""
+    schema, path = SCHEMAS[name], f"{store_dir}/{name}/table={part}"
+    if part == "set_aside":
+        schema = StructType([*schema.fields, StructField("reason", StringType())])
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames()) if exists(spark, path) else spark.createDataFrame([], schema)
