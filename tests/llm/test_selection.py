@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wordloom.llm.decontamination import find_items
 from wordloom.llm.language import identified, learn
 from wordloom.llm.mixing import mix_sources, temperature_mix
-from wordloom.llm.quality import score_documents
+from wordloom.llm.quality import prior_weight, score_documents
 from wordloom.llm.sharding import communication_matrix, hypergeometric, shard_rows
 
 
@@ -94,6 +94,36 @@ def test_quality_uses_the_text_and_the_site(spark):
     assert score_documents(df.limit(0), known, "doc_id", "text", "source", "lang", "quality").collect() == []
 
 
+def test_sites_are_shrunk_by_the_measured_spread(spark):
+    rng = np.random.default_rng(0)
+    sites = rng.normal(0.5, 0.1, 400)  # true means
+    rows = [(i, float(p)) for i, site in enumerate(sites) for p in rng.normal(site, 0.05, int(rng.integers(2, 12)))]
+    groups = spark.createDataFrame(rows, "host int, p double").groupBy("host").agg(
+        F.sum("p").alias("host_sum"), F.sum(F.col("p") * F.col("p")).alias("host_squares"), F.count(F.lit(1)).alias("host_n"))
+    weight = prior_weight(groups, "host", F.lit(0.5))
+    assert weight == pytest.approx(0.05**2 / 0.1**2, rel=0.2)
+    drawn = {r.host: (r.host_sum + weight * 0.5) / (r.host_n + weight) for r in groups.collect()}
+    assert np.std([drawn[i] - site for i, site in enumerate(sites)]) < 0.03
+    alike = groups.withColumn("host_sum", F.col("host_n") * 0.5).withColumn("host_squares", F.col("host_n") * 0.3)
+    assert prior_weight(alike, "host", F.lit(0.5)) == 1e6  # no site differs
+
+
+def test_site_scores_equal_a_plain_calculation(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(prose(rng, 30)) + ("." if i % 2 else " |"), f"h{i % 7}", "s") for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    known = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    found = {r.doc_id: r for r in score_documents(df, known, "doc_id", "text", "source", "lang", "quality").collect()}
+    p = {i: found[i].text_score for i in found}
+    mean, hosts = np.mean(list(p.values())), [[p[i] for i in range(200) if i % 7 == h] for h in range(7)]
+    inside = sum(np.var(h) * len(h) for h in hosts) / (200 - 7)
+    real = (sum(len(h) * (np.mean(h) - mean) ** 2 for h in hosts) - 7 * inside) / 200
+    weight = min(1e6, max(0.01, inside / real)) if real > 0 else 1e6
+    for i in range(200):
+        h = hosts[i % 7]
+        assert found[i].host_score == pytest.approx((sum(h) - p[i] + weight * mean) / (len(h) - 1 + weight))
+
+
 def test_temperature():
     entropy = lambda ws: -sum(w * math.log(w) for w in ws if w)
     assert entropy(temperature_mix([900, 90, 10], target_entropy=0.8).weights) == pytest.approx(0.8)

@@ -105,7 +105,7 @@ def learn(df: DataFrame, row_id: str, text: str, language: str, *, per_language:
     return LanguageModel(languages, known, rows[marks], weights.astype("f4"))
 
 
-def identified(text: str, model: LanguageModel) -> Column:
+def identified(text: Column | str, model: LanguageModel) -> Column:
     """A struct of ``language`` and ``score`` (0 to 1) for the column ``text``.
     The language is ``und``, with score 0, if the text is null or has no
     letter, or if the model knows no language. Equal scores go to the language
@@ -123,4 +123,5 @@ def identified(text: str, model: LanguageModel) -> Column:
                 best[rows], score[rows] = found.argmax(axis=1), found.max(axis=1)
             yield pd.DataFrame({"language": names[best], "score": np.clip(score, 0, 1)})
 
-    return run(F.when(F.col(text).rlike(r"\p{L}"), F.col(text)))
+    text = F.col(text) if isinstance(text, str) else text
+    return run(F.when(text.rlike(r"\p{L}"), text))

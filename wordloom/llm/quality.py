@@ -95,13 +95,15 @@ def score_documents(df: DataFrame, labels: DataFrame, row_id: str, text: str, ho
 
     kinds = [f"{name} {rows.schema[name].dataType.simpleString()}" for name in ("id", "host", "section")]
     scored = materialize(rows.mapInPandas(score, ", ".join([*kinds, "p double"])))
-    sections = scored.groupBy("host", "section").agg(F.sum("p").alias("section_sum"), F.count(F.lit(1)).alias("section_n"))
-    hosts = sections.groupBy("host").agg(F.sum("section_sum").alias("host_sum"), F.sum("section_n").alias("host_n"))
+    sections = scored.groupBy("host", "section").agg(F.sum("p").alias("section_sum"), F.sum(F.col("p") * F.col("p")).alias("section_squares"),
+                                                    F.count(F.lit(1)).alias("section_n"))
+    hosts = sections.groupBy("host").agg(F.sum("section_sum").alias("host_sum"), F.sum("section_squares").alias("host_squares"),
+                                         F.sum("section_n").alias("host_n"))
     overall = hosts.agg(F.sum("host_sum").alias("s"), F.sum("host_n").alias("n")).first()
     mean = min(max((overall.s or 0) / max(overall.n or 0, 1), 1e-3), 1 - 1e-3)
-    host_weight = prior_weight(hosts, "host_sum", "host_n", F.lit(mean), mean)
+    host_weight = prior_weight(hosts, "host", F.lit(mean))
     both = materialize(sections.alias("s").join(hosts.alias("h"), F.col("s.host").eqNullSafe(F.col("h.host"))).select("s.*", "host_sum", "host_n"))
-    section_weight = prior_weight(both, "section_sum", "section_n", F.col("host_sum") / F.col("host_n"), mean)
+    section_weight = prior_weight(both, "section", F.col("host_sum") / F.col("host_n"))
 
     # A document doesn't count in its own prior.
     near = lambda total, n, prior, weight: (F.col(total) - F.col("p") + weight * prior) / (F.col(n) - 1 + weight)
@@ -115,14 +117,19 @@ def score_documents(df: DataFrame, labels: DataFrame, row_id: str, text: str, ho
                          (F.col("quality") >= 0.5).alias("keep"))
 
 
-def prior_weight(groups: DataFrame, total: str, n: str, centre: Column, mean: float) -> float:
-    """How many documents the level above counts for. The groups' means spread
-    around ``centre`` by chance and by real differences; the less the latter,
-    the more the prior weighs (method of moments)."""
-    off = F.pow(F.col(total) / F.col(n) - centre, 2)
-    found = groups.agg(F.sum(F.col(n) * off).alias("spread"), F.sum(n).alias("n"), F.count(F.lit(1)).alias("groups")).first()
-    if not found.n:
+def prior_weight(groups: DataFrame, level: str, centre: Column) -> float:
+    """How many documents the level above counts for: the variance of scores
+    within groups over that of the groups' true means around ``centre``.
+
+    Both come from sums over the groups (``<level>_sum``, ``_squares``, ``_n``).
+    The means spread by chance as well, by the variance within a group over its
+    size, which is taken off.
+    """
+    total, squares, n = (F.col(f"{level}_{part}") for part in ("sum", "squares", "n"))
+    found = groups.agg(F.sum(squares - total * total / n).alias("inside"), F.sum(n * F.pow(total / n - centre, 2)).alias("spread"),
+                       F.sum(n).alias("n"), F.count(F.lit(1)).alias("groups")).first()
+    if not found.n or found.n == found.groups:
         return 1.0
-    chance = mean * (1 - mean)
-    real = (found.spread - found.groups * chance) / found.n
-    return float(min(1e6, max(1.0, chance / real - 1))) if real > 0 else 1e6
+    inside = max(found.inside, 0.0) / (found.n - found.groups)
+    real = (found.spread - found.groups * inside) / found.n
+    return float(min(1e6, max(0.01, inside / real))) if real > 0 else 1e6
