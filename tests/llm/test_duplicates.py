@@ -34,6 +34,8 @@ def test_exact_copies(spark, texts, keep):
     expected = {i: (best(ids), len(ids), i == best(ids), hashlib.sha256(t.encode()).hexdigest()) for t, ids in groups.items() for i in ids}
     found = find_copies(table(spark, texts), "doc_id", "text", keep=keep).collect()
     assert {r[0]: tuple(r[1:]) for r in found} == expected and len(found) == len(texts)
+    if len(texts) > 1000:
+        assert sorted(find_copies(table(spark, texts), "doc_id", "text", keep=keep, pieces=3).collect()) == sorted(found)
 
 
 def brute_fingerprint(text, words):

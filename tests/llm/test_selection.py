@@ -144,6 +144,14 @@ def test_mixed_sources_meet_their_weights(spark):
     assert mix_sources(df.limit(0), "doc_id", "source", "text").collect() == []
 
 
+def test_the_number_of_blocks_changes_no_share(spark):
+    df = spark.createDataFrame([(i, "w " * (1 + i % 7), "big" if i % 10 else "small") for i in range(2000)], "doc_id long, text string, source string")
+    tokens = lambda blocks: {r.source: r.n for r in mix_sources(df, "doc_id", "source", "text", max_repeats=2.5, blocks=blocks).groupBy("source").agg(
+        F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
+    few, many = tokens(4), tokens(3000)
+    assert few.keys() == many.keys() and all(abs(few[s] - many[s]) <= 7 for s in few)
+
+
 def test_hypergeometric_draws():
     rng = random.Random(0)
     draws = [hypergeometric(rng, 30, 100, 20) for _ in range(20_000)]

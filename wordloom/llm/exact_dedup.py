@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wordloom.session import materialize
 
 HEAD = 32  # characters
+PART_ROWS = 1_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -26,7 +27,7 @@ def normalised(text: str) -> Column:
 
 
 def find_copies(df: DataFrame, row_id: str, text: str, *, keep: str = "smallest", frequent_share: float = 0.001,
-                pieces: int = 64) -> DataFrame:
+                pieces: int | None = None) -> DataFrame:
     """One row per row of ``df``: its id, ``keep_id`` (the id that stays of
     all rows with an equal text), ``group_size``, ``kept`` and ``text_sha256``
     (hex digest of the normalised text).
@@ -34,8 +35,9 @@ def find_copies(df: DataFrame, row_id: str, text: str, *, keep: str = "smallest"
     ``keep`` is ``smallest`` or ``largest``. Null texts equal empty ones. Rows
     that repeat an id are counted each, and all of them are kept if their id
     is; a null id is kept only if the group has no other. A text that more
-    than ``frequent_share`` of the rows have is sorted in ``pieces`` parts. An
-    empty table gives an empty result.
+    than ``frequent_share`` of the rows have is sorted in ``pieces`` parts (by
+    default 64, or more so that a part has a million rows at most). An empty
+    table gives an empty result.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
@@ -45,7 +47,8 @@ def find_copies(df: DataFrame, row_id: str, text: str, *, keep: str = "smallest"
 
     # At most 1 / frequent_share texts can be frequent: a bounded list.
     counts = rows.groupBy(code.alias("code")).count()
-    least = max(1000, int(df.count() * frequent_share))
+    size = df.count()
+    least, pieces = max(1000, int(size * frequent_share)), pieces or max(64, -(-size // PART_ROWS))
     frequent = [r.code for r in counts.where(F.col("count") > least).select("code").collect()]
     # Splitters are sampled from the start of the text and a hash: whole texts could fill the driver's memory.
     rows = rows.withColumns({"head": F.substring("body", 1, HEAD), "hash": F.xxhash64("body")})

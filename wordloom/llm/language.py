@@ -15,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.operators.ranking import first_per_group
 UNKNOWN = "und"
 ORDERS = (1, 2, 3)
 CODES = 256 + 256**2 + 256**3
@@ -77,9 +78,8 @@ def learn(df: DataFrame, row_id: str, text: str, language: str, *, per_language:
     labelled rows the model knows no language.
     """
     rows = df.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    first = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.select(F.col(row_id).alias("id"), F.col(language).alias("label")).withColumn(
-        "rank", F.row_number().over(first)).where(F.col("rank") <= per_language)
+    chosen = first_per_group(rows.select(F.col(row_id).alias("id"), F.col(language).alias("label")), ["label"],
+                             [F.xxhash64("id"), F.col("id")], per_language)
     texts = rows.select(F.col(row_id).alias("id"), F.col(text).alias("body"), F.col(language).alias("label"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wordloom.session import materialize
 
-BLOCKS = 256
+BLOCK_ROWS = 1_000_000  # a block of documents is ordered in one task
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def token_count(text: str) -> Column:
 
 
 def mix_sources(df: DataFrame, row_id: str, source: str, text: str, *, target_entropy: float | None = None,
-                max_repeats: float = 2.0, seed: int = 0) -> DataFrame:
+                max_repeats: float = 2.0, seed: int = 0, blocks: int | None = None) -> DataFrame:
     """The rows of ``df``, each as often as the mix uses it, with the columns
     ``mix_weight`` (of the source), ``mix_pass`` (from 0) and ``mix_order``:
     sorted by pass and order, the rows are the mixed corpus. Existing columns
@@ -78,13 +78,14 @@ def mix_sources(df: DataFrame, row_id: str, source: str, text: str, *, target_en
 
     Every row is used once at least. The tokens of a source miss its budget by
     less than one document. A null source is a source of its own, and null
-    texts have no tokens. Rows that repeat an id are taken together. One row
-    per source (not per document) is handled on the driver. An empty table
+    texts have no tokens. Rows that repeat an id are taken together. Each source
+    is cut into ``blocks`` blocks: by default 256, or more for a large table. One
+    row per source (not per document) is handled on the driver. An empty table
     gives an empty one.
     """
     df = df.drop("mix_weight", "mix_pass", "mix_order")
     code = F.xxhash64(F.lit(seed), F.col(row_id))
-    block = F.pmod(F.col("__code"), F.lit(BLOCKS))
+    block = F.pmod(F.col("__code"), F.lit(blocks or max(256, -(-df.count() // BLOCK_ROWS))))
     keyed = df.withColumn("__code", code).withColumn("__block", F.xxhash64(F.lit(f"last {seed}"), F.col(source), block))
     keyed = keyed.withColumn("__code", F.xxhash64("__code"))
 

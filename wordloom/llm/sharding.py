@@ -19,6 +19,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+PART_ROWS = 1_000_000
+
 
 def hypergeometric(rng: random.Random, good: int, total: int, draws: int) -> int:
     """Number of good items among ``draws`` taken from ``total`` without
@@ -62,7 +64,7 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> list[list[i
     return matrix
 
 
-def shard_rows(df: DataFrame, shards: int, keys: list[str], *, seed: int = 0, partitions: int = 1024) -> DataFrame:
+def shard_rows(df: DataFrame, shards: int, keys: list[str], *, seed: int = 0, partitions: int | None = None) -> DataFrame:
     """``df`` with the columns ``shard`` (0 to ``shards`` - 1) and ``slot``
     (position in the shard, gapless from 0). Existing columns of these names
     are replaced.
@@ -71,10 +73,12 @@ def shard_rows(df: DataFrame, shards: int, keys: list[str], *, seed: int = 0, pa
     interchangeable, and each copy gets a place of its own. Nulls are ordinary
     key values. The result depends on ``keys``, ``seed`` and ``partitions``
     only, not on how Spark splits the input, so a lost task can be repeated.
-    ``partitions`` bounds the work of one task: a task sorts the rows of one
-    partition. An empty table gives an empty one.
+    A task sorts the rows of one partition; by default there are 1,024, or more
+    so that each has about a million rows at most. An empty table gives an empty
+    one.
     """
     df = df.drop("shard", "slot")
+    partitions = partitions or max(1024, -(-df.count() // PART_ROWS))
     # Both passes before the last read the key columns only.
     sizes = dict(_partitioned(df.select(*keys), keys, seed, partitions).groupBy("__part").count().collect())
     matrix = communication_matrix([sizes.get(p, 0) for p in range(partitions)], shards, seed)
