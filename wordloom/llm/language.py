@@ -78,8 +78,12 @@ def learn(df: DataFrame, row_id: str, text: str, language: str, *, per_language:
     labelled rows the model knows no language.
     """
     rows = df.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    chosen = first_per_group(rows.select(F.col(row_id).alias("id"), F.col(language).alias("label")), ["label"],
-                             [F.xxhash64("id"), F.col("id")], per_language)
+    ids = rows.select(F.col(row_id).alias("id"), F.col(language).alias("label"))
+    # Hashes are even, so the smallest ones of a large language lie below a limit that its size tells: few rows are ranked.
+    place = F.xxhash64("id") / F.lit(2.0**64) + 0.5
+    sizes = F.broadcast(ids.groupBy("label").count())  # one row per language
+    small = ids.join(sizes, "label").where(place * F.col("count") <= 4 * per_language).drop("count")
+    chosen = first_per_group(small, ["label"], [F.xxhash64("id"), F.col("id")], per_language)
     texts = rows.select(F.col(row_id).alias("id"), F.col(text).alias("body"), F.col(language).alias("label"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
