@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wordloom.llm import decontamination
 from wordloom.llm.decontamination import find_items
 from wordloom.llm.language import identified, learn
 from wordloom.llm.mixing import mix_sources, temperature_mix
@@ -47,6 +48,53 @@ def test_edited_leaks_are_found_next_to_many_exact_ones(spark):
     assert found == {**dict.fromkeys(range(100), 1.0), 100: pytest.approx(26 / 38), 101: 0.5}
 
 
+def plain_match(item, text, least=0.4, least_words=6):
+    """Smith-Waterman over all cells: the best score and, of equal scores, the most words in common."""
+    best, above = (0, 0), [(0, 0)] * (len(text) + 1)
+    for a in item:
+        row = [(0, 0)]
+        for j, b in enumerate(text):
+            score, same = above[j]
+            row.append(max((0, 0), (score + 1, same + 1) if a == b else (score - 1, same), (above[j + 1][0] - 1, above[j + 1][1]), (row[j][0] - 1, row[j][1])))
+        best, above = max(best, *row), row
+    return best[0] / len(item) if best[0] >= least * len(item) and best[1] >= min(len(item), least_words) else None
+
+
+def test_matches_equal_plain_alignment_of_all_pairs(spark):
+    rng = random.Random(5)
+    phrase = "which of the following is".split()
+    items = [[*phrase[: rng.randint(3, 5)], *prose(rng, rng.randint(4, 25), "abc")] for _ in range(60)]
+    texts = []
+    for i in range(240):
+        words = list(rng.choice(items))
+        for _ in range(rng.randint(0, len(words))):  # edits
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = prose(rng, rng.randint(0, 1), "abc")
+            words = words or ["x"]
+        texts.append([*prose(rng, rng.randint(0, 30), "abc"), *(phrase if i % 3 else []), *words, *prose(rng, 10, "abc")])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    grams = lambda words: {tuple(words[i : i + 3]) for i in range(len(words) - 2)}
+    wanted = {(d, i): score for d, t in enumerate(texts) for i, item in enumerate(items)
+              if grams(t) & grams(item) and (score := plain_match(item, t)) is not None}
+    found = {(r.id, r.item_id): r.score for r in find_items(docs, "doc_id", "text", tests, "item_id", "text").collect()}
+    assert len(wanted) > 150
+    assert found == pytest.approx(wanted)
+
+
+def test_common_phrases_lose_no_match():
+    rng, letters = random.Random(6), "abcdefghijklmnopqrstuvwxyz"
+    items = [" ".join(["which of the following", *prose(rng, rng.randint(3, 40), letters)]) for _ in range(500)]
+    texts = [" ".join([*prose(rng, 20, letters), rng.choice(items), *prose(rng, 20, letters)]) for _ in range(40)] + ["which of the following " + " ".join(prose(rng, 99, letters))] * 9
+    codes, limits = decontamination.words(items)
+    body, ends = decontamination.words(texts)
+    seeds, marks = decontamination.Seeds.of(codes, limits, 3, 0.4, 6), decontamination.word_marks(codes, limits)
+    pairs = list(decontamination.seeded(body, ends, 3, seeds, seeds.table(), marks))
+    held = {(int(np.searchsorted(ends, a, side="right") - 1), int(seeds.item[s])) for at, seed in pairs for a, s in zip(at, seed)}
+    assert all(any((t, i) in held for i, item in enumerate(items) if item in text) for t, text in enumerate(texts[:40]))
+    assert len(held) < 0.1 * len(texts) * len(items)  # all of them share the phrase
+
+
 def test_common_words_are_no_short_item(spark):
     items = ["what is the capital of France today", "how old is it", "what is the name of the river that flows through Paris"]
     texts = ["Tell me what is the best way to the station", "what is the capital of France today?", "so what is the capital of sunny France today",

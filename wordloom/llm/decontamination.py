@@ -1,9 +1,11 @@
 """Find test items of benchmarks in training texts, also edited copies.
 
-All word n-grams of an item serve as seeds: a text that shares one is compared
-with the item around that place. Passages with too few words of the item are
-passed over; the others go through a Smith-Waterman alignment of words, which
-tolerates words that were replaced, added or left out.
+All word n-grams of an item serve as seeds. Where a text holds a rare one, it is
+compared with the items that have it. A phrase that many items share, such as
+"which of the following", says little about any of them: there, only the items
+that have enough further words in common with the passage are looked at. What is
+left goes through a Smith-Waterman alignment of words, which tolerates words
+that were replaced, added or left out.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ FILTER_BITS = 22
 ALIGNED_CELLS = 2_000_000  # cells of the alignment matrices held at once
 PAIRS = 500_000  # places where a text and an item share an n-gram, held at once
 MARKS = 512  # groups of words by which passages are compared with items first
+RARE = 32  # items up to which an n-gram counts as rare
 WORD_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
@@ -46,31 +49,46 @@ def ngrams(codes: np.ndarray, limits: np.ndarray, n: int) -> tuple[np.ndarray, n
     return grams[whole], whole
 
 
+def word_marks(codes: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Text x group of words: whether the text has a word of the group."""
+    marks = np.zeros((len(limits) - 1, MARKS), dtype=bool)
+    marks[np.repeat(np.arange(len(marks)), np.diff(limits)), codes % np.uint64(MARKS)] = True
+    return marks
+
+
+def slack(size: np.ndarray | int) -> np.ndarray | int:
+    """Words by which a passage may be longer than its item, at each end."""
+    return size // 2 + 4
+
+
 @dataclass(frozen=True)
 class Seeds:
-    """n-grams (``grams``, sorted) and the item and place each comes from."""
+    """n-grams (``grams``, sorted, small items first), and the item and place
+    each comes from; ``size`` and ``needed`` (words that a match has at least)
+    are those of the item."""
 
     grams: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    size: np.ndarray
+    needed: np.ndarray
 
     @classmethod
-    def of(cls, codes: np.ndarray, limits: np.ndarray, n: int) -> Seeds:
+    def of(cls, codes: np.ndarray, limits: np.ndarray, n: int, least: float, least_words: int) -> Seeds:
         grams, starts = ngrams(codes, limits, n)
         item = np.searchsorted(limits, starts, side="right") - 1
-        order = np.argsort(grams, kind="stable")
-        return cls(grams[order], item[order], (starts - limits[item])[order])
-
-    def hits(self, grams: np.ndarray, table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of indexes: of ``grams`` and of the seeds equal to them. They
-        come in parts, as many items may share a common n-gram."""
-        found = np.flatnonzero(table[grams >> np.uint64(64 - FILTER_BITS)])
-        low, high = (np.searchsorted(self.grams, grams[found], side=s) for s in ("left", "right"))
+        size = np.diff(limits)[item]
+        order = np.lexsort((size, grams))
+        needed = np.maximum(least * size, np.minimum(size, least_words))
+        return cls(grams[order], item[order], (starts - limits[item])[order], size[order], needed[order])
+
+    def pairs(self, places: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each of ``places`` with each of its seeds, ``low`` to ``high``, in parts."""
         ends = np.cumsum(high - low)
         for start in range(0, int(ends[-1]) if len(ends) else 0, PAIRS):
             pair = np.arange(start, min(start + PAIRS, int(ends[-1])))
             gram = np.searchsorted(ends, pair, side="right")
-            yield found[gram], high[gram] - ends[gram] + pair
+            yield places[gram], high[gram] - ends[gram] + pair
 
     def table(self) -> np.ndarray:
         """Which leading bits the seeds have: most other n-grams end here."""
@@ -79,6 +97,52 @@ class Seeds:
         return table
 
 
+def similar_sizes(seeds: Seeds, marks: np.ndarray, low: int, high: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The seeds ``low`` to ``high`` in parts with items of similar size: the
+    first seed, the greatest size, and per seed the item's groups of words as
+    bits and how many of them a match has at least."""
+    size = seeds.size[low:high]
+    cuts = np.flatnonzero(np.diff(np.log2(size).astype(int), prepend=-1, append=-1))
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        part = slice(low + start, low + end)
+        groups = marks[seeds.item[part]]
+        # Words of the same group count once, so take off those that an item repeats.
+        needed = seeds.needed[part] - (size[start:end] - groups.sum(axis=1))
+        yield int(low + start), int(size[end - 1]), np.packbits(groups, axis=1).view("u8"), needed
+
+
+def seeded(body: np.ndarray, ends: np.ndarray, n: int, seeds: Seeds, table: np.ndarray, marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places where the texts ``body`` share an n-gram with an item, and the
+    seed. Of the items that share a common n-gram, those with too few words
+    near the place are left out."""
+    grams, starts = ngrams(body, ends, n)
+    found = np.flatnonzero(table[grams >> np.uint64(64 - FILTER_BITS)])
+    low, high = (np.searchsorted(seeds.grams, grams[found], side=s) for s in ("left", "right"))
+    rare = high - low <= RARE
+    yield from seeds.pairs(starts[found[rare]], low[rare], high[rare])
+
+    places, low, high = starts[found[~rare]], low[~rare], high[~rare]
+    row = np.searchsorted(ends, places, side="right") - 1
+    held, n_held = [], 0
+    for phrase in np.unique(low):
+        same = np.flatnonzero(low == phrase)
+        for first, size, bits, needed in similar_sizes(seeds, marks, phrase, high[same[0]]):
+            reach = size + slack(size)
+            for at, start, end in zip(places[same], ends[row[same]], ends[row[same] + 1]):
+                passage = np.zeros(MARKS, dtype=bool)
+                passage[body[max(start, at - reach) : min(end, at + reach)] % np.uint64(MARKS)] = True
+                shared = np.bitwise_count(bits & np.packbits(passage).view("u8")).sum(axis=1)
+                seed = first + np.flatnonzero(shared >= needed)
+                if len(seed):
+                    held.append((np.full(len(seed), at), seed))
+                    n_held += len(seed)
+                if n_held >= PAIRS:
+                    yield tuple(map(np.concatenate, zip(*held)))
+                    held, n_held = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def align(items: np.ndarray, passages: np.ndarray, match: int = 1, edit: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Smith-Waterman scores of each row of ``items`` with the same row of
     ``passages``, and where the best alignment ends in both. A word in common
@@ -118,13 +182,6 @@ def backwards(rows: np.ndarray, ends: np.ndarray, filler: int) -> np.ndarray:
     return np.where(at >= 0, np.take_along_axis(rows, np.maximum(at, 0), axis=1), np.uint64(filler))
 
 
-def word_marks(codes: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """Item x group of words: whether the item has a word of the group."""
-    marks = np.zeros((len(limits) - 1, MARKS), dtype=bool)
-    marks[np.repeat(np.arange(len(marks)), np.diff(limits)), codes % np.uint64(MARKS)] = True
-    return marks
-
-
 def find_items(df: DataFrame, row_id: str, text: str, items: DataFrame, item_id: str, item_text: str, *, n: int = 3,
                least_score: float = 0.4, least_words: int = 6, block_items: int = 20_000) -> DataFrame:
     """Rows of ``df`` that hold an item of ``items``: ``id``, ``item_id``,
@@ -159,7 +216,7 @@ def find_items(df: DataFrame, row_id: str, text: str, items: DataFrame, item_id:
 
 def _find_block(rows: DataFrame, tests: pd.DataFrame, schema: str, n: int, least: float, least_words: int) -> DataFrame:
     codes, limits = words(tests["body"].tolist())
-    seeds, names = Seeds.of(codes, limits, n), tests["item_id"].to_numpy()
+    seeds, names = Seeds.of(codes, limits, n, least, least_words), tests["item_id"].to_numpy()
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, marks = seeds.table(), word_marks(codes, limits)
@@ -167,11 +224,10 @@ def _find_block(rows: DataFrame, tests: pd.DataFrame, schema: str, n: int, least
             done = 0
             for part in slices(b["body"].tolist()):
                 body, ends = words(part)
-                grams, starts = ngrams(body, ends, n)
                 found = []
-                for at, seed in seeds.hits(grams, table):
-                    row = np.searchsorted(ends, starts[at], side="right") - 1
-                    found.append(_aligned(body, ends, row, seeds.item[seed], starts[at] - seeds.place[seed], codes, limits, marks,
+                for at, seed in seeded(body, ends, n, seeds, table, marks):
+                    row = np.searchsorted(ends, at, side="right") - 1
+                    found.append(_aligned(body, ends, row, seeds.item[seed], at - seeds.place[seed], codes, limits, marks,
                                           least, least_words))
                 if found:
                     out = best_matches(found)
@@ -203,8 +259,7 @@ def _aligned(body: np.ndarray, ends: np.ndarray, row: np.ndarray, item: np.ndarr
             stop = min(len(near), stop + 256)
         part = near.iloc[start:stop]
         row, item, size, at = (part[c].to_numpy() for c in ("row", "item", "size", "at"))
-        slack = size // 2 + 4
-        low, high = np.maximum(at - slack, ends[row]), np.minimum(at + size + slack, ends[row + 1])
+        low, high = np.maximum(at - slack(size), ends[row]), np.minimum(at + size + slack(size), ends[row + 1])
         passages = padded(body, low, high, 1)
         needed = np.minimum(size, least_words)
         # A score needs as many words of the item at least.
