@@ -20,7 +20,7 @@ from wordloom.plans import generator as gen
 from wordloom.plans import load_states
 from wordloom.plans import monitoring as mon
 from wordloom.plans import palindromes as pal
-from wordloom.plans import rankings
+from wordloom.plans import passages, rankings
 from wordloom.plans import results_store as store
 from wordloom.plans import semordnilaps as sem
 from wordloom.plans import wordcount as wc
@@ -123,6 +123,11 @@ def file_keywords(spark: SparkSession, root: str) -> DataFrame:
     return rankings.file_keywords(_prose(spark, root))
 
 
+def palindromic_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The longest palindromes hidden in the running text of each prose file."""
+    return passages.palindromic_passages(_prose(spark, root))
+
+
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct words."""
     return est.approx_distinct_words(_prose(spark, root))
