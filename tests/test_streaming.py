@@ -66,7 +66,9 @@ def test_event_ingest_dedups_across_restart(spark, tmp_path):
                                      "v_timestamp timestamp, v_double double")
     src, ck, sink = (str(tmp_path / d) for d in ("src", "ck", "sink"))
     ev.limit(6).coalesce(1).write.mode("append").parquet(src)
+    before = spark.conf.get(jobs.STATE_STORE)
     jobs.run_event_ingest(spark, src, ck, sink)
+    assert spark.conf.get(jobs.STATE_STORE) == before
     ev.coalesce(1).write.mode("append").parquet(src)
     jobs.run_event_ingest(spark, src, ck, sink)
     assert jobs.read_event_table(spark, sink).count() == 4
@@ -97,9 +99,15 @@ def test_cpu_windows_final_and_open(spark, tmp_path):
     for lo in range(0, 600, 200):
         ev.where(F.col("v_double").between(lo, lo + 199)).coalesce(1).write.mode("append").parquet(src)
     jobs.run_cpu_minute_windows(spark, src, ck, sink, lateness="1 hour")
-    got = jobs.read_cpu_minute_windows(spark, sink, src, ck)
+    got = jobs.read_cpu_minute_windows(spark, sink, src)
     assert got.count() == len(range(0, 600, 7))
     assert {r.samples for r in got.collect()} == {2}
+    final = spark.read.parquet(sink).count()
+    assert 0 < final < got.count()
+    os.rename(f"{sink}-watermark", f"{sink}-lost")  # as if the run had been stopped before it was kept
+    assert jobs.read_cpu_minute_windows(spark, sink, src).count() == len(range(0, 600, 7))
+    jobs.run_cpu_minute_windows(spark, src, ck, sink, lateness="1 hour")  # nothing new
+    assert jobs.read_cpu_minute_windows(spark, sink, src).count() == len(range(0, 600, 7))
 
 
 def test_outputs_are_folded_together(spark, tmp_path):

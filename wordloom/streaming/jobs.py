@@ -17,7 +17,6 @@ into the job's current answer.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +32,7 @@ from wordloom.plans.wordcount import word_count
 from wordloom.sources.fs import exists
 from wordloom.sources.tables import SCHEMAS
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -179,12 +179,17 @@ def run_event_ingest(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     Rows are equal if all five columns are. The state holds every row seen,
     since copies may come at any time, so it is kept on disk (RocksDB).
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     events = stream_source(spark, source_dir, SCHEMAS["experiment_event"], max_files)
     fresh = events.dropDuplicates(list(EVENT_COLUMNS))
-    q = (fresh.writeStream.outputMode("append").format("parquet")
-         .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
-         .trigger(availableNow=True).start())
+    writer = (fresh.writeStream.outputMode("append").format("parquet")
+              .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
+              .trigger(availableNow=True))
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = writer.start()  # keeps the settings it is started with
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return _run(q)
 
 
@@ -204,32 +209,20 @@ def run_cpu_minute_windows(spark: SparkSession, source_dir: str, checkpoint_dir:
     agg = usr.groupBy("host", F.window("v_timestamp", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("samples"), F.avg("v_double").alias("usr_avg"))
     out = agg.select("host", F.col("w.start").alias("window_start"), "samples", "usr_avg")
-    q = (out.writeStream.outputMode("append").format("parquet").option("path", sink_dir)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    return _run(q)
-
+    q = _run(out.writeStream.outputMode("append").format("parquet").option("path", sink_dir)
+             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    watermark = ((q.lastProgress or {}).get("eventTime") or {}).get("watermark")
+    if watermark:  # none if nothing had arrived
+        spark.createDataFrame([(watermark,)], "watermark string").write.mode("overwrite").parquet(_watermark_dir(sink_dir))
+    return q
 
-def checkpoint_watermark(spark: SparkSession, checkpoint_dir: str) -> int | None:
-    """Event-time watermark (epoch ms) applied by the latest committed batch,
-    read from the checkpoint's offset log; None before the first batch."""
-    import json
 
-    jvm = spark._jvm
-    offsets = jvm.org.apache.hadoop.fs.Path(os.path.join(checkpoint_dir, "offsets"))
-    fs = offsets.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(offsets):
-        return None
-    names = [st.getPath().getName() for st in fs.listStatus(offsets)]
-    batches = sorted(int(n) for n in names if n.isdigit())
-    if not batches:
-        return None
-    latest = os.path.join(checkpoint_dir, "offsets", str(batches[-1]))
-    meta = spark.read.text(latest).collect()[1]["value"]
-    return int(json.loads(meta).get("batchWatermarkMs", 0))
+def _watermark_dir(sink_dir: str) -> str:
+    """Where the watermark of the last run is kept, next to the sink."""
+    return sink_dir.rstrip("/") + "-watermark"
 
 
-def read_cpu_minute_windows(spark: SparkSession, sink_dir: str, source_dir: str,
-                            checkpoint_dir: str) -> DataFrame:
+def read_cpu_minute_windows(spark: SparkSession, sink_dir: str, source_dir: str) -> DataFrame:
     """Windows emitted as final, plus the windows still open when the input
     ended (their end is after the last watermark), aggregated from the
     source: no row of an open window was dropped, so this equals the state
@@ -240,15 +233,15 @@ def read_cpu_minute_windows(spark: SparkSession, sink_dir: str, source_dir: str,
     src = spark.read.schema(SCHEMAS["experiment_event"]).parquet(source_dir)
     usr = src.where(F.col("name") == F.lit(CPU_USR)).withColumn(
         "window_start", F.date_trunc("minute", "v_timestamp"))
-    watermark = checkpoint_watermark(spark, checkpoint_dir)
-    if watermark is not None:
-        wm = F.timestamp_millis(F.lit(watermark))
+    if exists(spark, _watermark_dir(sink_dir)):
+        wm = F.lit(spark.read.parquet(_watermark_dir(sink_dir)).first()[0]).cast("timestamp")
         # the first filter is a superset that reaches the Parquet scan
         usr = usr.where(F.col("v_timestamp") >= wm - F.expr("INTERVAL 1 MINUTE")).where(
             F.col("window_start") + F.expr("INTERVAL 1 MINUTE") > wm)
     open_w = usr.groupBy("host", "window_start").agg(
         F.count(F.lit(1)).alias("samples"), F.avg("v_double").alias("usr_avg"))
-    return done.unionByName(open_w)
+    # A run that was stopped may have emitted windows after the watermark was kept.
+    return done.unionByName(open_w.join(done, ["host", "window_start"], "left_anti"))
 
 
 def run_run_bounds(spark: SparkSession, source_dir: str, checkpoint_dir: str, sink_dir: str,
