@@ -6,8 +6,8 @@ import os
 import pytest
 
 from wordloom import catalog
-from wordloom.plans.monitoring import cpu_profile
-from wordloom.sources.tables import read_table
+from wordloom.plans.monitoring import cpu_profile, dedup_events
+from wordloom.sources.tables import SCHEMAS, read_table
 
 QUERIES = [
     "word_count_no_empty", "top_words", "word_totals", "tokenize_lines", "shared_vocabulary",
@@ -61,3 +61,9 @@ def test_pairing_two_metrics_scans_the_samples_once(spark, data_dir):
     final = _plan(df).split("Initial Plan")[0]
     assert len([line for line in final.splitlines() if "FileScan" in line and "v_timestamp" in line]) == 1
     assert "ReusedExchange" in final
+
+
+def test_repeats_are_dropped_after_the_samples_are_dealt_out(spark):
+    plan = _plan(dedup_events(spark.createDataFrame([], SCHEMAS["experiment_event"])))
+    grouping, dealing = plan.rindex("HashAggregate"), plan.index("Exchange")
+    assert grouping < dealing  # plans are printed from the last step to the first
