@@ -2,11 +2,12 @@
 reach the Parquet scan."""
 
 import os
+import re
 
 import pytest
 
 from wordloom import catalog
-from wordloom.plans.monitoring import cpu_profile, dedup_events
+from wordloom.plans.monitoring import cluster_load, cpu_profile, dedup_events
 from wordloom.sources.tables import SCHEMAS, read_table
 
 QUERIES = [
@@ -67,3 +68,19 @@ def test_repeats_are_dropped_after_the_samples_are_dealt_out(spark):
     plan = _plan(dedup_events(spark.createDataFrame([], SCHEMAS["experiment_event"])))
     grouping, dealing = plan.rindex("HashAggregate"), plan.index("Exchange")
     assert grouping < dealing  # plans are printed from the last step to the first
+
+
+@pytest.mark.parametrize("of", [cluster_load])
+def test_samples_of_a_long_run_do_not_meet_in_one_task(spark, tmp_path, of):
+    tables = []
+    for name in ("experiment", "experiment_run", "experiment_event"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+        tables.append(read_table(spark, str(tmp_path), name))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the tables were large
+    try:
+        plan = _plan(of(*tables))
+    finally:
+        spark.conf.set(limit, before)
+    assert not re.search(r"SortMergeJoin(\(.*?\))? \[(experiment_)?run_id", plan)
