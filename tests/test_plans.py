@@ -70,7 +70,7 @@ def test_repeats_are_dropped_after_the_samples_are_dealt_out(spark):
     assert grouping < dealing  # plans are printed from the last step to the first
 
 
-@pytest.mark.parametrize("of", [cluster_load])
+@pytest.mark.parametrize("of", [cluster_load, cpu_profile])
 def test_samples_of_a_long_run_do_not_meet_in_one_task(spark, tmp_path, of):
     tables = []
     for name in ("experiment", "experiment_run", "experiment_event"):
