@@ -1,5 +1,6 @@
 """Running sums over blocks, and corpora drawn from word counts."""
 
+import os
 import random
 
 import pytest
@@ -61,6 +62,7 @@ def test_resampled_corpus_is_written(spark, tmp_path):
         corpus = resampled_corpus_job(counts, path, factor)
         lines = sorted(r.value for r in spark.read.text(path).collect())
         assert lines == sorted(r.word for r in corpus.collect()) and len(lines) == factor * sum(COUNTS.values())
+        assert all(name.endswith(".gz") for name in os.listdir(path) if name.startswith("part-"))
     assert resampled_corpus_job(counts.limit(0), path).collect() == [] and spark.read.text(path).count() == 0
 
 

@@ -69,7 +69,10 @@ def resample_words(counts: DataFrame, factor: int, seed: int = DEFAULT_SEED, str
 def resampled_corpus_job(counts: DataFrame, out_path: str, factor: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write a resampled corpus (see :func:`resample_words`) as text, one word
     per line, in place of earlier output. Returns its rows, which are drawn
-    again when they are read instead of being stored twice."""
+    again when they are read instead of being stored twice.
+
+    The text is many times the size of the real one, so its files are
+    compressed with gzip, which text readers on Hadoop undo by themselves."""
     corpus = resample_words(counts, factor, seed)
-    write_lines(corpus, "word", out_path)
+    write_lines(corpus, "word", out_path, compression="gzip")
     return corpus

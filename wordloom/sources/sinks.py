@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from wordloom.sources.fs import replace_output
 
 
-def write_lines(df: DataFrame, line: Column | str, path: str) -> None:
+def write_lines(df: DataFrame, line: Column | str, path: str, compression: str = "none") -> None:
     """Write one text line per row. Earlier output is replaced once the new one
     is complete."""
     c = F.col(line) if isinstance(line, str) else line
     lines = df.select(c.alias("value"))
-    replace_output(df.sparkSession, path, lambda folder: lines.write.mode("overwrite").text(folder))
+    replace_output(df.sparkSession, path, lambda folder: lines.write.mode("overwrite").text(folder, compression=compression))
 
 
 def csv_pair_line(key: str, value: str) -> Column:
