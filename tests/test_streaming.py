@@ -75,6 +75,16 @@ def test_event_ingest_dedups_across_restart(spark, tmp_path):
     assert os.path.isdir(os.path.join(sink, "_spark_metadata"))
 
 
+def test_event_ingest_looks_each_sample_up_once(spark, tmp_path):
+    start = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, "m", "h", start + dt.timedelta(seconds=i), None) for i in range(50)]
+    src, ck, sink = (str(tmp_path / d) for d in ("src", "ck", "sink"))
+    spark.createDataFrame(rows, SCHEMAS["experiment_event"]).coalesce(1).write.parquet(src)
+    state = jobs.run_event_ingest(spark, src, ck, sink).recentProgress[0]["stateOperators"][0]
+    assert state["customMetrics"]["rocksdbGetCount"] == state["customMetrics"]["rocksdbPutCount"] == 50
+    assert spark.conf.get(jobs.COUNT_STATE_ROWS, None) is None
+
+
 def test_semordnilap_count_survives_restart(spark, tmp_path):
     texts = ["13 7", "55 90", "31", "135 0135", "9", "531 1357", "7531"]
     lines = lines_df(spark, texts)
