@@ -142,3 +142,13 @@ def test_run_bounds_are_one_table_after_each_batch(spark, tmp_path):
                                    r.t_max.second + 60 * r.t_max.minute) for r in rows.collect())
     assert seconds(jobs.read_run_bounds(spark, sink)) == want
     assert want in [seconds(spark.read.parquet(f"{sink}/{part}")) for part in os.listdir(sink)]
+
+
+def test_run_bounds_keep_nothing_besides_their_table(spark, tmp_path):
+    start = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+    rows = [(i % 3, "dstat_total_cpu_usage:usr", "h", start + dt.timedelta(seconds=i), None) for i in range(30)]
+    src, ck, sink = (str(tmp_path / d) for d in ("src", "ck", "sink"))
+    spark.createDataFrame(rows, SCHEMAS["experiment_event"]).repartition(2).write.parquet(src)
+    assert all(not batch["stateOperators"] for batch in jobs.run_run_bounds(spark, src, ck, sink).recentProgress)
+    got = {r.experiment_run_id: (r.t_max - r.t_min).seconds for r in jobs.read_run_bounds(spark, sink).collect()}
+    assert got == {0: 27, 1: 27, 2: 27}
